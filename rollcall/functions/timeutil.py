@@ -23,12 +23,12 @@ def _col(c) -> Column:
 
 def ntz_micros(c) -> Column:
     """Micro-seconds since 1970-01-01 00:00 of a ``timestamp_ntz`` value."""
-    return F.timestampdiff("MICROSECOND", F.expr(_NTZ_EPOCH), _col(c))
+    return F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), _col(c))
 
 
 def ntz_from_micros(micros) -> Column:
     """``timestamp_ntz`` from micro-seconds since 1970-01-01 00:00."""
-    return F.timestampadd("MICROSECOND", _col(micros), F.expr(_NTZ_EPOCH))
+    return F.timestamp_add("MICROSECOND", _col(micros), F.expr(_NTZ_EPOCH))
 
 
 def truncate_to_second(c) -> Column:
@@ -45,7 +45,7 @@ def seconds_of_day(c) -> Column:
 
 def at_seconds(date_col, seconds) -> Column:
     """``timestamp_ntz`` of ``date`` at ``seconds`` after midnight."""
-    return F.timestampadd("SECOND", _col(seconds),
+    return F.timestamp_add("SECOND", _col(seconds),
                           _col(date_col).cast("timestamp_ntz"))
 
 

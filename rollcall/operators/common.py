@@ -71,13 +71,14 @@ def with_previous(df: DataFrame, keys: list[str], order_micros: str, tiebreak: s
     d = d.withColumn("_rn", F.row_number().over(w))
     for c in carry:
         d = d.withColumn(f"prev_{c}", F.lag(c).over(w))
-    summary = (d.groupBy(*keys, "_bkt")
-               .agg(F.max(F.struct(order_micros, tiebreak, *carry)).alias("_last")))
+    last = F.struct(F.col(order_micros).alias("_o"), F.col(tiebreak).alias("_t"),
+                    *[F.col(c).alias(f"v_{c}") for c in carry])
+    summary = d.groupBy(*keys, "_bkt").agg(F.max(last).alias("_last"))
     ws = Window.partitionBy(*keys).orderBy("_bkt")
     summary = summary.select(*keys, "_bkt", F.lag("_last").over(ws).alias("_prev_last"))
     d = d.join(summary, [*keys, "_bkt"], "left")
     for c in carry:
-        d = d.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col("_prev_last")[c])
+        d = d.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col("_prev_last")[f"v_{c}"])
                          .otherwise(F.col(f"prev_{c}")))
     return d.drop("_bkt", "_rn", "_prev_last")
 

@@ -209,7 +209,8 @@ def delete_restricted(parents: DataFrame, requested: DataFrame,
 def delete_logs(logs: DataFrame, strikes: DataFrame, start: str, end: str):
     """Delete the logs dated ``start``..``end``; their strikes keep a NULL reference.
 
-    Returns ``(remaining_logs, strikes_report, updated_strikes)``.
+    Returns ``(remaining_logs, updated_strikes)``; the strikes carry
+    ``cleared``, true where this job set the reference to NULL.
     """
     in_range = F.coalesce(
         F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")), F.lit(False))
@@ -217,10 +218,9 @@ def delete_logs(logs: DataFrame, strikes: DataFrame, start: str, end: str):
         .withColumn("_hit", F.lit(True))
     s = strikes.join(deleted, strikes.attendance_log_id == deleted._del, "left")
     cleared = F.coalesce(F.col("_hit"), F.lit(False))
-    updated = (s.withColumn("attendance_log_id",
+    flagged = (s.withColumn("attendance_log_id",
                             F.when(cleared, F.lit(None).cast("bigint"))
                             .otherwise(F.col("attendance_log_id")))
                .withColumn("cleared", cleared)
                .drop("_del", "_hit"))
-    report = updated.select("id", "teacher_id", "attendance_log_id", "cleared")
-    return logs.filter(~in_range), report, updated.drop("cleared")
+    return logs.filter(~in_range), flagged

@@ -29,7 +29,7 @@ def _one_per_teacher_day(logs: DataFrame, cols: list[str]) -> DataFrame:
 def seconds_worked(check_in: Column, check_out: Column) -> Column:
     """Whole seconds from check-in to check-out when both exist in that order."""
     ok = check_in.isNotNull() & check_out.isNotNull() & (check_out >= check_in)
-    return F.when(ok, F.timestampdiff("SECOND", check_in, check_out))
+    return F.when(ok, F.timestamp_diff("SECOND", check_in, check_out))
 
 
 def monthly_summary(logs: DataFrame) -> DataFrame:
