@@ -98,29 +98,31 @@ def shared_sender_accounts(scans: DataFrame) -> DataFrame:
             .filter(F.col("teachers") >= 2))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Components of a bipartite (sender, teacher) graph by min-label propagation.
-
-    Every teacher starts with its own id as label; each round a sender takes
-    the smallest label of its teachers and each teacher the smallest label
-    of its senders.  Labels only decrease, so the loop stops when a round
-    changes nothing (the number of rounds follows the graph's diameter).
-    Each round is two aggregations and two joins; lineage is cut with a
-    reliable checkpoint (in ``spark.checkpoint.dir``) each round.  Returns (teacher_id, label).
+def connected_components(edges: DataFrame, group_col: str, node_col: str,
+                         max_rounds: int = 64) -> DataFrame:
+    """Components of a bipartite (group, node) graph by min-label propagation.
+
+    Two nodes are linked when some group holds both.  Every node starts with
+    its own id as label; each round a group takes the smallest label of its
+    nodes and each node the smallest label of its groups.  Labels only
+    decrease, so the loop stops when a round changes nothing (the number of
+    rounds follows the graph's diameter).  Each round is two aggregations
+    and two joins; lineage is cut with a reliable checkpoint (in
+    ``spark.checkpoint.dir``) each round.  Returns (node, label), the label
+    being the smallest node id of the component.
     """
-    e = edges.select(F.col("sender_telegram_id").alias("s"),
-                     F.col("teacher_id").alias("t")).checkpoint()
+    e = edges.select(F.col(group_col).alias("s"), F.col(node_col).alias("t")).checkpoint()
     labels = e.select("t").distinct().withColumn("label", F.col("t")).checkpoint()
     for _ in range(max_rounds):
-        sender = e.join(labels, "t").groupBy("s").agg(F.min("label").alias("label"))
-        new = (e.join(sender, "s").groupBy("t").agg(F.min("label").alias("label"))
+        group = e.join(labels, "t").groupBy("s").agg(F.min("label").alias("label"))
+        new = (e.join(group, "s").groupBy("t").agg(F.min("label").alias("label"))
                .checkpoint())
         changed = (new.join(labels.withColumnRenamed("label", "_old"), "t")
                    .filter(F.col("label") < F.col("_old")).limit(1).count())
         labels = new
         if changed == 0:
             break
-    return labels.select(F.col("t").alias("teacher_id"), "label")
+    return labels.select(F.col("t").alias(node_col), "label")
 
 
 def sender_teacher_groups(scans: DataFrame) -> DataFrame:
@@ -129,7 +131,7 @@ def sender_teacher_groups(scans: DataFrame) -> DataFrame:
     ``group_id`` is the smallest teacher id of the group; only groups of
     two or more teachers are listed.
     """
-    comp = connected_components(sender_links(scans))
+    comp = connected_components(sender_links(scans), "sender_telegram_id", "teacher_id")
     sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (comp.join(sizes, "label").filter(F.col("group_size") >= 2)
             .select("teacher_id", F.col("label").alias("group_id"), "group_size"))
