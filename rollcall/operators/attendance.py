@@ -57,15 +57,16 @@ def close_deadline(date_col: Column, shift_end_sec: Column) -> Column:
 
 
 def scan_verdicts(scans: DataFrame, teachers: DataFrame, campuses: DataFrame,
-                  dedupe: bool = True) -> DataFrame:
+                  dedupe: bool = True, keep: tuple = ()) -> DataFrame:
     """Every distinct scan with its verdict and the columns later steps need.
 
     Beyond the verdict columns it keeps ``ts``, ``kind``, ``lat``, ``lng``,
     ``teacher_campus_id`` (the teacher's campus, NULL for unknown teachers),
     ``c_cutoff`` and ``c_shift_end``.  Copies of a re-sent scan are
-    identical, so any one of them stands for the scan.
+    identical, so any one of them stands for the scan.  ``keep`` names
+    further scan columns passed through.
     """
-    s = scans.select("scan_id", "teacher_id", "ts", "kind", "lat", "lng", "qr_code")
+    s = scans.select("scan_id", "teacher_id", "ts", "kind", "lat", "lng", "qr_code", *keep)
     if dedupe:
         s = s.dropDuplicates(["scan_id"])
     t = broadcast_if_small(teachers.select(
@@ -98,7 +99,7 @@ def scan_verdicts(scans: DataFrame, teachers: DataFrame, campuses: DataFrame,
         F.when(reached_campus, F.col("c_id")).alias("campus_id"),
         F.when(measured, dist).alias("distance_meters"),
         "reason", status.alias("status"),
-        "ts", "kind", "lat", "lng", "teacher_campus_id", "c_cutoff", "c_shift_end")
+        "ts", "kind", "lat", "lng", "teacher_campus_id", "c_cutoff", "c_shift_end", *keep)
 
 
 def verify_scans(scans: DataFrame, teachers: DataFrame, campuses: DataFrame) -> DataFrame:
