@@ -167,11 +167,13 @@ def close_open_logs(logs: DataFrame, shift_end: Column, campus_found: Column,
     end_of_shift = at_seconds(F.col("date"), shift_end)
     close = (F.col("check_in_at").isNotNull() & F.col("check_out_at").isNull()
              & campus_found & (as_of > close_deadline(F.col("date"), shift_end)))
-    close = F.coalesce(close, F.lit(False))
-    return (logs.withColumn("changed", close)
-            .withColumn("check_out_at", F.when(close, F.greatest(end_of_shift, F.col("check_in_at")))
+    # Decide once, before check_out_at is overwritten: the test reads it.
+    closing = F.col("changed")
+    return (logs.withColumn("changed", F.coalesce(close, F.lit(False)))
+            .withColumn("check_out_at", F.when(closing, F.greatest(end_of_shift,
+                                                                   F.col("check_in_at")))
                         .otherwise(F.col("check_out_at")))
-            .withColumn("auto_checked_out", F.when(close, F.lit(True))
+            .withColumn("auto_checked_out", F.when(closing, F.lit(True))
                         .otherwise(F.col("auto_checked_out"))))
 
 

@@ -17,6 +17,7 @@ from rollcall.operators import attendance as att
 from rollcall.operators import reports as rp
 from rollcall.operators import strikes as sk
 from rollcall.operators.common import assign_ids
+from rollcall.plans import sqltext as sq
 from rollcall.session import output_dir
 from rollcall.sources.schemas import CLOSED_LOGS
 from rollcall.sources.tables import read_table
@@ -236,3 +237,144 @@ def run_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_dir(spark, data_dir, "strike_run/report")
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL of the jobs above, over the tables as views.
+
+_VERDICTS = f"""
+WITH s AS (SELECT * FROM scans QUALIFY row_number() OVER (PARTITION BY scan_id) = 1),
+j AS (
+  SELECT s.scan_id, s.teacher_id, s.ts, s.kind, s.lat, s.lng, s.qr_code, t.id AS tid,
+         t.is_active AS tact, t.campus_id AS teacher_campus_id, c.id AS cid,
+         c.is_active AS cact, c.gps_radius_meters AS r, c.qr_code AS cqr, c.shift_end_sec,
+         c.late_cutoff_sec,
+         CASE WHEN {sq.finite('s.lat', 's.lng')} THEN
+              {sq.distance('s.lat', 's.lng', 'CAST(c.school_lat AS DOUBLE)',
+                           'CAST(c.school_lng AS DOUBLE)')} END AS d
+  FROM s LEFT JOIN teachers t ON t.id = s.teacher_id LEFT JOIN campuses c ON c.id = t.campus_id),
+v AS (
+  SELECT *, CASE WHEN tid IS NULL THEN 'unknown_teacher'
+                 WHEN NOT coalesce(tact, false) THEN 'inactive_teacher'
+                 WHEN cid IS NULL OR NOT coalesce(cact, false) THEN 'campus_not_found'
+                 WHEN NOT ({sq.finite('lat', 'lng')}) THEN 'invalid_coordinates'
+                 WHEN d > r THEN 'outside'
+                 WHEN cqr IS NOT NULL AND qr_code IS DISTINCT FROM cqr THEN 'bad_qr'
+                 WHEN ts > CAST(CAST(ts AS DATE) AS TIMESTAMP) + to_seconds(shift_end_sec + 7200)
+                      THEN 'after_close' END AS reason
+  FROM j),
+verdicts AS (
+  SELECT *, CASE WHEN reason IS NULL THEN 'accepted'
+                 WHEN reason IN ('invalid_coordinates', 'outside') THEN 'unverified'
+                 ELSE 'flagged' END AS status FROM v),
+days AS (
+  SELECT teacher_id, CAST(ts AS DATE) AS date, max(teacher_campus_id) AS campus_id,
+         min((ts, scan_id)) FILTER (WHERE kind = 'in') AS cin,
+         arg_min(lat, (ts, scan_id)) FILTER (WHERE kind = 'in') AS cin_lat,
+         arg_min(lng, (ts, scan_id)) FILTER (WHERE kind = 'in') AS cin_lng,
+         max(ts) FILTER (WHERE kind = 'out') AS max_out, max(late_cutoff_sec) AS cutoff
+  FROM verdicts WHERE reason IS NULL GROUP BY 1, 2 HAVING cin IS NOT NULL),
+logs AS (
+  SELECT teacher_id, date, campus_id, date_trunc('second', cin[1]) AS check_in_at,
+         cin_lat AS check_in_lat, cin_lng AS check_in_lng,
+         CASE WHEN max_out >= cin[1] THEN date_trunc('second', max_out) END AS check_out_at,
+         CASE WHEN {sq.seconds_of_day('cin[1]')} <= cutoff THEN 'On-Time' ELSE 'Late' END
+           AS status
+  FROM days)
+"""
+
+VERIFY_SCANS_SQL = _VERDICTS + """
+SELECT scan_id, teacher_id,
+       CASE WHEN reason IN ('unknown_teacher', 'inactive_teacher', 'campus_not_found')
+            THEN NULL ELSE cid END AS campus_id,
+       CASE WHEN reason IS NULL OR reason IN ('outside', 'bad_qr', 'after_close')
+            THEN d END AS distance_meters,
+       reason, status
+FROM verdicts
+"""
+
+DAILY_ATTENDANCE_SQL = _VERDICTS + """
+SELECT teacher_id, date, campus_id, check_in_at, check_in_lat, check_in_lng, check_out_at
+FROM logs
+"""
+
+DAILY_DASHBOARD_SQL = _VERDICTS + """
+, parts AS (
+  SELECT campus_id, date, 1 AS check_ins, CAST(check_out_at IS NOT NULL AS INT) AS check_outs,
+         CAST(status = 'Late' AS INT) AS late_arrivals, 0 AS unverified, 0 AS flagged FROM logs
+  UNION ALL
+  SELECT teacher_campus_id, CAST(ts AS DATE), 0, 0, 0, CAST(status = 'unverified' AS INT),
+         CAST(status = 'flagged' AS INT) FROM verdicts WHERE status <> 'accepted')
+SELECT campus_id, date, sum(check_ins) AS check_ins, sum(check_outs) AS check_outs,
+       sum(late_arrivals) AS late_arrivals, sum(unverified) AS unverified, sum(flagged) AS flagged
+FROM parts GROUP BY campus_id, date
+HAVING sum(check_ins) + sum(check_outs) + sum(late_arrivals) + sum(unverified) + sum(flagged) > 0
+"""
+
+CLASSIFY_STATUS_SQL = f"""
+SELECT l.id, l.teacher_id, l.date,
+       CASE WHEN l.check_in_at IS NULL THEN 'Absent' WHEN c.id IS NULL THEN NULL
+            WHEN {sq.seconds_of_day('l.check_in_at')} <= c.late_cutoff_sec THEN 'On-Time'
+            ELSE 'Late' END AS status
+FROM attendance_logs l LEFT JOIN campuses c ON c.id = l.campus_id
+"""
+
+AUTO_CHECKOUT_SQL = f"""
+WITH k AS (
+  SELECT l.*, CAST(l.date AS TIMESTAMP) + to_seconds(c.shift_end_sec) AS shift_end,
+         coalesce(l.check_in_at IS NOT NULL AND l.check_out_at IS NULL AND c.id IS NOT NULL
+                  AND TIMESTAMP '{CHECKOUT_AS_OF}' >
+                      CAST(l.date AS TIMESTAMP) + to_seconds(c.shift_end_sec + 7200), false)
+           AS closing
+  FROM attendance_logs l LEFT JOIN campuses c ON c.id = l.campus_id)
+SELECT id, CASE WHEN closing THEN greatest(shift_end, check_in_at) ELSE check_out_at END
+             AS check_out_at,
+       CASE WHEN closing THEN true ELSE auto_checked_out END AS auto_checked_out,
+       closing AS changed
+FROM k
+"""
+
+_ABSENCES = f"""
+WITH days AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM range(TIMESTAMP '{LOG_START}', TIMESTAMP '{LOG_END}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+  WHERE isodow(d) <= 5),
+t AS (SELECT id, campus_id, {sq.local_date('created_at')} AS first_day FROM teachers
+      WHERE is_active),
+absent AS (
+  SELECT t.id AS teacher_id, days.date, t.campus_id, 'Absent' AS status
+  FROM t JOIN days ON t.first_day IS NULL OR days.date >= t.first_day
+  WHERE NOT EXISTS (SELECT 1 FROM attendance_logs l
+                    WHERE l.teacher_id = t.id AND l.date = days.date))
+"""
+
+FILL_ABSENCES_SQL = _ABSENCES + "SELECT teacher_id, date, campus_id, status FROM absent"
+
+ASSIGN_IDS_SQL = _ABSENCES + """
+SELECT teacher_id, date,
+       (SELECT max(id) FROM attendance_logs) + row_number() OVER (ORDER BY date, teacher_id) AS id
+FROM absent
+"""
+
+ISSUE_STRIKES_SQL = f"""
+SELECT (SELECT coalesce(max(id), 0) FROM strikes)
+         + row_number() OVER (ORDER BY date, teacher_id, id) AS id,
+       teacher_id, id AS attendance_log_id, '{sk.AUTO_CHECKOUT_REASON}' AS reason,
+       TIMESTAMPTZ '{STRIKE_AS_OF_UTC}+00' AS created_at
+FROM attendance_logs l
+WHERE auto_checked_out
+  AND NOT EXISTS (SELECT 1 FROM strikes s WHERE s.attendance_log_id = l.id)
+"""
+
+RECONCILE_STRIKE_COUNTS_SQL = """
+SELECT t.id AS teacher_id, t.strike_count AS cached, count(s.id) AS counted,
+       t.strike_count IS NULL OR t.strike_count <> count(s.id) AS drift
+FROM teachers t LEFT JOIN strikes s ON s.teacher_id = t.id
+GROUP BY t.id, t.strike_count
+"""
+
+FLAG_THREE_STRIKES_SQL = """
+SELECT id, teacher_id, CAST(n AS INTEGER) AS strike_number, n >= 3 AS flagged
+FROM (SELECT id, teacher_id,
+             row_number() OVER (PARTITION BY teacher_id ORDER BY created_at NULLS LAST, id) AS n
+      FROM strikes)
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import integrity as ig
 from rollcall.session import output_dir
-from rollcall.sources.schemas import STORED_TABLES
+from rollcall.sources.schemas import STORED_TABLES, TABLE_SCHEMAS
 from rollcall.sources.tables import load_report, read_table
 
 AS_OF = "2026-06-01 00:00:00"
@@ -93,3 +93,85 @@ def delete_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged.drop("cleared").write.mode("overwrite").parquet(
         output_dir(spark, data_dir, "delete_logs/strikes"))
     return flagged.select("id", "teacher_id", "attendance_log_id", "cleared")
+
+
+# Reference SQL of the jobs above, over the tables as views.
+
+def _column_rules_sql() -> str:
+    parts = []
+    for table, cols in ig.NOT_NULL.items():
+        parts += [f"SELECT '{table}' AS table_name, id AS row_id, '{c}' AS column_name, "
+                  f"'not_null' AS rule FROM {table} WHERE {c} IS NULL" for c in cols]
+    for table, limits in ig.MAX_LENGTH.items():
+        parts += [f"SELECT '{table}', id, '{c}', 'too_long' FROM {table} WHERE length({c}) > {n}"
+                  for c, n in limits.items()]
+    parts.append("SELECT 'attendance_logs', id, 'status', 'bad_value' FROM attendance_logs "
+                 "WHERE status IS NOT NULL AND status NOT IN ('On-Time', 'Late', 'Absent')")
+    parts += [f"SELECT 'campuses', id, '{c}', 'bad_value' FROM campuses "
+              f"WHERE {c} IS NOT NULL AND ({c} < 0 OR {c} > 86399)"
+              for c in ("late_cutoff_sec", "shift_end_sec")]
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_COLUMNS_SQL = _column_rules_sql()
+
+ENFORCE_UNIQUE_SQL = """
+SELECT 'campuses' AS table_name, id AS row_id, 'campus_name' AS constraint_name, kept_id
+FROM (SELECT id, min(id) OVER (PARTITION BY lower(strip_accents(name))) AS kept_id
+      FROM campuses WHERE name IS NOT NULL) WHERE id <> kept_id
+UNION ALL
+SELECT 'teachers', id, 'phone', kept_id
+FROM (SELECT id, min(id) OVER (PARTITION BY phone) AS kept_id FROM teachers
+      WHERE phone IS NOT NULL) WHERE id <> kept_id
+UNION ALL
+SELECT 'teachers', id, 'telegram_id', kept_id
+FROM (SELECT id, min(id) OVER (PARTITION BY telegram_id) AS kept_id FROM teachers
+      WHERE telegram_id IS NOT NULL) WHERE id <> kept_id
+UNION ALL
+SELECT 'attendance_logs', id, 'teacher_day', kept_id
+FROM (SELECT id, min(id) OVER (PARTITION BY teacher_id, date) AS kept_id FROM attendance_logs
+      WHERE teacher_id IS NOT NULL AND date IS NOT NULL) WHERE id <> kept_id
+"""
+
+FIND_ORPHANS_SQL = """
+SELECT 'teachers' AS table_name, id AS row_id, 'campus_id' AS column_name, campus_id AS missing_id
+FROM teachers WHERE campus_id IS NOT NULL AND campus_id NOT IN (SELECT id FROM campuses)
+UNION ALL
+SELECT 'attendance_logs', id, 'teacher_id', teacher_id FROM attendance_logs
+WHERE teacher_id IS NOT NULL AND teacher_id NOT IN (SELECT id FROM teachers)
+UNION ALL
+SELECT 'strikes', id, 'teacher_id', teacher_id FROM strikes
+WHERE teacher_id IS NOT NULL AND teacher_id NOT IN (SELECT id FROM teachers)
+UNION ALL
+SELECT 'strikes', id, 'attendance_log_id', attendance_log_id FROM strikes
+WHERE attendance_log_id IS NOT NULL AND attendance_log_id NOT IN (SELECT id FROM attendance_logs)
+"""
+
+DELETE_RESTRICTED_SQL = """
+SELECT t.id AS teacher_id,
+       (SELECT count(*) FROM attendance_logs l WHERE l.teacher_id = t.id) AS referencing_logs,
+       (SELECT count(*) FROM strikes s WHERE s.teacher_id = t.id) AS referencing_strikes,
+       (SELECT count(*) FROM attendance_logs l WHERE l.teacher_id = t.id) = 0
+       AND (SELECT count(*) FROM strikes s WHERE s.teacher_id = t.id) = 0 AS deleted
+FROM teachers t WHERE NOT t.is_active
+"""
+
+DELETE_LOGS_SQL = f"""
+SELECT s.id, s.teacher_id,
+       CASE WHEN d.id IS NOT NULL THEN NULL ELSE s.attendance_log_id END AS attendance_log_id,
+       d.id IS NOT NULL AS cleared
+FROM strikes s LEFT JOIN (SELECT DISTINCT id FROM attendance_logs
+                          WHERE date BETWEEN DATE '{DELETE_START}' AND DATE '{DELETE_END}') d
+  ON d.id = s.attendance_log_id
+"""
+
+APPLY_DEFAULTS_SQL = f"""
+SELECT id, full_name, position, campus_id, phone, CAST(NULL AS VARCHAR) AS password_hash,
+       CAST(NULL AS VARCHAR) AS telegram_id, 0 AS strike_count, true AS is_active,
+       TIMESTAMPTZ '{AS_OF}+00' AS created_at
+FROM teachers
+"""
+
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows, {len(schema.fields)} AS columns FROM {name}"
+    for name, schema in TABLE_SCHEMAS.items())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import changes as ch
 from rollcall.operators import staff as st
+from rollcall.plans import sqltext as sq
 from rollcall.session import output_dir
 from rollcall.sources.requests import parse_registration_requests as parse_registrations
 from rollcall.sources.tables import read_table
@@ -103,3 +104,93 @@ def upsert_campuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campuses after the settings feed's upserts by name."""
     return ch.upsert_campuses(read_table(spark, data_dir, "campuses"),
                               read_table(spark, data_dir, "campus_updates"), FEED_AS_OF)
+
+
+# Reference SQL of the jobs above, over the tables as views.
+
+NORMALIZE_PHONES_SQL = f"""
+SELECT id, {sq.strip_ws('phone')} AS phone, {sq.phone_ok(sq.strip_ws('phone'))} AS phone_valid
+FROM teachers
+"""
+
+VALIDATE_LOGINS_SQL = f"""
+SELECT attempt_id, p AS phone, {sq.phone_ok('p')} AS phone_ok,
+       coalesce(password <> '', false) AS password_ok,
+       {sq.phone_ok('p')} AND coalesce(password <> '', false) AS valid
+FROM (SELECT *, {sq.strip_ws('phone')} AS p FROM login_attempts)
+"""
+
+_HOLDERS = f"""
+SELECT {sq.strip_ws('phone')} AS k, min(id) AS holder_id, arg_min(is_active, id) AS holder_active,
+       arg_min(full_name, id) AS full_name, arg_min(position, id) AS role,
+       arg_min(campus_id, id) AS campus_id, count(*) AS holders
+FROM teachers WHERE phone IS NOT NULL GROUP BY 1
+"""
+
+LOOKUP_TEACHERS_BY_PHONE_SQL = f"""
+SELECT a.attempt_id, h.holder_id AS teacher_id, h.holder_active, coalesce(h.holders, 0) AS holders
+FROM login_attempts a LEFT JOIN ({_HOLDERS}) h ON h.k = {sq.strip_ws('a.phone')}
+"""
+
+AUDIT_LOGINS_SQL = f"""
+WITH a AS (
+  SELECT attempt_id, attempted_at, credential_ok, {sq.strip_ws('phone')} AS p,
+         {sq.phone_ok(sq.strip_ws('phone'))} AND coalesce(password <> '', false) AS valid
+  FROM login_attempts),
+o AS (
+  SELECT a.*, h.*, CASE WHEN NOT a.valid THEN 'invalid_input'
+                        WHEN h.holder_id IS NULL THEN 'unknown_phone'
+                        WHEN NOT h.holder_active THEN 'inactive'
+                        WHEN NOT a.credential_ok THEN 'bad_credentials' ELSE 'ok' END AS outcome
+  FROM a LEFT JOIN ({_HOLDERS}) h ON h.k = a.p)
+SELECT attempt_id, attempted_at, outcome,
+       CASE WHEN outcome <> 'invalid_input' THEN holder_id END AS teacher_id,
+       CASE WHEN outcome = 'ok' THEN full_name END AS full_name,
+       CASE WHEN outcome = 'ok' THEN role END AS role,
+       CASE WHEN outcome = 'ok' THEN campus_id END AS campus_id
+FROM o
+"""
+
+_CHANGES = """
+SELECT * FROM (SELECT DISTINCT change_id, teacher_id, changed_at, lower(trim(action)) AS action,
+                      full_name, position, campus_id, phone FROM staff_changes)
+WHERE teacher_id IN (SELECT id FROM teachers)
+"""
+
+APPLY_STAFF_CHANGES_SQL = f"""
+WITH g AS (
+  SELECT teacher_id,
+    arg_max(action = 'approve', (changed_at, change_id))
+      FILTER (WHERE action IN ('approve', 'deactivate')) AS act,
+    arg_max(full_name, (changed_at, change_id))
+      FILTER (WHERE action = 'edit' AND full_name IS NOT NULL) AS fn,
+    arg_max(position, (changed_at, change_id))
+      FILTER (WHERE action = 'edit' AND position IS NOT NULL) AS pos,
+    arg_max(campus_id, (changed_at, change_id))
+      FILTER (WHERE action = 'edit' AND campus_id IS NOT NULL) AS cid,
+    arg_max(phone, (changed_at, change_id))
+      FILTER (WHERE action = 'edit' AND phone IS NOT NULL) AS ph
+  FROM ({_CHANGES}) GROUP BY teacher_id)
+SELECT t.id, coalesce(g.fn, t.full_name) AS full_name, coalesce(g.pos, t.position) AS position,
+       coalesce(g.cid, t.campus_id) AS campus_id, coalesce(g.ph, t.phone) AS phone,
+       coalesce(g.act, t.is_active) AS is_active
+FROM teachers t LEFT JOIN g ON g.teacher_id = t.id
+"""
+
+_SETTINGS = ["late_cutoff_sec", "school_lat", "school_lng", "gps_radius_meters",
+             "shift_end_sec", "qr_code"]
+
+APPLY_CAMPUS_SETTINGS_SQL = f"""
+WITH u AS (SELECT DISTINCT * FROM campus_updates WHERE campus_id IS NOT NULL),
+g AS (SELECT campus_id, {", ".join(
+    f"arg_max({c}, (changed_at, seq)) FILTER (WHERE {c} IS NOT NULL) AS n_{c}" for c in _SETTINGS)}
+      FROM u GROUP BY campus_id),
+j AS (SELECT c.*, {", ".join(f"coalesce(g.n_{c}, c.{c}) AS v_{c}" for c in _SETTINGS)}
+      FROM campuses c LEFT JOIN g ON g.campus_id = c.id)
+SELECT id, name, v_late_cutoff_sec AS late_cutoff_sec, v_school_lat AS school_lat,
+       v_school_lng AS school_lng, v_gps_radius_meters AS gps_radius_meters, is_active,
+       CASE WHEN {" OR ".join(f"v_{c} IS DISTINCT FROM {c}" for c in _SETTINGS)}
+            THEN TIMESTAMPTZ '2026-06-01 00:00:00+00' ELSE updated_at END AS updated_at,
+       v_shift_end_sec AS shift_end_sec, v_qr_code AS qr_code
+FROM j
+"""
