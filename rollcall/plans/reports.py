@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from rollcall.operators import fraud as fr
 from rollcall.operators import reports as rp
+from rollcall.plans import sqltext as sq
 from rollcall.session import output_dir
 from rollcall.sources.tables import read_table
 
@@ -131,3 +132,172 @@ def login_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phones with five or more failed logins in a ten-minute window."""
     return fr.login_failure_bursts(read_table(spark, data_dir, "login_attempts"))
 
+
+
+# Reference SQL of the jobs above, over the tables as views.
+
+_WORKED = ("CASE WHEN check_in_at IS NOT NULL AND check_out_at IS NOT NULL "
+           "AND check_out_at >= check_in_at THEN "
+           "(epoch_us(check_out_at) - epoch_us(check_in_at)) // 1000000 END")
+
+MONTHLY_SUMMARY_SQL = f"""
+SELECT teacher_id, {sq.month_start('date')} AS month,
+       count(*) FILTER (WHERE status = 'On-Time') AS on_time_days,
+       count(*) FILTER (WHERE status = 'Late') AS late_days,
+       count(*) FILTER (WHERE status = 'Absent') AS absent_days,
+       count(*) FILTER (WHERE auto_checked_out) AS auto_checkouts,
+       CAST(coalesce(sum({_WORKED}), 0) AS BIGINT) AS seconds_worked
+FROM {sq.first_log_per_day()} GROUP BY 1, 2
+"""
+
+EXPORT_MONTHLY_REPORT_SQL = f"""
+SELECT m.month, t.campus_id, m.teacher_id, t.full_name, t.position, m.on_time_days,
+       m.late_days, m.absent_days, m.auto_checkouts, m.seconds_worked
+FROM ({MONTHLY_SUMMARY_SQL}) m JOIN teachers t ON t.id = m.teacher_id
+"""
+
+ATTENDANCE_HISTORY_SQL = f"""
+SELECT id, teacher_id, date, check_in_at, check_out_at, status,
+       CAST(row_number() OVER (PARTITION BY teacher_id ORDER BY date DESC, id DESC) AS INTEGER)
+         AS list_position
+FROM attendance_logs WHERE date BETWEEN DATE '{HISTORY_START}' AND DATE '{HISTORY_END}'
+"""
+
+ATTENDANCE_CALENDAR_SQL = f"""
+SELECT teacher_id, {sq.week_start('date')} AS week_start,
+       max(status) FILTER (WHERE isodow(date) = 1) AS mon,
+       max(status) FILTER (WHERE isodow(date) = 2) AS tue,
+       max(status) FILTER (WHERE isodow(date) = 3) AS wed,
+       max(status) FILTER (WHERE isodow(date) = 4) AS thu,
+       max(status) FILTER (WHERE isodow(date) = 5) AS fri
+FROM {sq.first_log_per_day()}
+WHERE date >= DATE '{CALENDAR_MONTH}' AND date < DATE '{CALENDAR_MONTH}' + INTERVAL 1 MONTH
+GROUP BY 1, 2
+"""
+
+HOURS_WORKED_WEEKLY_SQL = f"""
+SELECT teacher_id, {sq.week_start('date')} AS week_start,
+       CAST(coalesce(sum({_WORKED}), 0) AS BIGINT) AS seconds_worked,
+       count(*) FILTER (WHERE check_in_at IS NOT NULL AND check_out_at IS NOT NULL) AS days_closed,
+       count(*) FILTER (WHERE auto_checked_out) AS auto_checkouts
+FROM {sq.first_log_per_day()} GROUP BY 1, 2
+"""
+
+LATE_RATE_BY_CAMPUS_WEEK_SQL = f"""
+SELECT campus_id, {sq.week_start('date')} AS week_start, count(*) AS present,
+       count(*) FILTER (WHERE status = 'Late') AS late,
+       count(*) FILTER (WHERE status = 'Late') / count(*) AS late_rate
+FROM {sq.first_log_per_day()} WHERE status IN ('On-Time', 'Late') GROUP BY 1, 2
+"""
+
+TOP_LATE_TEACHERS_SQL = f"""
+SELECT campus_id, month, CAST(rnk AS INTEGER) AS rank, teacher_id, late_days FROM (
+  SELECT campus_id, {sq.month_start('date')} AS month, teacher_id,
+         count(*) FILTER (WHERE status = 'Late') AS late_days,
+         row_number() OVER (PARTITION BY campus_id, {sq.month_start('date')}
+                            ORDER BY count(*) FILTER (WHERE status = 'Late') DESC, teacher_id)
+           AS rnk
+  FROM {sq.first_log_per_day()} GROUP BY campus_id, {sq.month_start('date')}, teacher_id
+  HAVING count(*) FILTER (WHERE status = 'Late') >= 1)
+WHERE rnk <= 5
+"""
+
+_DAY_FLAGS = """
+SELECT teacher_id, date, coalesce(bool_or(status = 'On-Time'), false) AS any_on_time,
+       coalesce(bool_or(status = 'Late'), false) AS any_late,
+       coalesce(bool_or(status = 'Absent'), false) AS any_absent
+FROM attendance_logs GROUP BY 1, 2
+"""
+
+ABSENCE_STREAKS_SQL = f"""
+WITH a AS (
+  SELECT teacher_id, date,
+         (date_diff('day', DATE '1970-01-05', date) // 7) * 5
+           + (date_diff('day', DATE '1970-01-05', date) % 7) AS idx
+  FROM ({_DAY_FLAGS})
+  WHERE any_absent AND NOT any_on_time AND NOT any_late AND isodow(date) <= 5),
+g AS (SELECT *, idx - row_number() OVER (PARTITION BY teacher_id ORDER BY idx) AS grp FROM a)
+SELECT teacher_id, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS days
+FROM g GROUP BY teacher_id, grp HAVING count(*) >= 3
+"""
+
+ON_TIME_STREAKS_SQL = f"""
+WITH d AS (SELECT *, any_on_time AND NOT any_late AND NOT any_absent AS ok FROM ({_DAY_FLAGS})),
+b AS (SELECT teacher_id, max(date) FILTER (WHERE NOT ok) AS last_bad FROM d GROUP BY 1)
+SELECT d.teacher_id,
+       CAST(count(*) FILTER (WHERE b.last_bad IS NULL OR d.date > b.last_bad) AS INTEGER) AS streak,
+       min(d.date) FILTER (WHERE b.last_bad IS NULL OR d.date > b.last_bad) AS since
+FROM d JOIN b USING (teacher_id) GROUP BY d.teacher_id
+"""
+
+ARRIVALS_BY_HOUR_SQL = f"""
+SELECT {sq.default_campus('campus_id')} AS campus_id, CAST(isodow(ts) AS INTEGER) AS weekday,
+       CAST(hour(ts) AS INTEGER) AS hour, count(DISTINCT scan_id) AS scans
+FROM scans WHERE kind = 'in' GROUP BY 1, 2, 3
+"""
+
+LATE_SCAN_ARRIVALS_SQL = f"""
+SELECT campus_id, date, count(DISTINCT scan_id) AS late_scans,
+       max(delay_us) // 1000000 AS max_delay_seconds
+FROM (SELECT scan_id, {sq.default_campus('campus_id')} AS campus_id, CAST(ts AS DATE) AS date,
+             epoch_us(received_at) - (epoch_us(ts) - 25200000000) AS delay_us FROM scans)
+WHERE delay_us > 7200000000 GROUP BY 1, 2
+"""
+
+_DISTINCT_SCANS = "(SELECT * FROM scans QUALIFY row_number() OVER (PARTITION BY scan_id) = 1)"
+
+DUPLICATE_SCANS_REPORT_SQL = f"""
+WITH c AS (SELECT scan_id, count(*) AS copies FROM scans GROUP BY 1),
+p AS (SELECT scan_id, ts,
+             lag(scan_id) OVER w AS prev_id, lag(ts) OVER w AS prev_ts
+      FROM {_DISTINCT_SCANS}
+      WINDOW w AS (PARTITION BY teacher_id, kind ORDER BY ts, scan_id)),
+r AS (SELECT p.scan_id, c.copies,
+             CASE WHEN prev_ts IS NOT NULL
+                   AND epoch_us(ts) - epoch_us(prev_ts) <= 300000000 THEN prev_id END AS prev_scan_id
+      FROM p JOIN c USING (scan_id))
+SELECT scan_id, copies, prev_scan_id FROM r WHERE copies > 1 OR prev_scan_id IS NOT NULL
+"""
+
+SCAN_BURSTS_SQL = f"""
+WITH p AS (SELECT teacher_id, scan_id, ts, kind,
+                  lag(ts) OVER (PARTITION BY teacher_id ORDER BY ts, scan_id) AS prev_ts
+           FROM {_DISTINCT_SCANS}),
+b AS (SELECT *, sum(CASE WHEN prev_ts IS NULL
+                          OR epoch_us(ts) - epoch_us(prev_ts) > 300000000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY teacher_id ORDER BY ts, scan_id) AS burst
+      FROM p)
+SELECT teacher_id, min(ts) AS burst_start, max(ts) AS burst_end, count(*) AS scans,
+       count(DISTINCT kind) AS kinds
+FROM b GROUP BY teacher_id, burst HAVING count(*) >= 2
+"""
+
+IMPOSSIBLE_TRAVEL_SQL = f"""
+WITH p AS (SELECT scan_id, teacher_id, ts, lat, lng,
+                  lag(scan_id) OVER w AS prev_scan_id, lag(ts) OVER w AS prev_ts,
+                  lag(lat) OVER w AS prev_lat, lag(lng) OVER w AS prev_lng
+           FROM {_DISTINCT_SCANS} WHERE {sq.finite('lat', 'lng')}
+           WINDOW w AS (PARTITION BY teacher_id ORDER BY ts, scan_id)),
+q AS (SELECT scan_id, prev_scan_id, teacher_id,
+             (epoch_us(ts) - epoch_us(prev_ts)) // 1000000 AS seconds,
+             {sq.distance('prev_lat', 'prev_lng', 'lat', 'lng')} AS distance_meters
+      FROM p WHERE prev_scan_id IS NOT NULL),
+r AS (SELECT *, CASE WHEN seconds > 0 THEN distance_meters / seconds * 3.6 END AS speed_kmh
+      FROM q)
+SELECT scan_id, prev_scan_id, teacher_id, seconds, distance_meters, speed_kmh FROM r
+WHERE distance_meters > 1000 AND (seconds = 0 OR speed_kmh > 150)
+"""
+
+SHARED_SENDER_ACCOUNTS_SQL = """
+SELECT sender_telegram_id, count(DISTINCT teacher_id) AS teachers, count(DISTINCT scan_id) AS scans
+FROM scans WHERE sender_telegram_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT teacher_id) >= 2
+"""
+
+LOGIN_FAILURE_BURSTS_SQL = f"""
+SELECT phone, window_start, count(*) AS failures, min(attempted_at) AS first_attempt,
+       max(attempted_at) AS last_attempt
+FROM (SELECT {sq.strip_ws('phone')} AS phone, attempted_at,
+             make_timestamptz(((epoch_us(attempted_at) // 600000000) * 600000000)) AS window_start
+      FROM login_attempts WHERE NOT credential_ok)
+GROUP BY 1, 2 HAVING count(*) >= 5
+"""

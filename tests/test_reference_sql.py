@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from rollcall.plans import attendance, integrity, locations, staff
+from rollcall.plans import attendance, integrity, locations, reports, staff
 
 CASES = [
     ("resolve_campus", locations.resolve_campus, locations.RESOLVE_CAMPUS_SQL),
@@ -83,3 +83,32 @@ ATTENDANCE_CASES = [
 def test_attendance_jobs_match_reference_sql(spark, small_dir, odd_dir, name, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql)
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+REPORT_CASES = [
+    ("monthly_summary", reports.monthly_summary, reports.MONTHLY_SUMMARY_SQL),
+    ("export_monthly_report", reports.export_monthly_report, reports.EXPORT_MONTHLY_REPORT_SQL),
+    ("attendance_history", reports.attendance_history, reports.ATTENDANCE_HISTORY_SQL),
+    ("attendance_calendar", reports.attendance_calendar, reports.ATTENDANCE_CALENDAR_SQL),
+    ("hours_worked_weekly", reports.hours_worked_weekly, reports.HOURS_WORKED_WEEKLY_SQL),
+    ("late_rate_by_campus_week", reports.late_rate_by_campus_week,
+     reports.LATE_RATE_BY_CAMPUS_WEEK_SQL),
+    ("top_late_teachers", reports.top_late_teachers, reports.TOP_LATE_TEACHERS_SQL),
+    ("absence_streaks", reports.absence_streaks, reports.ABSENCE_STREAKS_SQL),
+    ("on_time_streaks", reports.on_time_streaks, reports.ON_TIME_STREAKS_SQL),
+    ("arrivals_by_hour", reports.arrivals_by_hour, reports.ARRIVALS_BY_HOUR_SQL),
+    ("late_scan_arrivals", reports.late_scan_arrivals, reports.LATE_SCAN_ARRIVALS_SQL),
+    ("duplicate_scans_report", reports.duplicate_scans_report,
+     reports.DUPLICATE_SCANS_REPORT_SQL),
+    ("scan_bursts", reports.scan_bursts, reports.SCAN_BURSTS_SQL),
+    ("impossible_travel", reports.impossible_travel, reports.IMPOSSIBLE_TRAVEL_SQL),
+    ("shared_sender_accounts", reports.shared_sender_accounts,
+     reports.SHARED_SENDER_ACCOUNTS_SQL),
+    ("login_failure_bursts", reports.login_failure_bursts, reports.LOGIN_FAILURE_BURSTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", REPORT_CASES, ids=[c[0] for c in REPORT_CASES])
+def test_report_jobs_match_reference_sql(spark, small_dir, odd_dir, name, job, sql):
+    assert_same(job(spark, small_dir), small_dir, sql)
+    assert_same(job(spark, odd_dir), odd_dir, sql)
