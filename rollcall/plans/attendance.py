@@ -241,8 +241,11 @@ def run_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL of the jobs above, over the tables as views.
 
-_VERDICTS = f"""
-WITH s AS (SELECT * FROM scans QUALIFY row_number() OVER (PARTITION BY scan_id) = 1),
+def _verdicts_sql(where: str = "true") -> str:
+    """Verdicts, accepted-scan day logs and their status, as CTEs ``verdicts`` and ``logs``."""
+    return f"""
+WITH s AS (SELECT * FROM scans WHERE {where}
+           QUALIFY row_number() OVER (PARTITION BY scan_id) = 1),
 j AS (
   SELECT s.scan_id, s.teacher_id, s.ts, s.kind, s.lat, s.lng, s.qr_code, t.id AS tid,
          t.is_active AS tact, t.campus_id AS teacher_campus_id, c.id AS cid,
@@ -282,6 +285,9 @@ logs AS (
   FROM days)
 """
 
+
+_VERDICTS = _verdicts_sql()
+
 VERIFY_SCANS_SQL = _VERDICTS + """
 SELECT scan_id, teacher_id,
        CASE WHEN reason IN ('unknown_teacher', 'inactive_teacher', 'campus_not_found')
@@ -378,3 +384,36 @@ FROM (SELECT id, teacher_id,
              row_number() OVER (PARTITION BY teacher_id ORDER BY created_at NULLS LAST, id) AS n
       FROM strikes)
 """
+
+CLOSE_ATTENDANCE_DAYS_SQL = _verdicts_sql(
+    f"ts >= TIMESTAMP '{SPAN_START}' AND ts < TIMESTAMP '{SPAN_END}' + INTERVAL 1 DAY") + f"""
+, present AS (
+  SELECT l.teacher_id, l.date, l.campus_id, l.check_in_at, l.status,
+         CAST(l.date AS TIMESTAMP) + to_seconds(c.shift_end_sec) AS shift_end,
+         l.check_out_at IS NULL AND TIMESTAMP '{CLOSE_AS_OF}' >
+           CAST(l.date AS TIMESTAMP) + to_seconds(c.shift_end_sec + 7200) AS closing,
+         l.check_out_at
+  FROM logs l JOIN campuses c ON c.id = l.campus_id),
+workdays AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM range(TIMESTAMP '{SPAN_START}', TIMESTAMP '{SPAN_END}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+  WHERE isodow(d) <= 5),
+absent AS (
+  SELECT t.id AS teacher_id, w.date, t.campus_id
+  FROM teachers t JOIN workdays w
+    ON t.is_active AND ({sq.local_date('t.created_at')} IS NULL
+                        OR w.date >= {sq.local_date('t.created_at')})
+  WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.teacher_id = t.id AND p.date = w.date)),
+alldays AS (
+  SELECT teacher_id, date, campus_id, check_in_at,
+         CASE WHEN closing THEN greatest(shift_end, check_in_at) ELSE check_out_at END
+           AS check_out_at,
+         status, true AS gps_verified, coalesce(closing, false) AS auto_checked_out
+  FROM present
+  UNION ALL
+  SELECT teacher_id, date, campus_id, NULL, NULL, 'Absent', false, false FROM absent)
+SELECT (SELECT max(id) FROM attendance_logs) + row_number() OVER (ORDER BY date, teacher_id) AS id,
+       teacher_id, date, campus_id, check_in_at, check_out_at, status, gps_verified,
+       auto_checked_out
+FROM alldays
+"""
