@@ -75,7 +75,9 @@ def scan_verdicts(scans: DataFrame, teachers: DataFrame, campuses: DataFrame,
     c = broadcast_if_small(_campus_settings(campuses))
     d = (s.join(t, s.teacher_id == t.t_id, "left")
          .join(c, F.col("teacher_campus_id") == F.col("c_id"), "left"))
-    dist = distance_meters("lat", "lng", "c_lat", "c_lng")
+    # The distance is its own column so the rule chain below reads it once.
+    d = d.withColumn("_d", distance_meters("lat", "lng", "c_lat", "c_lng"))
+    dist = F.col("_d")
     radius = F.coalesce(F.col("c_radius"), F.lit(DEFAULT_RADIUS_M))
     reason = (F.when(F.col("t_id").isNull(), F.lit(UNKNOWN_TEACHER))
               .when(~F.coalesce(F.col("t_active"), F.lit(False)), F.lit(INACTIVE_TEACHER))

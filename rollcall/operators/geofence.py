@@ -8,11 +8,13 @@ never shuffled.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.geo import (
-    DEFAULT_RADIUS_M, both_finite, distance_meters, haversine_raw, inside_fence)
+    DEFAULT_RADIUS_M, EARTH_RADIUS_M, both_finite, distance_meters, haversine_raw, inside_fence)
 from rollcall.operators.common import broadcast_if_small, collect_small
 
 DEFAULT_CAMPUS_ID = 1
@@ -38,6 +40,19 @@ def _campus_cols(campuses: DataFrame, prefix: str = "c_") -> DataFrame:
         F.col("is_active").alias(f"{prefix}active"))
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin an input read as fewer partitions than the cluster has cores.
+
+    Per-row geometry is CPU-bound; a table stored as one large row group is
+    read by one task.  Large inputs stored as many files already have enough
+    partitions and are left alone, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def resolve_campus(scans: DataFrame, campuses: DataFrame) -> DataFrame:
     """Attach the active campus each scan asks for (missing or 0 -> campus 1)."""
     active = broadcast_if_small(
@@ -55,7 +70,8 @@ def with_distance(scans: DataFrame, campuses: DataFrame) -> DataFrame:
     Only scans whose ``campus_id`` names a campus (active or not) are kept.
     """
     c = broadcast_if_small(_campus_cols(campuses))
-    d = scans.join(c, scans.campus_id == c.c_id, "inner")
+    d = spread_for_cpu(scans.select("scan_id", "campus_id", "lat", "lng"))
+    d = d.join(c, d.campus_id == c.c_id, "inner")
     return d.select("scan_id", "campus_id",
                     distance_meters("lat", "lng", "c_lat", "c_lng").alias("distance_meters"),
                     "c_radius")
@@ -75,17 +91,19 @@ def geofence_verdict(df: DataFrame, campuses: DataFrame, resolved: Column,
 
     Rule order: invalid_coordinates (not two finite numbers), campus_not_found
     (resolved campus unknown or inactive), then inside or outside against
-    the campus radius.  The campus columns are NULL for the first two.
+    the campus radius.  The campus columns are NULL for the first two.  The
+    distance is computed once, as its own column, and the verdict columns
+    read it.
     """
     active = broadcast_if_small(_campus_cols(campuses.filter(F.col("is_active"))))
-    d = df.withColumn("_rid", resolved)
+    d = spread_for_cpu(df).withColumn("_rid", resolved)
     d = d.join(active, d._rid == active.c_id, "left")
-    dist = distance_meters(lat, lng, "c_lat", "c_lng")
-    ok_pos = both_finite(lat, lng)
-    outcome = (F.when(~ok_pos, F.lit(INVALID_COORDINATES))
+    d = (d.withColumn("_ok", both_finite(lat, lng))
+         .withColumn("_d", distance_meters(lat, lng, "c_lat", "c_lng"))
+         .withColumn("_r", F.coalesce(F.col("c_radius"), F.lit(DEFAULT_RADIUS_M))))
+    outcome = (F.when(~F.col("_ok"), F.lit(INVALID_COORDINATES))
                .when(F.col("c_id").isNull(), F.lit(CAMPUS_NOT_FOUND))
-               .when(dist <= F.coalesce(F.col("c_radius"), F.lit(DEFAULT_RADIUS_M)),
-                     F.lit(INSIDE))
+               .when(F.col("_d") <= F.col("_r"), F.lit(INSIDE))
                .otherwise(F.lit(OUTSIDE)))
     d = d.withColumn("outcome", outcome)
     located = F.col("outcome").isin(INSIDE, OUTSIDE)
@@ -95,11 +113,11 @@ def geofence_verdict(df: DataFrame, campuses: DataFrame, resolved: Column,
 
     return (d.withColumn("campus_id", when_located(F.col("c_id")))
             .withColumn("campus_name", when_located(F.col("c_name")))
-            .withColumn("distance_meters", when_located(dist))
+            .withColumn("distance_meters", when_located(F.col("_d")))
             .withColumn("is_inside", when_located(F.col("outcome") == INSIDE))
-            .withColumn("allowed_radius", when_located(
-                F.coalesce(F.col("c_radius"), F.lit(DEFAULT_RADIUS_M))))
-            .drop("_rid", "c_id", "c_name", "c_lat", "c_lng", "c_radius", "c_active"))
+            .withColumn("allowed_radius", when_located(F.col("_r")))
+            .drop("_rid", "_ok", "_d", "_r", "c_id", "c_name", "c_lat", "c_lng", "c_radius",
+                  "c_active"))
 
 
 VERDICT_COLUMNS = ["outcome", "campus_id", "campus_name", "distance_meters",
@@ -157,14 +175,15 @@ def probe_geofence(scans: DataFrame, campuses: DataFrame,
     an empty result.  Both positions are echoed.
     """
     one = broadcast_if_small(_campus_cols(campuses.filter(F.col("id") == campus_id)))
-    d = scans.withColumn("_probe", F.lit(campus_id).cast("bigint"))
+    d = spread_for_cpu(scans.select("scan_id", "lat", "lng"))
+    d = d.withColumn("_probe", F.lit(campus_id).cast("bigint"))
     d = d.join(one, d._probe == one.c_id, "inner")
-    dist = distance_meters("lat", "lng", "c_lat", "c_lng")
+    d = d.withColumn("_d", distance_meters("lat", "lng", "c_lat", "c_lng"))
     return d.select(
         "scan_id", F.col("lat").alias("user_lat"), F.col("lng").alias("user_lng"),
         F.col("c_lat").alias("campus_lat"), F.col("c_lng").alias("campus_lng"),
-        dist.alias("distance_meters"),
-        inside_fence(dist, F.col("c_radius")).alias("is_inside"),
+        F.col("_d").alias("distance_meters"),
+        inside_fence(F.col("_d"), F.col("c_radius")).alias("is_inside"),
         F.col("c_radius").alias("allowed_radius"))
 
 
@@ -184,31 +203,117 @@ def campus_directory(campuses: DataFrame, fallback: DataFrame | None = None) ->
     return listed.unionByName(extra)
 
 
-def _campus_array(campuses: DataFrame) -> Column:
-    """Active campuses as an array literal of (id, lat, lng, radius) structs.
+def _active_campus_rows(campuses: DataFrame) -> list:
+    """Active campuses (id, lat, lng, radius), a dimension checked to be small.
 
-    The campus table is a small dimension: its size is checked before it is
-    collected, exactly as a broadcast would collect it.  Each scan is then
-    compared with every campus inside one expression, without a join that
-    would emit scan-campus pairs.
+    The rows are collected, exactly as a broadcast would collect them, and
+    turned into literal expressions.  Each scan is then compared with every
+    campus in one generated expression: no join emits scan-campus pairs, and
+    whole-stage code generation compiles the comparison (array lambdas would
+    be interpreted row by row).
     """
-    rows = collect_small(_campus_cols(campuses.filter(F.col("is_active")))
-                         .select("c_id", "c_lat", "c_lng", "c_radius")
-                         .orderBy("c_id"))
-    return F.array(*[
-        F.struct(F.lit(int(r.c_id)).cast("bigint").alias("id"),
-                 F.lit(float(r.c_lat)).alias("lat"), F.lit(float(r.c_lng)).alias("lng"),
-                 F.lit(int(r.c_radius if r.c_radius is not None else DEFAULT_RADIUS_M))
-                 .alias("radius"))
-        for r in rows])
+    return collect_small(_campus_cols(campuses.filter(F.col("is_active")))
+                         .select("c_id", "c_lat", "c_lng", "c_radius").orderBy("c_id"))
+
+
+def _unit(lat: float, lng: float) -> tuple[float, float, float]:
+    p, q = math.radians(lat), math.radians(lng)
+    return math.cos(p) * math.cos(q), math.cos(p) * math.sin(q), math.sin(p)
 
 
-def _distances_to(arr: Column, lat: str, lng: str) -> Column:
-    """Array of (distance_meters, id, radius) for each campus in ``arr``."""
-    return F.transform(arr, lambda c: F.struct(
-        F.round(haversine_raw(F.col(lat), F.col(lng), c["lat"], c["lng"]), 0)
-        .cast("bigint").alias("d"),
-        c["id"].alias("id"), c["radius"].alias("radius")))
+def _unit_col(lat: str, lng: str):
+    p = F.col(lat) * F.lit(math.pi / 180.0)
+    q = F.col(lng) * F.lit(math.pi / 180.0)
+    return F.cos(p) * F.cos(q), F.cos(p) * F.sin(q), F.sin(p)
+
+
+class _CampusProbe:
+    """Compares points with every active campus without pairing rows.
+
+    The haversine ``a`` equals ``(1 - u.v) / 2`` for the unit vectors ``u``
+    and ``v`` of the two points, so a dot product (three multiplications on
+    precomputed columns) ranks campuses by distance.  The dot products pick
+    the few campuses near the deciding distance, and only those get the
+    exact rounded haversine, which keeps the rule's rounding and
+    tie-breaking exact.  Intermediate values are separate columns, so the
+    generated code stays small.
+    """
+
+    # Margin in metres kept around a deciding distance; the dot-product
+    # estimate is far more accurate than that.
+    MARGIN_M = 3.0
+
+    def __init__(self, campuses: DataFrame, lat: str, lng: str):
+        self.rows = _active_campus_rows(campuses)
+        self.lat, self.lng = lat, lng
+
+    @staticmethod
+    def radius(r) -> int:
+        return int(r.c_radius if r.c_radius is not None else DEFAULT_RADIUS_M)
+
+    def _with_unit(self, df: DataFrame) -> DataFrame:
+        ux, uy, uz = _unit_col(self.lat, self.lng)
+        return df.withColumn("_ux", ux).withColumn("_uy", uy).withColumn("_uz", uz)
+
+    def _dot(self, r) -> Column:
+        cx, cy, cz = _unit(float(r.c_lat), float(r.c_lng))
+        return F.col("_ux") * F.lit(cx) + F.col("_uy") * F.lit(cy) + F.col("_uz") * F.lit(cz)
+
+    def _entry(self, r) -> Column:
+        return F.struct(F.lit(int(r.c_id)).cast("bigint").alias("id"),
+                        F.lit(float(r.c_lat)).alias("lat"), F.lit(float(r.c_lng)).alias("lng"),
+                        F.lit(self.radius(r)).alias("radius"))
+
+    def _measured(self, cands: Column) -> Column:
+        """Exact rounded distance for each candidate campus (a short array)."""
+        return F.transform(cands, lambda c: F.struct(
+            F.round(haversine_raw(F.col(self.lat), F.col(self.lng), c["lat"], c["lng"]), 0)
+            .cast("bigint").alias("d"), c["id"].alias("id"), c["radius"].alias("radius")))
+
+    def with_nearest(self, df: DataFrame, name: str) -> DataFrame:
+        """Add ``name``: struct(d, id, radius) of the nearest campus, ties to the lower id."""
+        if not self.rows:
+            return df.withColumn(name, F.lit(None))
+        d = self._with_unit(df)
+        d = d.withColumn("_maxdot", _greatest([self._dot(r) for r in self.rows]))
+        best_m = F.acos(F.least(F.greatest(F.col("_maxdot"), F.lit(-1.0)), F.lit(1.0))) \
+            * EARTH_RADIUS_M
+        d = d.withColumn("_limit", F.cos(F.least((best_m + self.MARGIN_M) / EARTH_RADIUS_M,
+                                                 F.lit(math.pi))) - F.lit(1e-12))
+        cands = F.array_compact(F.array(*[F.when(self._dot(r) >= F.col("_limit"), self._entry(r))
+                                          for r in self.rows]))
+        d = d.withColumn("_cands", cands)
+        d = d.withColumn(name, F.array_min(self._measured(F.col("_cands"))))
+        return d.drop("_ux", "_uy", "_uz", "_maxdot", "_limit", "_cands")
+
+    def with_first_fence(self, df: DataFrame, name: str, exclude: str | None = None) -> DataFrame:
+        """Add ``name``: struct(id, d) of the lowest-id campus whose fence holds the point."""
+        if not self.rows:
+            return df.withColumn(name, F.lit(None))
+        d = self._with_unit(df)
+        near = []
+        for r in self.rows:
+            reach = (self.radius(r) + self.MARGIN_M) / EARTH_RADIUS_M
+            hit = self._dot(r) >= F.lit(math.cos(min(reach, math.pi)) - 1e-12)
+            if exclude is not None:
+                hit = hit & (F.col(exclude) != F.lit(int(r.c_id)))
+            near.append(F.when(hit, self._entry(r)))
+        d = d.withColumn("_cands", F.array_compact(F.array(*near)))
+        measured = self._measured(F.col("_cands"))
+        inside = F.filter(measured, lambda c: c["d"] <= c["radius"])
+        d = d.withColumn(name, F.array_min(F.transform(
+            inside, lambda c: F.struct(c["id"].alias("id"), c["d"].alias("d")))))
+        return d.drop("_ux", "_uy", "_uz", "_cands")
+
+
+def _least(cols: list[Column]) -> Column:
+    if not cols:
+        return F.lit(None)
+    return cols[0] if len(cols) == 1 else F.least(*cols)
+
+
+def _greatest(cols: list[Column]) -> Column:
+    return cols[0] if len(cols) == 1 else F.greatest(*cols)
 
 
 def nearest_campus(scans: DataFrame, campuses: DataFrame) -> DataFrame:
@@ -216,20 +321,23 @@ def nearest_campus(scans: DataFrame, campuses: DataFrame) -> DataFrame:
 
     Ties go to the lower campus id (the struct compares distance, then id).
     """
-    arr = _campus_array(campuses)
-    d = scans.filter(both_finite("lat", "lng"))
-    best = F.array_min(_distances_to(arr, "lat", "lng"))
-    d = d.withColumn("_best", best)
+    probe = _CampusProbe(campuses, "lat", "lng")
+    d = spread_for_cpu(scans.select("scan_id", "lat", "lng").filter(both_finite("lat", "lng")))
+    d = probe.with_nearest(d, "_best")
     return d.select(
         "scan_id", F.col("_best.id").alias("nearest_campus_id"),
         F.col("_best.d").alias("distance_meters"),
         (F.col("_best.d") <= F.col("_best.radius")).alias("is_inside"))
 
 
-def fenced_campuses(campuses: DataFrame, lat: str = "lat", lng: str = "lng") -> Column:
-    """Array of (distance, id, radius) of active campuses whose fence holds the point."""
-    arr = _campus_array(campuses)
-    return F.filter(_distances_to(arr, lat, lng), lambda x: x["d"] <= x["radius"])
+def with_fenced_campus(df: DataFrame, campuses: DataFrame, name: str, lat: str = "lat",
+                       lng: str = "lng", exclude: str | None = None) -> DataFrame:
+    """Add ``name``: (id, distance) of the lowest-id active campus whose fence holds the point.
+
+    NULL when no fence holds it.  ``exclude`` names a column whose campus id
+    is skipped.
+    """
+    return _CampusProbe(campuses, lat, lng).with_first_fence(df, name, exclude)
 
 
 def wrong_campus_scans(scans: DataFrame, teachers: DataFrame,
@@ -247,10 +355,8 @@ def wrong_campus_scans(scans: DataFrame, teachers: DataFrame,
          .join(own, F.col("own_campus_id") == F.col("o_id")))
     own_dist = distance_meters("lat", "lng", "o_lat", "o_lng")
     d = d.filter(own_dist > F.coalesce(F.col("o_radius"), F.lit(DEFAULT_RADIUS_M)))
-    others = F.filter(fenced_campuses(campuses), lambda x: x["id"] != F.col("own_campus_id"))
-    found = F.array_min(F.transform(others, lambda x: F.struct(x["id"].alias("id"),
-                                                                x["d"].alias("d"))))
-    d = d.withColumn("_found", found).filter(F.col("_found").isNotNull())
+    d = with_fenced_campus(d, campuses, "_found", exclude="own_campus_id")
+    d = d.filter(F.col("_found").isNotNull())
     return d.select("scan_id", "teacher_id", "own_campus_id",
                     F.col("_found.id").alias("found_campus_id"),
                     F.col("_found.d").alias("distance_meters"))

@@ -20,7 +20,7 @@ from rollcall.functions.timeutil import seconds_of_day
 from rollcall.operators.attendance import LATE, ON_TIME
 from rollcall.operators.common import broadcast_if_small, first_by_id
 from rollcall.operators.fraud import connected_components
-from rollcall.operators.geofence import fenced_campuses, nearest_campus
+from rollcall.operators.geofence import nearest_campus, with_fenced_campus
 
 # ---------------------------------------------------------------- late risk
 
@@ -217,8 +217,8 @@ def discover_unregistered_sites(scans: DataFrame, campuses: DataFrame,
     """
     d = (scans.filter(both_finite("lat", "lng"))
          .select("scan_id", "teacher_id", "sender_telegram_id", "ts", "lat", "lng")
-         .dropDuplicates(["scan_id"])
-         .filter(F.size(fenced_campuses(campuses)) == 0)
+         .dropDuplicates(["scan_id"]))
+    d = (with_fenced_campus(d, campuses, "_fence").filter(F.col("_fence").isNull()).drop("_fence")
          .withColumn("cx", F.floor(F.col("lat") / cell_deg).cast("bigint"))
          .withColumn("cy", F.floor(F.col("lng") / cell_deg).cast("bigint")))
     cells = d.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n")) \
