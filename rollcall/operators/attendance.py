@@ -228,8 +228,15 @@ def close_days(scans: DataFrame, teachers: DataFrame, campuses: DataFrame,
     maximum id of ``logs`` and increase by (date, teacher id); the per-date
     numbering never needs a single-partition window.
     """
-    span = scans.filter(in_days("ts", start, end))
-    verdicts = scan_verdicts(span, teachers, campuses)
+    verdicts = scan_verdicts(scans.filter(in_days("ts", start, end)), teachers, campuses)
+    top = logs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    days = days_from_verdicts(verdicts, teachers, start, end, as_of, int(top))
+    return days, verdicts.filter(F.col("reason").isNotNull())
+
+
+def days_from_verdicts(verdicts: DataFrame, teachers: DataFrame, start: str, end: str,
+                       as_of: Column, id_floor: int) -> DataFrame:
+    """Daily logs with status, automatic check-out, absences and ids above ``id_floor``."""
     present = daily_attendance(verdicts)
     present = present.withColumn(
         "status", status_of(F.col("check_in_at"), F.col("c_cutoff"),
@@ -245,11 +252,9 @@ def close_days(scans: DataFrame, teachers: DataFrame, campuses: DataFrame,
         F.lit(None).cast("timestamp_ntz").alias("check_out_at"), "status",
         F.lit(False).alias("gps_verified"), F.lit(False).alias("auto_checked_out"))
     days = present.unionByName(absent)
-    top = logs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    with_ids = assign_ids(days, F.lit(int(top)).cast("bigint"), F.unix_date("date"),
+    with_ids = assign_ids(days, F.lit(int(id_floor)).cast("bigint"), F.unix_date("date"),
                           ["date", "teacher_id"])
-    rejected = verdicts.filter(F.col("reason").isNotNull())
-    return with_ids.select(*LOG_COLUMNS), rejected
+    return with_ids.select(*LOG_COLUMNS)
 
 
 def keep_ids(new_days: DataFrame, previous: DataFrame, id_floor: int) -> DataFrame:

@@ -120,8 +120,8 @@ def number_rows(df: DataFrame, group_cols: list[str], bucket: Column,
     ws = base.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group_cols, "_bkt",
                             F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_off"))
-    if not group_cols:
-        offsets = broadcast_if_small(offsets)
+    # One row per bucket: adaptive execution sees its real size at run time
+    # and broadcasts it when small, else keeps the shuffle join.
     d = d.join(offsets, [*group_cols, "_bkt"])
     w = Window.partitionBy(*group_cols, "_bkt").orderBy(*order_cols)
     start = F.lit(start) if isinstance(start, int) else start

@@ -47,6 +47,8 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     read by one task.  Large inputs stored as many files already have enough
     partitions and are left alone, so this never adds a shuffle at scale.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= cores:
         return df.repartition(cores)

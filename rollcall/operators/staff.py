@@ -122,15 +122,15 @@ def validate_registrations(parsed: DataFrame) -> DataFrame:
         errors.alias("errors"), (F.size(errors) == 0).alias("valid"))
 
 
-def onboard_teachers(parsed: DataFrame, teachers: DataFrame, campuses: DataFrame):
-    """Sign-up requests handled in ``seq`` order against the existing accounts.
-
-    Returns ``(outcomes, new_teachers)``.  The sequential rule needs no loop:
-    a request is *storable* when it parses and meets the table constraints.
-    Per phone, the first storable request (by seq) with no existing holder is
-    created; any later request with that phone is a duplicate; an earlier one
-    keeps its own error.  A failed request reserves nothing.  New ids follow
-    ``seq`` above the current maximum.
+def decide_signups(parsed: DataFrame, teachers: DataFrame, campuses: DataFrame) -> DataFrame:
+    """Outcome and new id of every sign-up request, handled in ``seq`` order.
+
+    The sequential rule needs no loop: a request is *storable* when it
+    parses and meets the table constraints.  Per phone, the first storable
+    request (by seq) with no existing holder is created; any later request
+    with that phone is a duplicate; an earlier one keeps its own error.  A
+    failed request reserves nothing.  New ids follow ``seq`` above the
+    current maximum.  The rows keep the request fields for the new account.
     """
     campus_ids = broadcast_if_small(campuses.select(F.col("id").alias("_campus")))
     taken = teachers.select(strip_all_whitespace("phone").alias("phone_key")).distinct() \
@@ -154,21 +154,37 @@ def onboard_teachers(parsed: DataFrame, teachers: DataFrame, campuses: DataFrame
                      F.lit(DUPLICATE_PHONE))
                .when(F.col("seq") == F.col("_win_seq"), F.lit(CREATED))
                .otherwise(F.lit(CONSTRAINT_VIOLATION)))
-    d = d.withColumn("outcome", outcome)
+    d = d.withColumn("outcome", outcome).drop("password", "_campus", "_taken", "_storable",
+                                              "_win_seq", "phone_key")
     start = teachers.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     created = assign_ids(d.filter(F.col("outcome") == CREATED),
                          F.lit(int(start)).cast("bigint"),
                          F.floor(F.col("seq") / F.lit(1 << 20)), ["seq"], "teacher_id")
-    outcomes = (d.select("seq", "outcome")
-                .join(created.select("seq", "teacher_id"), "seq", "left"))
-    new_teachers = created.select(
+    others = d.filter(F.col("outcome") != CREATED) \
+        .withColumn("teacher_id", F.lit(None).cast("bigint"))
+    return created.unionByName(others)
+
+
+def signup_outcomes(decided: DataFrame) -> DataFrame:
+    return decided.select("seq", "outcome", "teacher_id")
+
+
+def new_accounts(decided: DataFrame) -> DataFrame:
+    """Teacher rows for created requests, with the schema defaults (no password)."""
+    created = decided.filter(F.col("outcome") == CREATED)
+    return created.select(
         F.col("teacher_id").alias("id"), "full_name", "position", "campus_id", "phone",
         F.lit(None).cast("string").alias("password_hash"),
         F.lit(None).cast("string").alias("telegram_id"),
         F.lit(0).alias("strike_count"), F.lit(True).alias("is_active"),
-        (F.col("received_at") if "received_at" in parsed.columns
+        (F.col("received_at") if "received_at" in decided.columns
          else F.lit(None).cast("timestamp")).alias("created_at"))
-    return outcomes, new_teachers
+
+
+def onboard_teachers(parsed: DataFrame, teachers: DataFrame, campuses: DataFrame):
+    """``(outcomes, new_teachers)`` of the sign-up requests; see :func:`decide_signups`."""
+    decided = decide_signups(parsed, teachers, campuses)
+    return signup_outcomes(decided), new_accounts(decided)
 
 
 def registration_outcomes_daily(requests: DataFrame, outcomes: DataFrame,

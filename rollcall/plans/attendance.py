@@ -9,6 +9,7 @@ readers prune to the days they ask for.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,21 +104,24 @@ def close_span(spark: SparkSession, scans: DataFrame, teachers: DataFrame, campu
                logs_path: str, quarantine_path: str) -> DataFrame:
     """Close days ``start``..``end`` into ``logs_path``; rejected scans to quarantine.
 
-    A teacher-day already in ``logs_path`` keeps its id on a rerun.  The new
-    rows are checkpointed before the overwrite, so the job never overwrites
-    files it is still reading.
+    The scan verdicts are computed once and kept (memory, spilling to disk)
+    for both outputs.  A teacher-day already in ``logs_path`` keeps its id
+    on a rerun; then the new rows are checkpointed before the overwrite, so
+    the job never overwrites files it is still reading.
     """
-    days, rejected = att.close_days(scans, teachers, campuses, logs, start, end,
-                                    wall_clock(as_of_wall))
-    (rejected.select("scan_id", "teacher_id", "ts", "kind", "lat", "lng", "campus_id",
-                     "distance_meters", "reason", "status")
+    verdicts = att.scan_verdicts(scans.filter(att.in_days("ts", start, end)), teachers,
+                                 campuses).persist(StorageLevel.MEMORY_AND_DISK)
+    (verdicts.filter(F.col("reason").isNotNull())
+     .select("scan_id", "teacher_id", "ts", "kind", "lat", "lng", "campus_id",
+             "distance_meters", "reason", "status")
      .write.mode("overwrite").parquet(quarantine_path))
+    floor = int(logs.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+    days = att.days_from_verdicts(verdicts, teachers, start, end, wall_clock(as_of_wall), floor)
     previous = _read_logs(spark, logs_path)
     if previous is not None:
-        floor = logs.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-        days = att.keep_ids(days, previous, int(floor))
-    days = days.checkpoint()
+        days = att.keep_ids(days, previous, floor).checkpoint()
     _write_days(days, logs_path)
+    verdicts.unpersist()
     return _span_filter(spark.read.schema(CLOSED_LOGS).parquet(logs_path), start, end) \
         .select(*att.LOG_COLUMNS)
 

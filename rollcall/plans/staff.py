@@ -61,16 +61,20 @@ def onboard(spark: SparkSession, data_dir: str):
 def onboard_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create accounts from the sign-up log and report each request's outcome.
 
-    The teachers snapshot with the new accounts appended is written next to
-    the outcomes.  Both are rebuilt from the source tables on every run, so
-    a rerun over the same log creates no account twice.
+    Requests are decided once (checkpointed); the teachers snapshot with the
+    new accounts appended and the outcome table both come from that.  Both
+    are rebuilt from the source tables on every run, so a rerun over the
+    same log creates no account twice.
     """
-    outcomes, created = onboard(spark, data_dir)
+    requests = read_table(spark, data_dir, "registration_requests")
     teachers = read_table(spark, data_dir, "teachers")
-    (teachers.unionByName(created.select(*teachers.columns))
+    parsed = parse_registrations(requests, keep=("received_at",))
+    decided = st.decide_signups(parsed, teachers,
+                                read_table(spark, data_dir, "campuses")).checkpoint()
+    (teachers.unionByName(st.new_accounts(decided).select(*teachers.columns))
      .write.mode("overwrite").parquet(output_dir(spark, data_dir, "teachers_onboarded")))
     path = output_dir(spark, data_dir, "signup_outcomes")
-    outcomes.write.mode("overwrite").parquet(path)
+    st.signup_outcomes(decided).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
