@@ -60,27 +60,31 @@ def with_previous(df: DataFrame, keys: list[str], order_micros: str, tiebreak: s
                   carry: list[str], bucket_micros: int = 3600 * 1000000) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: the previous row's value.
 
-    Rows are ordered by (``order_micros``, ``tiebreak``) within ``keys``.
-    The window runs per (keys, time bucket) and the first row of each bucket
-    takes the last row of the latest earlier bucket, found with a window over
-    one summary row per bucket.  Each task therefore holds at most one
-    bucket of one key.
+    Rows are ordered by (``order_micros``, ``tiebreak``) within ``keys``;
+    ``tiebreak`` must be non-NULL and unique per key.  The window runs per
+    (keys, time bucket) and the first row of each bucket takes the last row
+    of the latest earlier bucket, found with a window over one summary row
+    per bucket.  The bucket-last rows come out of the same window, so the
+    summary reuses its shuffle instead of reading the input again.  Each
+    task holds at most one bucket of one key.
     """
     d = df.withColumn("_bkt", F.floor(F.col(order_micros) / F.lit(bucket_micros)))
     w = Window.partitionBy(*keys, "_bkt").orderBy(order_micros, tiebreak)
-    d = d.withColumn("_rn", F.row_number().over(w))
+    d = (d.withColumn("_rn", F.row_number().over(w))
+         .withColumn("_last_in_bkt", F.lead(tiebreak).over(w).isNull()))
     for c in carry:
         d = d.withColumn(f"prev_{c}", F.lag(c).over(w))
-    last = F.struct(F.col(order_micros).alias("_o"), F.col(tiebreak).alias("_t"),
-                    *[F.col(c).alias(f"v_{c}") for c in carry])
-    summary = d.groupBy(*keys, "_bkt").agg(F.max(last).alias("_last"))
+    # The summary carries every input column, so column pruning leaves both
+    # branches with the same plan below the window and the shuffle is reused.
+    last = F.struct(*[F.col(c).alias(f"v_{c}") for c in df.columns])
     ws = Window.partitionBy(*keys).orderBy("_bkt")
-    summary = summary.select(*keys, "_bkt", F.lag("_last").over(ws).alias("_prev_last"))
+    summary = (d.filter(F.col("_last_in_bkt"))
+               .select(*keys, "_bkt", F.lag(last).over(ws).alias("_prev_last")))
     d = d.join(summary, [*keys, "_bkt"], "left")
     for c in carry:
         d = d.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col("_prev_last")[f"v_{c}"])
                          .otherwise(F.col(f"prev_{c}")))
-    return d.drop("_bkt", "_rn", "_prev_last")
+    return d.drop("_bkt", "_rn", "_last_in_bkt", "_prev_last")
 
 
 def running_sum(df: DataFrame, keys: list[str], order_micros: str, tiebreak: str,
