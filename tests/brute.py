@@ -181,3 +181,28 @@ def staff_history(teachers: list[dict], changes: list[dict]):
             rows.append((tid, i + 1, start, end, values["full_name"], values["position"],
                          values["campus_id"], values["phone"], values["is_active"]))
     return rows
+
+
+def js_trim(s):
+    return None if s is None else re.sub(f"^{JS_WS.pattern}+|{JS_WS.pattern}+$", "", s)
+
+
+def utf16_units(s: str) -> int:
+    return len(s.encode("utf-16-be")) // 2
+
+
+def validate_registration(parsed):
+    """(full_name, position, campus_id, phone, errors, valid) as the form judges it."""
+    ok, name, pos, cid, phone, pw = parsed
+    errors = []
+    if not ok or name is None or js_trim(name) == "":
+        errors.append("full_name")
+    if not ok or pos is None or js_trim(pos) == "":
+        errors.append("position")
+    if not ok or cid is None:
+        errors.append("campus_id")
+    if not ok or phone is None or not PHONE.fullmatch(strip_ws(phone)):
+        errors.append("phone")
+    if not ok or pw is None or utf16_units(pw) < 8:
+        errors.append("password")
+    return (js_trim(name), js_trim(pos), cid, strip_ws(phone), errors, not errors)

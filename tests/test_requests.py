@@ -118,3 +118,31 @@ def test_teacher_history_ends_in_current_state(spark, mid_dir):
         "version", "valid_from", "valid_to").withColumnRenamed("teacher_id", "id")
     now = staff.apply_staff_changes(spark, mid_dir)
     assert canon([tuple(r) for r in hist.collect()]) == canon([tuple(r) for r in now.collect()])
+
+
+@pytest.mark.parametrize("which", ["small_dir", "mid_dir", "odd_dir"])
+def test_form_validation_matches_row_by_row(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    want = [(r["seq"], *brute.validate_registration(
+        brute.parse_registration(r["content_type"], r["body"])))
+        for r in brute.table(data_dir, "registration_requests")]
+    got = [(r["seq"], r["full_name"], r["position"], r["campus_id"], r["phone"],
+            list(r["errors"]), r["valid"])
+           for r in staff.validate_registrations(spark, data_dir).collect()]
+    assert canon(got) == canon(want)
+
+
+def test_form_validation_edge_rows(spark):
+    # Made-up sign-up rows: no-break spaces, astral characters, short passwords.
+    rows = [(1, True, " Dara　", " Teacher ", 3, "012 345 678", "p\U0001F600ssw0r"),
+            (2, True, " \t", "", None, "012-345-678", "1234567"),
+            (3, False, None, None, None, None, None)]
+    df = spark.createDataFrame(rows, "seq long, parse_ok boolean, full_name string, "
+                                     "position string, campus_id long, phone string, password string")
+    from rollcall.operators.staff import validate_registrations
+    got = {r["seq"]: (r["full_name"], r["position"], r["phone"], list(r["errors"]), r["valid"])
+           for r in validate_registrations(df).collect()}
+    assert got[1] == ("Dara", "Teacher", "012345678", [], True)
+    assert got[2] == ("", "", "012-345-678",
+                      ["full_name", "position", "campus_id", "phone", "password"], False)
+    assert got[3][3] == ["full_name", "position", "campus_id", "phone", "password"]
