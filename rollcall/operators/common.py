@@ -38,8 +38,8 @@ def collect_small(df: DataFrame, max_rows: int = ARRAY_MAX_ROWS) -> list:
     """Rows of a dimension that must be small, checked before collecting."""
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"dimension has more than {max_rows} rows; "
-                         "use the shuffle-join form of this operator")
+        raise ValueError(f"dimension has more than {max_rows} rows, too many to embed "
+                         "in the plan")
     return rows
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.geo import (
     DEFAULT_RADIUS_M, EARTH_RADIUS_M, both_finite, distance_meters, haversine_raw, inside_fence)
-from rollcall.operators.common import broadcast_if_small, collect_small
+from rollcall.operators.common import ARRAY_MAX_ROWS, broadcast_if_small, collect_small
 
 DEFAULT_CAMPUS_ID = 1
 
@@ -332,18 +332,81 @@ def nearest_campus(scans: DataFrame, campuses: DataFrame) -> DataFrame:
         (F.col("_best.d") <= F.col("_best.radius")).alias("is_inside"))
 
 
-def with_fenced_campus(df: DataFrame, campuses: DataFrame, name: str, lat: str = "lat",
-                       lng: str = "lng", exclude: str | None = None) -> DataFrame:
+def with_fenced_campus(df: DataFrame, campuses: DataFrame, name: str, key: str,
+                       lat: str = "lat", lng: str = "lng", exclude: str | None = None,
+                       literal_limit: int = ARRAY_MAX_ROWS) -> DataFrame:
     """Add ``name``: (id, distance) of the lowest-id active campus whose fence holds the point.
 
     NULL when no fence holds it.  ``exclude`` names a column whose campus id
-    is skipped.
+    is skipped; ``key`` is a column unique per row of ``df``.  With at most
+    ``literal_limit`` active campuses each row is compared in one generated
+    expression; a larger campus table is matched through a grid join instead.
     """
-    return _CampusProbe(campuses, lat, lng).with_first_fence(df, name, exclude)
+    active = campuses.filter(F.col("is_active"))
+    if active.limit(literal_limit + 1).count() <= literal_limit:
+        return _CampusProbe(campuses, lat, lng).with_first_fence(df, name, exclude)
+    hits = _fence_hits_by_grid(df.select(key, lat, lng, *([exclude] if exclude else [])),
+                               active, lat, lng)
+    if exclude:
+        hits = hits.filter(F.col("c_id") != F.col(exclude))
+    best = hits.groupBy(key).agg(F.min(F.struct(F.col("c_id").alias("id"),
+                                                F.col("_d").alias("d"))).alias(name))
+    return df.join(best, key, "left")
 
 
-def wrong_campus_scans(scans: DataFrame, teachers: DataFrame,
-                       campuses: DataFrame) -> DataFrame:
+# Grid cell size, in degrees, of the spatial join used for large campus tables.
+GRID_DEG = 0.05
+
+
+def _grid_cell(lat: Column, lng: Column) -> tuple[Column, Column]:
+    return (F.floor(lat / F.lit(GRID_DEG)).cast("bigint"),
+            F.floor(lng / F.lit(GRID_DEG)).cast("bigint"))
+
+
+def _campus_cells(active: DataFrame) -> DataFrame:
+    """Each active campus once per grid cell its fence (plus a margin) can reach.
+
+    A fence of a few hundred metres touches one to four cells, so the fan-out
+    is small and bounded by the radius, not by the data.
+    """
+    c = _campus_cols(active).select("c_id", "c_lat", "c_lng", "c_radius")
+    reach = ((F.coalesce(F.col("c_radius"), F.lit(DEFAULT_RADIUS_M)) + F.lit(_CampusProbe.MARGIN_M))
+             / F.lit(EARTH_RADIUS_M) * F.lit(180.0 / math.pi))
+    coslat = F.cos(F.col("c_lat") * F.lit(math.pi / 180.0))
+    near_pole = (F.abs(F.col("c_lat")) + reach >= F.lit(89.0)) | (reach / coslat >= F.lit(90.0))
+    reach_lng = F.when(near_pole, F.lit(180.0)).otherwise(reach / coslat)
+    lat_lo, lng_lo = _grid_cell(F.col("c_lat") - reach, F.col("c_lng") - reach_lng)
+    lat_hi, lng_hi = _grid_cell(F.col("c_lat") + reach, F.col("c_lng") + reach_lng)
+    cells_around = int(round(360 / GRID_DEG))
+    return (c.withColumn("cx", F.explode(F.sequence(lat_lo, lat_hi)))
+            .withColumn("_cy", F.explode(F.sequence(lng_lo, lng_hi)))
+            .withColumn("cy", F.pmod(F.col("_cy") + F.lit(cells_around // 2), F.lit(cells_around))
+                        - F.lit(cells_around // 2))
+            .drop("_cy").dropDuplicates(["c_id", "cx", "cy"]))
+
+
+def _fence_hits_by_grid(points: DataFrame, active: DataFrame, lat: str, lng: str) -> DataFrame:
+    """(point columns, c_id, _d) for every active fence holding a point, via a grid join.
+
+    Points are placed in cells by their canonical position (latitude and
+    longitude recovered from the unit vector), since the distance rule
+    treats out-of-range coordinates as the same point on the sphere.
+    """
+    ux, uy, uz = _unit_col(lat, lng)
+    can_lat = F.degrees(F.asin(F.least(F.greatest(uz, F.lit(-1.0)), F.lit(1.0))))
+    can_lng = F.degrees(F.atan2(uy, ux))
+    cx, cy = _grid_cell(can_lat, can_lng)
+    p = (points.filter(both_finite(lat, lng)).withColumn("cx", cx)
+         .withColumn("cy", F.when(cy >= F.lit(int(round(180 / GRID_DEG))),
+                                  cy - F.lit(int(round(360 / GRID_DEG)))).otherwise(cy)))
+    j = p.join(_campus_cells(active), ["cx", "cy"])
+    j = j.withColumn("_d", distance_meters(lat, lng, "c_lat", "c_lng"))
+    return j.filter(F.col("_d") <= F.coalesce(F.col("c_radius"), F.lit(DEFAULT_RADIUS_M))) \
+        .drop("cx", "cy", "c_lat", "c_lng", "c_radius")
+
+
+def wrong_campus_scans(scans: DataFrame, teachers: DataFrame, campuses: DataFrame,
+                       literal_limit: int = ARRAY_MAX_ROWS) -> DataFrame:
     """Scans outside the teacher's own fence but inside another active campus's.
 
     One row per distinct scan id; the found campus is the lowest such id.
@@ -357,7 +420,8 @@ def wrong_campus_scans(scans: DataFrame, teachers: DataFrame,
          .join(own, F.col("own_campus_id") == F.col("o_id")))
     own_dist = distance_meters("lat", "lng", "o_lat", "o_lng")
     d = d.filter(own_dist > F.coalesce(F.col("o_radius"), F.lit(DEFAULT_RADIUS_M)))
-    d = with_fenced_campus(d, campuses, "_found", exclude="own_campus_id")
+    d = with_fenced_campus(d, campuses, "_found", "scan_id", exclude="own_campus_id",
+                           literal_limit=literal_limit)
     d = d.filter(F.col("_found").isNotNull())
     return d.select("scan_id", "teacher_id", "own_campus_id",
                     F.col("_found.id").alias("found_campus_id"),
