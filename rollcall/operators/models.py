@@ -304,3 +304,40 @@ def scan_anomaly_scores(verdicts: DataFrame, scans: DataFrame) -> DataFrame:
                    code.alias("code_score"))
     return out.withColumn("anomaly_score", F.col("place_score") + F.col("time_score")
                           + F.col("sender_score") + F.col("code_score"))
+
+
+# ------------------------------------------------------- fence radius advice
+
+def fence_radius_recommendation(points_distance: DataFrame, coverage: float = 0.95) -> DataFrame:
+    """Smallest whole-metre radius that would accept ``coverage`` of genuine check-ins.
+
+    ``points_distance`` holds (campus_id, distance_meters) of genuine
+    check-ins: distinct ``in`` scans of the campus's own teachers with a
+    usable position within 500 m.  The quantile is approximate (rank error
+    at most n / 10000); the current radius and its acceptance share are
+    listed next to it.
+    """
+    q = F.percentile_approx("distance_meters", coverage, 10000)
+    per = points_distance.groupBy("campus_id").agg(
+        F.count(F.lit(1)).alias("check_ins"), q.alias("recommended_radius"),
+        F.max("_radius").alias("current_radius"),
+        F.count_if(F.col("distance_meters") <= F.col("_radius")).alias("_ok"))
+    return per.select("campus_id", "check_ins", "current_radius",
+                      (F.col("_ok") / F.col("check_ins")).alias("current_acceptance"),
+                      F.col("recommended_radius").cast("int").alias("recommended_radius"))
+
+
+def genuine_checkin_distances(scans: DataFrame, teachers: DataFrame,
+                              campuses: DataFrame) -> DataFrame:
+    """(campus_id, distance_meters, _radius) of genuine check-ins near each active campus."""
+    c = broadcast_if_small(campuses.filter(F.col("is_active")).select(
+        F.col("id").alias("campus_id"), F.col("school_lat").cast("double").alias("c_lat"),
+        F.col("school_lng").cast("double").alias("c_lng"),
+        F.col("gps_radius_meters").alias("_radius")))
+    t = teachers.select(F.col("id").alias("teacher_id"), "campus_id")
+    s = (scans.filter((F.col("kind") == "in") & both_finite("lat", "lng"))
+         .select("scan_id", "teacher_id", "lat", "lng").dropDuplicates(["scan_id"]))
+    d = s.join(t, "teacher_id").join(c, "campus_id")
+    d = d.withColumn("distance_meters", distance_meters("lat", "lng", "c_lat", "c_lng"))
+    return d.filter(F.col("distance_meters") <= CENTRE_RADIUS_M) \
+        .select("campus_id", "distance_meters", "_radius")

@@ -195,3 +195,28 @@ def late_scan_arrivals(scans: DataFrame, threshold_s: int = LATE_ARRIVAL_S) -> D
     return d.groupBy("campus_id", "date").agg(
         F.count_distinct("scan_id").alias("late_scans"),
         F.floor(F.max("_delay") / F.lit(1000000)).cast("bigint").alias("max_delay_seconds"))
+
+
+def teacher_punctuality_trend(logs: DataFrame, weeks: int = 4) -> DataFrame:
+    """Per teacher and week: late share over the last ``weeks`` weeks and its change.
+
+    ``rolling_late_rate`` is late days over present days in the week and the
+    ``weeks - 1`` weeks before it; ``change`` compares it with the same
+    measure one window earlier, so a coach sees who is slipping before the
+    strikes pile up.  The window per teacher holds one row per week.
+    """
+    d = _one_per_teacher_day(logs, ["status"])
+    d = d.filter(F.col("status").isin(ON_TIME, LATE))
+    per_week = d.groupBy("teacher_id", week_start("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("present_days"),
+        F.count_if(F.col("status") == LATE).alias("late_days"))
+    per_week = per_week.withColumn("_wk", F.floor(F.unix_date("week_start") / 7))
+    span = Window.partitionBy("teacher_id").orderBy("_wk").rangeBetween(-(weeks - 1), 0)
+    before = Window.partitionBy("teacher_id").orderBy("_wk") \
+        .rangeBetween(-(2 * weeks - 1), -weeks)
+    rate = F.sum("late_days").over(span) / F.sum("present_days").over(span)
+    prev = F.sum("late_days").over(before) / F.sum("present_days").over(before)
+    return (per_week.withColumn("rolling_late_rate", rate)
+            .withColumn("change", rate - prev)
+            .select("teacher_id", "week_start", "present_days", "late_days",
+                    "rolling_late_rate", "change"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import estimates as es
+from rollcall.operators import fraud as fr
 from rollcall.operators import geofence as geo
 from rollcall.operators import models as md
 from rollcall.operators.attendance import scan_verdicts
@@ -66,3 +67,18 @@ def discover_unregistered_sites(spark: SparkSession, data_dir: str) -> DataFrame
 def scan_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-scan unusualness for its teacher in place, time, sender and code."""
     return md.scan_anomaly_scores(_verdicts(spark, data_dir), read_table(spark, data_dir, "scans"))
+
+
+def shared_sender_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campus and day: check-ins sent from accounts that scan for several teachers."""
+    return fr.shared_sender_share(_verdicts(spark, data_dir).select("scan_id", "reason", "kind", "ts",
+                                                   "teacher_campus_id"),
+                 read_table(spark, data_dir, "scans"))
+
+
+def fence_radius_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per active campus: the radius accepting 95% of genuine check-ins."""
+    pts = md.genuine_checkin_distances(read_table(spark, data_dir, "scans"),
+                                       read_table(spark, data_dir, "teachers"),
+                                       read_table(spark, data_dir, "campuses"))
+    return md.fence_radius_recommendation(pts)

@@ -301,3 +301,26 @@ FROM (SELECT {sq.strip_ws('phone')} AS phone, attempted_at,
       FROM login_attempts WHERE NOT credential_ok)
 GROUP BY 1, 2 HAVING count(*) >= 5
 """
+
+
+def teacher_punctuality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per teacher and week: four-week late share and its change."""
+    return rp.teacher_punctuality_trend(_logs(spark, data_dir))
+
+
+TEACHER_PUNCTUALITY_TREND_SQL = f"""
+WITH w AS (
+  SELECT teacher_id, {sq.week_start('date')} AS week_start, count(*) AS present_days,
+         count(*) FILTER (WHERE status = 'Late') AS late_days
+  FROM {sq.first_log_per_day()} WHERE status IN ('On-Time', 'Late') GROUP BY 1, 2)
+SELECT a.teacher_id, a.week_start, a.present_days, a.late_days,
+       (SELECT sum(late_days) / sum(present_days) FROM w b WHERE b.teacher_id = a.teacher_id
+          AND b.week_start BETWEEN a.week_start - INTERVAL 21 DAY AND a.week_start)
+         AS rolling_late_rate,
+       (SELECT sum(late_days) / sum(present_days) FROM w b WHERE b.teacher_id = a.teacher_id
+          AND b.week_start BETWEEN a.week_start - INTERVAL 21 DAY AND a.week_start)
+       - (SELECT sum(late_days) / sum(present_days) FROM w b WHERE b.teacher_id = a.teacher_id
+          AND b.week_start BETWEEN a.week_start - INTERVAL 49 DAY
+                               AND a.week_start - INTERVAL 28 DAY) AS change
+FROM w a
+"""

@@ -242,3 +242,36 @@ def test_upsert_campuses_matches_row_by_row(spark, mid_dir):
         g = got[top + 1 + i]
         assert g["name"] == by_key[k][0]["name"]
         assert g["is_active"] and g["shift_end_sec"] == 61200 and g["qr_code"] is None
+
+
+def test_shared_sender_share_matches_row_by_row(spark, small_dir):
+    rows = brute.table(small_dir, "scans")
+    teachers_of = defaultdict(set)
+    for r in rows:
+        if r["sender_telegram_id"] is not None:
+            teachers_of[r["sender_telegram_id"]].add(r["teacher_id"])
+    shared = {s for s, ts in teachers_of.items() if len(ts) >= 2}
+    sender = {r["scan_id"]: r["sender_telegram_id"] for r in rows}
+    want = defaultdict(lambda: [0, 0])
+    for v in attendance.verdicts(spark, small_dir).collect():
+        if v["reason"] is None and v["kind"] == "in":
+            key = (v["teacher_campus_id"], v["ts"].date())
+            want[key][0] += 1
+            want[key][1] += sender[v["scan_id"]] in shared
+    got = {(r["campus_id"], r["date"]): [r["check_ins"], r["shared_sender_check_ins"]]
+           for r in insights.shared_sender_share(spark, small_dir).collect()}
+    assert got == dict(want)
+
+
+def test_fence_radius_recommendation_within_rank_tolerance(spark, mid_dir):
+    from rollcall.operators import models
+    from rollcall.sources.tables import read_table
+    pts = models.genuine_checkin_distances(*(read_table(spark, mid_dir, n)
+                                             for n in ("scans", "teachers", "campuses")))
+    values = defaultdict(list)
+    for r in pts.collect():
+        values[r["campus_id"]].append(r["distance_meters"])
+    for r in insights.fence_radius_recommendation(spark, mid_dir).collect():
+        vals = values[r["campus_id"]]
+        assert r["check_ins"] == len(vals)
+        assert _rank_ok(vals, 0.95, r["recommended_radius"])

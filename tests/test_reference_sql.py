@@ -105,6 +105,8 @@ REPORT_CASES = [
     ("shared_sender_accounts", reports.shared_sender_accounts,
      reports.SHARED_SENDER_ACCOUNTS_SQL),
     ("login_failure_bursts", reports.login_failure_bursts, reports.LOGIN_FAILURE_BURSTS_SQL),
+    ("teacher_punctuality_trend", reports.teacher_punctuality_trend,
+     reports.TEACHER_PUNCTUALITY_TREND_SQL),
 ]
 
 
