@@ -234,39 +234,53 @@ def close_days(scans: DataFrame, teachers: DataFrame, campuses: DataFrame,
     return days, verdicts.filter(F.col("reason").isNotNull())
 
 
-def days_from_verdicts(verdicts: DataFrame, teachers: DataFrame, start: str, end: str,
-                       as_of: Column, id_floor: int) -> DataFrame:
-    """Daily logs with status, automatic check-out, absences and ids above ``id_floor``."""
+def present_days(verdicts: DataFrame, as_of: Column) -> DataFrame:
+    """Logs with a check-in: status, automatic check-out at ``as_of``, GPS-verified."""
     present = daily_attendance(verdicts)
     present = present.withColumn(
         "status", status_of(F.col("check_in_at"), F.col("c_cutoff"),
                             F.col("c_cutoff").isNotNull()))
     present = close_open_logs(present.withColumn("auto_checked_out", F.lit(False)),
                               F.col("c_shift_end"), F.col("c_shift_end").isNotNull(), as_of)
-    present = present.select(
+    return present.select(
         "teacher_id", "date", "campus_id", "check_in_at", "check_out_at", "status",
         F.lit(True).alias("gps_verified"), "auto_checked_out")
-    absent = fill_absences(present, teachers, start, end).select(
+
+
+def absent_days(missing: DataFrame) -> DataFrame:
+    """Absent log rows for (teacher_id, date, campus_id) rows."""
+    return missing.select(
         "teacher_id", "date", "campus_id",
         F.lit(None).cast("timestamp_ntz").alias("check_in_at"),
-        F.lit(None).cast("timestamp_ntz").alias("check_out_at"), "status",
+        F.lit(None).cast("timestamp_ntz").alias("check_out_at"), F.lit(ABSENT).alias("status"),
         F.lit(False).alias("gps_verified"), F.lit(False).alias("auto_checked_out"))
+
+
+def days_from_verdicts(verdicts: DataFrame, teachers: DataFrame, start: str, end: str,
+                       as_of: Column, id_floor: int) -> DataFrame:
+    """Daily logs with status, automatic check-out, absences and ids above ``id_floor``."""
+    present = present_days(verdicts, as_of)
+    absent = absent_days(fill_absences(present, teachers, start, end))
     days = present.unionByName(absent)
     with_ids = assign_ids(days, F.lit(int(id_floor)).cast("bigint"), F.unix_date("date"),
                           ["date", "teacher_id"])
     return with_ids.select(*LOG_COLUMNS)
 
 
-def keep_ids(new_days: DataFrame, previous: DataFrame, id_floor: int) -> DataFrame:
+def keep_ids(new_days: DataFrame, previous: DataFrame, id_floor: int,
+             previous_max: int | None = None) -> DataFrame:
     """Reuse the id a teacher-day already has; number new teacher-days above all ids.
 
-    ``previous`` holds earlier results (``teacher_id``, ``date``, ``id``).
-    New teacher-days get ids above ``max(id_floor, max previous id)`` in
-    (date, teacher id) order.
+    ``previous`` holds earlier results (``teacher_id``, ``date``, ``id``) at
+    least for the keys of ``new_days``.  New teacher-days get ids above
+    ``max(id_floor, previous_max)`` in (date, teacher id) order;
+    ``previous_max`` defaults to the largest id in ``previous``.
     """
     old = previous.select("teacher_id", "date", F.col("id").alias("_old_id"))
     d = new_days.drop("id").join(old, ["teacher_id", "date"], "left")
-    top = max(int(previous.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]), int(id_floor))
+    if previous_max is None:
+        previous_max = int(previous.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+    top = max(int(previous_max), int(id_floor))
     fresh = assign_ids(d.filter(F.col("_old_id").isNull()), F.lit(top).cast("bigint"),
                        F.unix_date("date"), ["date", "teacher_id"])
     kept = d.filter(F.col("_old_id").isNotNull()).withColumn("id", F.col("_old_id"))

@@ -170,16 +170,26 @@ def apply_increment(spark: SparkSession, scans: DataFrame, teachers: DataFrame,
     new_mark = fresh.agg(F.max("received_at").alias("m"))
     affected = (scans.withColumn("date", F.to_date("ts"))
                 .join(touched, ["teacher_id", "date"], "left_semi").drop("date"))
-    days, _ = att.close_days(affected, teachers, campuses, logs, start, end,
-                             wall_clock(as_of_wall))
-    days = days.join(touched, ["teacher_id", "date"], "left_semi")
+    verdicts = att.scan_verdicts(affected, teachers, campuses)
+    present = att.present_days(verdicts, wall_clock(as_of_wall))
+    # Absences only for touched keys: expected workdays of active teachers
+    # that the recomputed logs do not cover.
+    expected = (att.expected_workdays(teachers, start, end)
+                .join(touched, ["teacher_id", "date"], "left_semi"))
+    missing = expected.join(present.select("teacher_id", "date"), ["teacher_id", "date"],
+                            "left_anti")
+    days = present.unionByName(att.absent_days(missing))
     previous = spark.read.schema(CLOSED_LOGS).parquet(state_path)
     floor = logs.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    merged = att.keep_ids(days, previous, int(floor))
-    untouched = previous.join(touched, ["teacher_id", "date"], "left_anti")
-    result = untouched.select(*att.LOG_COLUMNS).unionByName(merged).checkpoint()
+    top = previous.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    # Only the dates the increment touched are read back and rewritten
+    # (partition pruning on the date-partitioned logs).
     changed_dates = touched.select("date").distinct()
-    _write_days(result.join(changed_dates, "date", "left_semi"), state_path)
+    on_dates = previous.join(changed_dates, "date", "left_semi")
+    merged = att.keep_ids(days, on_dates, int(floor), int(top))
+    untouched = on_dates.join(touched, ["teacher_id", "date"], "left_anti")
+    result = untouched.select(*att.LOG_COLUMNS).unionByName(merged).checkpoint()
+    _write_days(result, state_path)
     _write_mark(spark, mark_path, new_mark)
     return _span_filter(spark.read.schema(CLOSED_LOGS).parquet(state_path), start, end)
 
