@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.timeutil import (
-    WALL_CLOCK_OFFSET_S, is_weekday, month_start, ntz_micros, week_start, workday_index)
+    WALL_CLOCK_OFFSET_S, is_weekday, month_start, ntz_micros, seconds_of_day, truncate_to_second,
+    week_start, workday_index)
 from rollcall.operators.attendance import ABSENT, LATE, ON_TIME
 from rollcall.operators.common import first_by_id, top_k
 from rollcall.operators.geofence import default_campus
@@ -151,27 +152,31 @@ def on_time_streaks(logs: DataFrame) -> DataFrame:
         F.min(F.when(in_run, F.col("date"))).alias("since"))
 
 
-def daily_dashboard(verdicts: DataFrame, day_logs: DataFrame) -> DataFrame:
+def daily_dashboard(verdicts: DataFrame) -> DataFrame:
     """Per campus and day: check-ins, check-outs, late arrivals, unverified, flagged.
 
-    Both inputs are reduced to one long table and aggregated once, so a
-    campus with no scan problems and a day with no logs both appear.  The
-    campus of a scan is its teacher's campus (NULL for unknown teachers).
+    One pass over the scan verdicts.  A scan's campus is its teacher's
+    campus (NULL for unknown teachers), so everything is first aggregated
+    per (teacher, day) -- the day's log and its problem scans together --
+    and then rolled up per (campus, day).  Both steps combine map-side.
     """
-    zero = F.lit(0)
-    from_logs = day_logs.select(
-        "campus_id", "date", F.lit(1).alias("check_ins"),
-        F.when(F.col("check_out_at").isNotNull(), 1).otherwise(0).alias("check_outs"),
-        F.when(F.col("status") == LATE, 1).otherwise(0).alias("late_arrivals"),
-        zero.alias("unverified"), zero.alias("flagged"))
-    from_scans = verdicts.filter(F.col("status") != "accepted").select(
-        F.col("teacher_campus_id").alias("campus_id"), F.to_date("ts").alias("date"),
-        zero.alias("check_ins"), zero.alias("check_outs"), zero.alias("late_arrivals"),
-        F.when(F.col("status") == "unverified", 1).otherwise(0).alias("unverified"),
-        F.when(F.col("status") == "flagged", 1).otherwise(0).alias("flagged"))
+    acc = F.col("reason").isNull()
+    per_day = verdicts.groupBy("teacher_id", F.to_date("ts").alias("date")).agg(
+        F.min(F.when(acc & (F.col("kind") == "in"), F.struct("ts", "scan_id"))).alias("cin"),
+        F.max(F.when(acc & (F.col("kind") == "out"), F.col("ts"))).alias("max_out"),
+        F.count_if(F.col("status") == "unverified").alias("unverified"),
+        F.count_if(F.col("status") == "flagged").alias("flagged"),
+        F.max("teacher_campus_id").alias("campus_id"), F.max("c_cutoff").alias("c_cutoff"))
+    has_log = F.col("cin").isNotNull()
+    check_in = truncate_to_second(F.col("cin.ts"))
+    late = has_log & F.col("c_cutoff").isNotNull() & (seconds_of_day(check_in) > F.col("c_cutoff"))
+    out = per_day.groupBy("campus_id", "date").agg(
+        F.count_if(has_log).alias("check_ins"),
+        F.count_if(has_log & (F.col("max_out") >= F.col("cin.ts"))).alias("check_outs"),
+        F.count_if(late).alias("late_arrivals"),
+        F.sum("unverified").cast("bigint").alias("unverified"),
+        F.sum("flagged").cast("bigint").alias("flagged"))
     measures = ["check_ins", "check_outs", "late_arrivals", "unverified", "flagged"]
-    out = (from_logs.unionByName(from_scans).groupBy("campus_id", "date")
-           .agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))
     return out.filter(" + ".join(measures) + " > 0")
 
 

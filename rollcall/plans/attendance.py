@@ -214,11 +214,7 @@ def incremental_close_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campus and day: check-ins, check-outs, late arrivals, unverified, flagged."""
-    v = verdicts(spark, data_dir)
-    day = att.daily_attendance(v)
-    day = day.withColumn("status", att.status_of(F.col("check_in_at"), F.col("c_cutoff"),
-                                                 F.col("c_cutoff").isNotNull()))
-    return rp.daily_dashboard(v, day)
+    return rp.daily_dashboard(verdicts(spark, data_dir))
 
 
 def issue_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
