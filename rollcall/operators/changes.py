@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import js_trim
 from rollcall.functions.timeutil import utc_instant
+from rollcall.operators.common import assign_ids
 
 STAFF_FIELDS = ["full_name", "position", "campus_id", "phone"]
 CAMPUS_SETTINGS = ["late_cutoff_sec", "school_lat", "school_lng", "gps_radius_meters",
@@ -106,10 +107,12 @@ def upsert_campuses(campuses: DataFrame, updates: DataFrame, as_of) -> DataFrame
     existing = d.select(*CAMPUS_COLUMNS)
 
     top = campuses.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    fresh = per_name.join(keyed.select("_key"), "_key", "left_anti")
-    w = Window.orderBy(F.col("_first.seq"))
+    fresh = (per_name.join(keyed.select("_key"), "_key", "left_anti")
+             .withColumn("_first_seq", F.col("_first.seq")))
+    fresh = assign_ids(fresh, F.lit(int(top)).cast("bigint"),
+                       F.floor(F.col("_first_seq") / F.lit(1 << 20)), ["_first_seq"])
     added = fresh.select(
-        (F.lit(int(top)) + F.row_number().over(w)).cast("bigint").alias("id"),
+        "id",
         F.col("_first.name").alias("name"),
         *[F.col("_win")[f].alias(f) for f in UPSERT_SETTINGS],
         F.lit(True).alias("is_active"), as_of.alias("updated_at"),
