@@ -175,3 +175,14 @@ FROM teachers
 LOAD_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows, {len(schema.fields)} AS columns FROM {name}"
     for name, schema in TABLE_SCHEMAS.items())
+
+INTEGRITY_AUDIT_SQL = f"""
+WITH v AS (
+  SELECT table_name, row_id, rule || ':' || column_name AS r FROM ({CHECK_COLUMNS_SQL})
+  UNION ALL
+  SELECT table_name, row_id, constraint_name FROM ({ENFORCE_UNIQUE_SQL})
+  UNION ALL
+  SELECT table_name, row_id, 'orphan:' || column_name FROM ({FIND_ORPHANS_SQL}))
+SELECT table_name, row_id, list_sort(list_distinct(list(r))) AS rules
+FROM v GROUP BY table_name, row_id
+"""

@@ -117,3 +117,19 @@ def test_export_reads_back_what_was_computed(spark, small_dir):
                                  read_table(spark, small_dir, "teachers"))
     assert canon([tuple(r) for r in out.collect()]) == \
         canon([tuple(r) for r in computed.select(*out.columns).collect()])
+
+
+def test_integrity_audit_splits_every_table(spark, odd_dir):
+    from rollcall.plans import integrity
+    from rollcall.session import output_dir
+    violations = {(r["table_name"], r["row_id"]) for r in
+                  integrity.integrity_audit(spark, odd_dir).collect()}
+    for name in ("campuses", "teachers", "attendance_logs", "strikes"):
+        source = read_table(spark, odd_dir, name)
+        clean = spark.read.parquet(output_dir(spark, odd_dir, f"integrity/clean/{name}"))
+        bad = spark.read.parquet(output_dir(spark, odd_dir, f"integrity/quarantine/{name}"))
+        assert clean.count() + bad.count() == source.count()
+        assert {(name, r["id"]) for r in bad.select("id").collect()} == \
+            {v for v in violations if v[0] == name}
+        assert canon([tuple(r) for r in clean.unionByName(bad).collect()]) == \
+            canon([tuple(r) for r in source.collect()])

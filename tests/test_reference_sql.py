@@ -55,6 +55,7 @@ INTEGRITY_CASES = [
     ("delete_logs", integrity.delete_logs, integrity.DELETE_LOGS_SQL),
     ("apply_defaults", integrity.apply_defaults, integrity.APPLY_DEFAULTS_SQL),
     ("load_tables", integrity.load_tables, integrity.LOAD_TABLES_SQL),
+    ("integrity_audit", integrity.integrity_audit, integrity.INTEGRITY_AUDIT_SQL),
 ]
 
 
