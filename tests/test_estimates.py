@@ -17,7 +17,7 @@ from rollcall.plans import sqltext as sq
 
 
 def _rank_ok(values: list, q: float, got: float) -> bool:
-    """The contract's rank tolerance: within 1% of n (at least 1) of ceil(q n)."""
+    """Quantile tolerance: rank within 1% of n (at least 1) of the exact rank ceil(q n)."""
     values = sorted(values)
     n = len(values)
     target = math.ceil(q * n)
