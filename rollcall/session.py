@@ -16,13 +16,16 @@ from pyspark.sql import SparkSession
 # Settings every rollcall job relies on.  Adaptive execution re-plans joins
 # at run time (broadcasting a side that turned out small, splitting skewed
 # partitions such as the shared front-desk account's scans) and coalesces
-# small shuffle partitions.
+# small shuffle partitions.  On a large cluster also set
+# spark.sql.shuffle.partitions high (several per core); adaptive execution
+# merges the partitions that turn out small down to the advisory size.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
