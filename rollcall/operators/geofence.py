@@ -133,16 +133,21 @@ def check_locations(scans: DataFrame, campuses: DataFrame) -> DataFrame:
     return d.select("scan_id", *VERDICT_COLUMNS)
 
 
+# User-facing messages of the location check, by outcome; the outside one
+# takes the distance and the allowed radius in whole metres.
+MESSAGE_INSIDE = "Location verified. You are on campus; the scanner is unlocked."
+MESSAGE_OUTSIDE = ("You are %d m from campus; the allowed radius is %d m. "
+                   "Move closer and try again.")
+MESSAGE_INVALID = "Your position could not be read. Turn on location and try again."
+MESSAGE_NOT_FOUND = "Campus not found or not active. Contact the office."
+
+
 def feedback_message(outcome: Column, distance: Column, radius: Column) -> Column:
     """User-facing text for a verdict, as the phone app shows it."""
-    return (F.when(outcome == INSIDE,
-                   F.lit("Location verified. You are on campus; the scanner is unlocked."))
-            .when(outcome == OUTSIDE,
-                  F.format_string("You are %d m from campus; the allowed radius is %d m. "
-                                  "Move closer and try again.", distance, radius))
-            .when(outcome == INVALID_COORDINATES,
-                  F.lit("Your position could not be read. Turn on location and try again."))
-            .otherwise(F.lit("Campus not found or not active. Contact the office.")))
+    return (F.when(outcome == INSIDE, F.lit(MESSAGE_INSIDE))
+            .when(outcome == OUTSIDE, F.format_string(MESSAGE_OUTSIDE, distance, radius))
+            .when(outcome == INVALID_COORDINATES, F.lit(MESSAGE_INVALID))
+            .otherwise(F.lit(MESSAGE_NOT_FOUND)))
 
 
 def location_feedback(verdicts: DataFrame) -> DataFrame:

@@ -427,3 +427,22 @@ SELECT (SELECT max(id) FROM attendance_logs) + row_number() OVER (ORDER BY date,
        auto_checked_out
 FROM alldays
 """
+
+RUN_STRIKES_SQL = f"""
+WITH closed AS (
+  SELECT l.id, l.teacher_id,
+         coalesce(l.check_in_at IS NOT NULL AND l.check_out_at IS NULL AND c.id IS NOT NULL
+                  AND TIMESTAMP '{STRIKE_AS_OF_WALL}' >
+                      CAST(l.date AS TIMESTAMP) + to_seconds(c.shift_end_sec + 7200), false)
+         OR coalesce(l.auto_checked_out, false) AS auto
+  FROM attendance_logs l LEFT JOIN campuses c ON c.id = l.campus_id),
+added AS (
+  SELECT teacher_id, count(*) AS n FROM closed
+  WHERE auto AND NOT EXISTS (SELECT 1 FROM strikes s WHERE s.attendance_log_id = closed.id)
+  GROUP BY teacher_id),
+had AS (SELECT teacher_id, count(*) AS n FROM strikes GROUP BY teacher_id)
+SELECT t.id AS teacher_id, coalesce(a.n, 0) AS new_strikes,
+       coalesce(h.n, 0) + coalesce(a.n, 0) AS total_strikes,
+       coalesce(h.n, 0) + coalesce(a.n, 0) >= 3 AS flagged
+FROM teachers t LEFT JOIN added a ON a.teacher_id = t.id LEFT JOIN had h ON h.teacher_id = t.id
+"""

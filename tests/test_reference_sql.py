@@ -17,6 +17,11 @@ CASES = [
     ("nearest_campus", locations.nearest_campus, locations.NEAREST_CAMPUS_SQL),
     ("wrong_campus_scans", locations.wrong_campus_scans, locations.WRONG_CAMPUS_SCANS_SQL),
     ("radius_what_if", locations.radius_what_if, locations.RADIUS_WHAT_IF_SQL),
+    ("parse_location_requests", locations.parse_location_requests,
+     locations.PARSE_LOCATION_REQUESTS_SQL),
+    ("check_location_requests", locations.check_location_requests,
+     locations.CHECK_LOCATION_REQUESTS_SQL),
+    ("location_feedback", locations.location_feedback, locations.LOCATION_FEEDBACK_SQL),
 ]
 
 
@@ -77,6 +82,7 @@ ATTENDANCE_CASES = [
     ("reconcile_strike_counts", attendance.reconcile_strike_counts,
      attendance.RECONCILE_STRIKE_COUNTS_SQL),
     ("flag_three_strikes", attendance.flag_three_strikes, attendance.FLAG_THREE_STRIKES_SQL),
+    ("run_strikes", attendance.run_strikes, attendance.RUN_STRIKES_SQL),
 ]
 
 
