@@ -108,7 +108,9 @@ def late_risk_scores(logs: DataFrame, train_start: str, train_end: str,
 # ---------------------------------------------------------- campus centres
 
 CENTRE_RADIUS_M = 500
-CENTRE_TOLERANCE_M = 0.005
+# Weiszfeld stops when no estimate moves more than this; the result is then
+# well within the 1 m the settings panel needs.
+CENTRE_TOLERANCE_M = 0.02
 CENTRE_MAX_STEPS = 500
 
 
@@ -144,9 +146,11 @@ def geometric_medians(spark: SparkSession, points: DataFrame,
     many tasks.  Stops when no estimate moves more than ``tolerance_m``.
     """
     points = points.checkpoint()
+    # Start from the coordinate-wise median, which stray points move far less
+    # than the mean, so fewer passes are needed.
     est = (points.groupBy("campus_id")
-           .agg((F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("ex"),
-                (F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("ey"),
+           .agg(F.percentile_approx("x", 0.5, 1000).cast("double").alias("ex"),
+                F.percentile_approx("y", 0.5, 1000).cast("double").alias("ey"),
                 F.sum("w").alias("n")))
     rows = est.collect()
     for _ in range(max_steps):

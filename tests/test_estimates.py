@@ -132,13 +132,15 @@ def _sphere_sum(lat, lng, pts, w):
     return float((w * 6371000 * 2 * np.arctan2(np.sqrt(a), np.sqrt(1 - np.minimum(a, 1)))).sum())
 
 
-def test_recalibrated_centres_minimise_great_circle_distance(spark, small_dir):
+@pytest.mark.parametrize("which", ["small_dir", "mid_dir"])
+def test_recalibrated_centres_minimise_great_circle_distance(spark, request, which):
     from rollcall.operators import models
     from rollcall.sources.tables import read_table
-    got = insights.recalibrate_campus_centres(spark, small_dir).collect()
-    pts = models.centre_points(read_table(spark, small_dir, "scans"),
-                               read_table(spark, small_dir, "teachers"),
-                               read_table(spark, small_dir, "campuses")).collect()
+    data_dir = request.getfixturevalue(which)
+    got = insights.recalibrate_campus_centres(spark, data_dir).collect()
+    pts = models.centre_points(read_table(spark, data_dir, "scans"),
+                               read_table(spark, data_dir, "teachers"),
+                               read_table(spark, data_dir, "campuses")).collect()
     by_campus = defaultdict(list)
     for p in pts:
         by_campus[p["campus_id"]].append(p)
@@ -275,3 +277,24 @@ def test_fence_radius_recommendation_within_rank_tolerance(spark, mid_dir):
         vals = values[r["campus_id"]]
         assert r["check_ins"] == len(vals)
         assert _rank_ok(vals, 0.95, r["recommended_radius"])
+
+
+def test_unregistered_sites_are_dense_clusters(spark, mid_dir):
+    sites = insights.discover_unregistered_sites(spark, mid_dir).collect()
+    assert sites, "the scans hold clusters away from the campuses"
+    for s in sites:
+        assert s["scans"] >= 10 and s["cells"] >= 1 and s["teachers"] >= 1
+        assert s["first_seen"] <= s["last_seen"]
+        assert s["nearest_campus_id"] is not None
+    assert len({s["site_id"] for s in sites}) == len(sites)
+
+
+def test_anomaly_scores_cover_every_scan_once(spark, small_dir):
+    scores = insights.scan_anomaly_scores(spark, small_dir)
+    rows = scores.collect()
+    distinct = spark.read.parquet(f"{small_dir}/scans.parquet").select("scan_id").distinct().count()
+    assert len(rows) == distinct == len({r["scan_id"] for r in rows})
+    for r in rows:
+        parts = [r["place_score"], r["time_score"], r["sender_score"], r["code_score"]]
+        assert all(p is not None and p >= 0 for p in parts)
+        assert abs(r["anomaly_score"] - sum(parts)) < 1e-9
