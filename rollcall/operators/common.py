@@ -156,9 +156,3 @@ def top_k(df: DataFrame, group_cols: list[str], order_cols: list, k: int,
     return (pre.withColumn(rank_name, F.row_number().over(w2))
             .filter(F.col(rank_name) <= k)
             .drop("_salt", "_r1"))
-
-
-def max_id(df: DataFrame, col: str = "id") -> Column:
-    """Scalar subquery-free maximum id as a literal (0 for an empty table)."""
-    row = df.agg(F.max(col)).first()
-    return F.lit(int(row[0] or 0)).cast("bigint")

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.operators import fraud as fr
@@ -51,13 +49,6 @@ def export_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(PAYROLL_SCHEMA).parquet(path).select(*PAYROLL_COLUMNS)
 
 
-def read_payroll(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(PAYROLL_SCHEMA).parquet(path).select(*PAYROLL_COLUMNS)
-    except AnalysisException:
-        return None
-
-
 def attendance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every teacher's logs of the history range, newest first."""
     return rp.attendance_history(_logs(spark, data_dir), HISTORY_START, HISTORY_END)
