@@ -15,6 +15,7 @@ from rollcall.functions.geo import both_finite, distance_meters
 from rollcall.functions.text import strip_all_whitespace
 from rollcall.functions.timeutil import ntz_micros
 from rollcall.operators.common import running_sum, with_previous
+from rollcall.session import reliable_checkpoint
 
 REPEAT_TAP_S = 300
 BURST_GAP_S = 300
@@ -111,12 +112,13 @@ def connected_components(edges: DataFrame, group_col: str, node_col: str,
     ``spark.checkpoint.dir``) each round.  Returns (node, label), the label
     being the smallest node id of the component.
     """
-    e = edges.select(F.col(group_col).alias("s"), F.col(node_col).alias("t")).checkpoint()
-    labels = e.select("t").distinct().withColumn("label", F.col("t")).checkpoint()
+    e = reliable_checkpoint(edges.select(F.col(group_col).alias("s"),
+                                         F.col(node_col).alias("t")))
+    labels = reliable_checkpoint(e.select("t").distinct().withColumn("label", F.col("t")))
     for _ in range(max_rounds):
         group = e.join(labels, "t").groupBy("s").agg(F.min("label").alias("label"))
-        new = (e.join(group, "s").groupBy("t").agg(F.min("label").alias("label"))
-               .checkpoint())
+        new = reliable_checkpoint(
+            e.join(group, "s").groupBy("t").agg(F.min("label").alias("label")))
         changed = (new.join(labels.withColumnRenamed("label", "_old"), "t")
                    .filter(F.col("label") < F.col("_old")).limit(1).count())
         labels = new

@@ -21,6 +21,7 @@ from rollcall.operators.attendance import LATE, ON_TIME
 from rollcall.operators.common import broadcast_if_small, first_by_id
 from rollcall.operators.fraud import connected_components
 from rollcall.operators.geofence import nearest_campus, with_fenced_campus
+from rollcall.session import reliable_checkpoint
 
 # ---------------------------------------------------------------- late risk
 
@@ -145,7 +146,7 @@ def geometric_medians(spark: SparkSession, points: DataFrame,
     aggregation over all points, so a campus with many points is summed by
     many tasks.  Stops when no estimate moves more than ``tolerance_m``.
     """
-    points = points.checkpoint()
+    points = reliable_checkpoint(points)
     # Start from the coordinate-wise median, which stray points move far less
     # than the mean, so fewer passes are needed.
     est = (points.groupBy("campus_id")
@@ -228,7 +229,7 @@ def discover_unregistered_sites(scans: DataFrame, campuses: DataFrame,
          .withColumn("cy", F.floor(F.col("lng") / cell_deg).cast("bigint")))
     cells = d.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n")) \
         .filter(F.col("n") >= min_scans).select("cx", "cy")
-    cells = cells.withColumn("cell", F.concat_ws(":", "cx", "cy")).checkpoint()
+    cells = reliable_checkpoint(cells.withColumn("cell", F.concat_ws(":", "cx", "cy")))
     offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"))
                         for a in (-1, 0, 1) for b in (-1, 0, 1)])
     near = (cells.select("cx", "cy", "cell", F.explode(offsets).alias("o"))

@@ -22,6 +22,7 @@ from rollcall.plans import sqltext as sq
 from rollcall.session import output_dir
 from rollcall.sources.schemas import CLOSED_LOGS
 from rollcall.sources.tables import read_table
+from rollcall.session import reliable_checkpoint
 
 # The scan span the nightly close covers, and the moment it runs.
 SPAN_START, SPAN_END = "2026-03-02", "2026-05-31"
@@ -119,7 +120,7 @@ def close_span(spark: SparkSession, scans: DataFrame, teachers: DataFrame, campu
     days = att.days_from_verdicts(verdicts, teachers, start, end, wall_clock(as_of_wall), floor)
     previous = _read_logs(spark, logs_path)
     if previous is not None:
-        days = att.keep_ids(days, previous, floor).checkpoint()
+        days = reliable_checkpoint(att.keep_ids(days, previous, floor))
     _write_days(days, logs_path)
     verdicts.unpersist()
     return _span_filter(spark.read.schema(CLOSED_LOGS).parquet(logs_path), start, end) \
@@ -163,8 +164,8 @@ def apply_increment(spark: SparkSession, scans: DataFrame, teachers: DataFrame,
     mark = _read_mark(spark, mark_path)
     fresh = scans if mark is None else scans.filter(F.col("received_at") > F.lit(mark))
     fresh = fresh.filter(att.in_days("ts", start, end))
-    touched = (fresh.select("teacher_id", F.to_date("ts").alias("date")).distinct()
-               .checkpoint())
+    touched = reliable_checkpoint(
+        fresh.select("teacher_id", F.to_date("ts").alias("date")).distinct())
     if touched.isEmpty():
         return _span_filter(spark.read.schema(CLOSED_LOGS).parquet(state_path), start, end)
     new_mark = fresh.agg(F.max("received_at").alias("m"))
@@ -188,7 +189,7 @@ def apply_increment(spark: SparkSession, scans: DataFrame, teachers: DataFrame,
     on_dates = previous.join(changed_dates, "date", "left_semi")
     merged = att.keep_ids(days, on_dates, int(floor), int(top))
     untouched = on_dates.join(touched, ["teacher_id", "date"], "left_anti")
-    result = untouched.select(*att.LOG_COLUMNS).unionByName(merged).checkpoint()
+    result = reliable_checkpoint(untouched.select(*att.LOG_COLUMNS).unionByName(merged))
     _write_days(result, state_path)
     _write_mark(spark, mark_path, new_mark)
     return _span_filter(spark.read.schema(CLOSED_LOGS).parquet(state_path), start, end)

@@ -9,6 +9,7 @@ from rollcall.operators import integrity as ig
 from rollcall.session import output_dir
 from rollcall.sources.schemas import STORED_TABLES, TABLE_SCHEMAS
 from rollcall.sources.tables import load_report, read_table
+from rollcall.session import reliable_checkpoint
 
 AS_OF = "2026-06-01 00:00:00"
 # The week of logs the log-deletion request removes.
@@ -89,7 +90,7 @@ def delete_logs(spark: SparkSession, data_dir: str) -> DataFrame:
                                            read_table(spark, data_dir, "strikes"),
                                            DELETE_START, DELETE_END)
     logs.write.mode("overwrite").parquet(output_dir(spark, data_dir, "delete_logs/attendance_logs"))
-    flagged = strikes.checkpoint()
+    flagged = reliable_checkpoint(strikes)
     flagged.drop("cleared").write.mode("overwrite").parquet(
         output_dir(spark, data_dir, "delete_logs/strikes"))
     return flagged.select("id", "teacher_id", "attendance_log_id", "cleared")

@@ -10,6 +10,7 @@ from rollcall.plans import sqltext as sq
 from rollcall.session import output_dir
 from rollcall.sources.requests import parse_registration_requests as parse_registrations
 from rollcall.sources.tables import read_table
+from rollcall.session import reliable_checkpoint
 
 # Time the feed-driven jobs treat as "now".
 FEED_AS_OF = "2026-06-01 00:00:00"
@@ -69,8 +70,8 @@ def onboard_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "registration_requests")
     teachers = read_table(spark, data_dir, "teachers")
     parsed = parse_registrations(requests, keep=("received_at",))
-    decided = st.decide_signups(parsed, teachers,
-                                read_table(spark, data_dir, "campuses")).checkpoint()
+    decided = reliable_checkpoint(st.decide_signups(parsed, teachers,
+                                                    read_table(spark, data_dir, "campuses")))
     (teachers.unionByName(st.new_accounts(decided).select(*teachers.columns))
      .write.mode("overwrite").parquet(output_dir(spark, data_dir, "teachers_onboarded")))
     path = output_dir(spark, data_dir, "signup_outcomes")

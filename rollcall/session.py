@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every rollcall job relies on.  Adaptive execution re-plans joins
 # at run time (broadcasting a side that turned out small, splitting skewed
@@ -49,16 +50,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     ``SparkContext.getCheckpointDir`` returns a per-application sub-folder of
     the configured directory; its parent is the folder the cluster names.
+    When nothing is configured and Spark runs in local mode (a laptop or a
+    test), a fresh temporary folder is used; on a cluster an unset folder is
+    an error, since a machine-local folder would not survive a lost executor.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return posixpath.dirname(current.rstrip("/"))
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
+        sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rollcall-checkpoints-"))
+        return posixpath.dirname(sc.getCheckpointDir().rstrip("/"))
     raise RuntimeError(
         "spark.checkpoint.dir is not set; rollcall writes its result tables "
-        "and stream checkpoints below that shared folder")
+        "and checkpoints below that shared folder")
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared checkpoint folder (set up if needed)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
