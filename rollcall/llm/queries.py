@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rollcall.llm import codec, packing, token_counts as counting
+from rollcall.llm import codec, language, packing, quality, token_counts as counting
 
 TOKEN_LIMIT = 1024
 
@@ -36,3 +36,23 @@ def encode_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     return packing.packed_documents(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts behind the quality rules and the verdict on every document."""
+    q = F.col("quality")
+    base_failed = (q["n_words"] < 10) | (100 * q["n_repeat_words"] > 20 * q["n_words"])
+    judged = quality.judged(table(spark, data_dir, "documents"))
+    return judged.select(
+        "doc_id", "quality.n_words", "quality.word_chars", "quality.n_symbols", "quality.n_dup_lines",
+        "quality.n_repeat_words", base_failed.alias("base_failed"),
+        (~base_failed & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from four fifths of the labels."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.learn(docs.where(~held_out))
+    return language.identify(docs, model).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
