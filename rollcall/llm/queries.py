@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rollcall.llm import codec, language, packing, quality, token_counts as counting
+from rollcall.llm import codec, language, packing, quality, topk, token_counts as counting
 
 TOKEN_LIMIT = 1024
 
@@ -56,3 +56,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.learn(docs.where(~held_out))
     return language.identify(docs, model).withColumn("held_out", held_out).select(
         "doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
+
+
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rows nearest to every fiftieth vector, by inner product over all rows."""
+    return topk.top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
