@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rollcall.llm import codec, language, packing, quality, topk, token_counts as counting
+from rollcall.llm import codec, language, packing, personal_data, quality, topk, token_counts as counting
 
 TOKEN_LIMIT = 1024
 
@@ -61,3 +61,21 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five rows nearest to every fiftieth vector, by inner product over all rows."""
     return topk.top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def joined_spans(spans: Column) -> Column:
+    """``kind:start:end`` of every span, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses, card and phone numbers in every document."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["by_pattern"])
+    counts = [count_kind(base, kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined_spans(base), 256).alias("base_sha256"),
+                        joined_spans(F.col("spans")).alias("spans"))
