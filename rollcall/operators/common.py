@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.session import reliable_checkpoint
+
 # Largest dimension table (rows) the jobs ship to every task.  Campuses are a
 # few dozen sites; the limit keeps a wrongly large input from being
 # broadcast, in which case the join falls back to a shuffle join.
@@ -156,3 +158,32 @@ def top_k(df: DataFrame, group_cols: list[str], order_cols: list, k: int,
     return (pre.withColumn(rank_name, F.row_number().over(w2))
             .filter(F.col(rank_name) <= k)
             .drop("_salt", "_r1"))
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """Connected components of the graph with links (``a``, ``b``).
+
+    Returns (``node``, ``label``) for every node in a link, the label being the
+    component's smallest node.  Each round points the larger neighbours of a
+    node, and then its smaller ones, to the smallest: paths shorten by a factor
+    each time, so the rounds grow with the logarithm of the longest chain.  The
+    loop ends when a round leaves every link as it was; a link from a node to
+    itself only lists the node.  Lineage is cut after every round.
+    """
+    nodes = reliable_checkpoint(links.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before = None
+    while True:
+        links = reliable_checkpoint(links)
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        links = (larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+                 .where("a != b").distinct())
+    return (nodes.join(links.withColumnRenamed("a", "node"), "node", "left")
+            .select("node", F.coalesce("b", "node").alias("label")))

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.geo import both_finite, distance_meters
 from rollcall.functions.text import strip_all_whitespace
 from rollcall.functions.timeutil import ntz_micros
-from rollcall.operators.common import running_sum, with_previous
-from rollcall.session import reliable_checkpoint
+from rollcall.operators.common import linked_components, running_sum, with_previous
 
 REPEAT_TAP_S = 300
 BURST_GAP_S = 300
@@ -99,32 +98,17 @@ def shared_sender_accounts(scans: DataFrame) -> DataFrame:
             .filter(F.col("teachers") >= 2))
 
 
-def connected_components(edges: DataFrame, group_col: str, node_col: str,
-                         max_rounds: int = 64) -> DataFrame:
-    """Components of a bipartite (group, node) graph by min-label propagation.
+def connected_components(edges: DataFrame, group_col: str, node_col: str) -> DataFrame:
+    """Components of a bipartite (group, node) graph: nodes are linked when a group holds both.
 
-    Two nodes are linked when some group holds both.  Every node starts with
-    its own id as label; each round a group takes the smallest label of its
-    nodes and each node the smallest label of its groups.  Labels only
-    decrease, so the loop stops when a round changes nothing (the number of
-    rounds follows the graph's diameter).  Each round is two aggregations
-    and two joins; lineage is cut with a reliable checkpoint (in
-    ``spark.checkpoint.dir``) each round.  Returns (node, label), the label
-    being the smallest node id of the component.
+    Every node of a group is linked to the group's smallest node, which
+    connects the same nodes with one link each.  Returns (node, label), the
+    label being the smallest node id of the component, over any number of steps.
     """
-    e = reliable_checkpoint(edges.select(F.col(group_col).alias("s"),
-                                         F.col(node_col).alias("t")))
-    labels = reliable_checkpoint(e.select("t").distinct().withColumn("label", F.col("t")))
-    for _ in range(max_rounds):
-        group = e.join(labels, "t").groupBy("s").agg(F.min("label").alias("label"))
-        new = reliable_checkpoint(
-            e.join(group, "s").groupBy("t").agg(F.min("label").alias("label")))
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "t")
-                   .filter(F.col("label") < F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("t").alias(node_col), "label")
+    pairs = edges.select(F.col(group_col).alias("_group"), F.col(node_col).alias("_node"))
+    first = pairs.groupBy("_group").agg(F.min("_node").alias("_first"))
+    links = pairs.join(first, "_group").select(F.col("_node").alias("a"), F.col("_first").alias("b"))
+    return linked_components(links).select(F.col("node").alias(node_col), "label")
 
 
 def sender_teacher_groups(scans: DataFrame) -> DataFrame:
