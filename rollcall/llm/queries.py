@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rollcall.llm import codec, language, packing, personal_data, quality, topk, token_counts as counting
+from rollcall.llm import codec, language, packing, personal_data, quality, secret_scan, topk, token_counts as counting
 
 TOKEN_LIMIT = 1024
 
@@ -79,3 +79,12 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [count_kind(base, kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined_spans(base), 256).alias("base_sha256"),
                         joined_spans(F.col("spans")).alias("spans"))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials and random-looking strings in every document."""
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda s: s["kind"] != secret_scan.RANDOM)
+    counts = [count_kind(base, known.kind) for known in secret_scan.KNOWN]
+    return found.select("doc_id", *counts, F.sha2(joined_spans(base), 256).alias("base_sha256"),
+                        joined_spans(F.col("secrets")).alias("spans"))
