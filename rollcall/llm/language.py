@@ -124,14 +124,14 @@ def learn(labelled: DataFrame, texts: int = LEARN_TEXTS, max_bytes: int = LEARN_
     return ByteModel(counted) if len(counted) else None
 
 
-def identify(docs: DataFrame, model: ByteModel | None) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``bits_per_byte`` of every row of ``docs``.
+def identify(docs: DataFrame, model: ByteModel | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` with ``lang_pred``, ``score`` and ``bits_per_byte`` of every row of ``docs``.
 
     ``score`` is the probability of the language when all are equally likely
     beforehand, from 0 to 1.  A null text, one without a letter, or any text
     when nothing was learned gives ``und`` with score 0 and no bits.  Ties go
-    to the language first in the alphabet.  Only ``doc_id`` and ``text`` are
-    read; a repeated row gives its own row.
+    to the language first in the alphabet.  A repeated row gives its own row; a
+    kept ``text`` comes back empty where it was null or had no letter.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -149,11 +149,11 @@ def identify(docs: DataFrame, model: ByteModel | None) -> DataFrame:
                 each[rows] = least / np.diff(starts)[rows]
                 for row, k in zip(rows.tolist(), best.tolist(), strict=True):
                     names[row] = model.langs[k]
-            yield pa.record_batch([part["doc_id"], pa.array(names), pa.array(score),
+            yield pa.record_batch([*(part[c] for c in keep), pa.array(names), pa.array(score),
                                    pa.array(each, from_pandas=True)],
-                                  names=["doc_id", "lang_pred", "score", "bits_per_byte"])
+                                  names=[*keep, "lang_pred", "score", "bits_per_byte"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    lettered = docs.select("doc_id", F.when(has_letter(F.col("text")), F.col("text")).alias("text"))
-    return with_text(lettered, "doc_id").mapInArrow(
-        run, f"doc_id {kind}, lang_pred string, score double, bits_per_byte double")
+    others = [c for c in keep if c != "text"]
+    lettered = with_text(docs.withColumn("text", F.when(has_letter(F.col("text")), F.col("text"))), *others)
+    kinds = ", ".join(f"`{c}` {lettered.schema[c].dataType.simpleString()}" for c in keep)
+    return lettered.mapInArrow(run, f"{kinds}, lang_pred string, score double, bits_per_byte double")

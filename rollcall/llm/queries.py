@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rollcall.llm import codec, language, packing, personal_data, quality, secret_scan, topk, token_counts as counting
+from rollcall.llm import codec, language, near_duplicates as duplicates, packing, personal_data, quality, secret_scan, topk, token_counts as counting
 
 TOKEN_LIMIT = 1024
 
@@ -88,3 +88,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [count_kind(base, known.kind) for known in secret_scan.KNOWN]
     return found.select("doc_id", *counts, F.sha2(joined_spans(base), 256).alias("base_sha256"),
                         joined_spans(F.col("secrets")).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and its number of links."""
+    return duplicates.near_duplicates(table(spark, data_dir, "documents"))

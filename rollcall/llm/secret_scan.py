@@ -158,7 +158,7 @@ def candidates(text: Column) -> Column:
     spans = matches(text, CANDIDATE, RANDOM, len(KNOWN))
     tested = F.transform(spans, lambda s: F.struct(s.alias("span"), length_band(s["value"]).alias("band"),
                                                    battery(s["value"]).alias("p")))
-    return F.when(text.rlike(CANDIDATE), tested)
+    return F.when(text.rlike("[0-9]") & text.rlike(CANDIDATE), tested)
 
 
 def discovery_limits(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> list[float]:
