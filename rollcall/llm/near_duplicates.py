@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, Window
+from pyspark.sql import DataFrame, functions as F
 
 from rollcall.llm.storage import written
 from rollcall.llm.textbatch import text_slices, utf8, with_text
@@ -156,7 +156,7 @@ def hashed_documents(docs: DataFrame, runs: int) -> DataFrame:
     return with_text(docs, "doc_id").mapInArrow(run, f"doc_id {kind}, node long, sketch binary, paths array<bigint>")
 
 
-def buckets(sets: DataFrame, depth: int = DEPTH, rows: int = BUCKET_ROWS) -> DataFrame:
+def buckets(sets: DataFrame, rows: int, depth: int = DEPTH) -> DataFrame:
     """``bucket``, ``node`` and the bucket's ``members``, split until they are small or ``depth`` is reached."""
     levels = F.transform(F.sequence(F.lit(0), F.size("paths") - depth, F.lit(depth)),
                          lambda i: F.slice("paths", i + 1, depth))
@@ -174,17 +174,16 @@ def buckets(sets: DataFrame, depth: int = DEPTH, rows: int = BUCKET_ROWS) -> Dat
     out = closed[0]
     for more in closed[1:]:
         out = out.union(more)
-    members = F.count("*").over(Window.partitionBy("bucket"))
-    return out.withColumn("members", members).where("members > 1")
+    return with_count(out, "bucket", "members").where("members > 1")
 
 
 def linked_by_sketch(groups: DataFrame) -> DataFrame:
     """Compare the members of each group (``bucket``, ``nodes``: array of node and sketch) by sketches.
 
-    In turns the first open member of every group is compared with all open
-    ones.  Those that may be similar are linked to it, and those so close that
-    it can stand for them are closed.  Returns ``bucket, node, pivot``; a
-    member that no other stands for is its own pivot in one row.
+    In turns the first open member of every group, its pivot, is compared with
+    all open ones.  Those that may be similar join its part, and those so close
+    that it can stand for them are closed.  Returns one row per member:
+    ``bucket``, ``node``, ``label`` (a member of the same part) and ``pivot``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,42 +194,50 @@ def linked_by_sketch(groups: DataFrame) -> DataFrame:
             data = np.frombuffer(b"".join(flat.field("sketch").to_pylist()), np.uint32).reshape(-1, SKETCH)
             group = np.repeat(np.arange(len(sizes)), sizes)
             keys = batch["bucket"].to_numpy()
-            out, open_ = [], np.arange(len(nodes))
+            open_, label = np.arange(len(nodes)), np.arange(len(nodes))
+            pivots = np.zeros(len(nodes), bool)
             while len(open_):
                 new = np.concatenate([[True], group[open_[1:]] != group[open_[:-1]]])
                 pivot = open_[new][np.cumsum(new) - 1]
                 same = (data[open_] == data[pivot]).mean(axis=1)
+                pivots[pivot] = True
                 hit = (same >= MAYBE) | (open_ == pivot)
-                out.append((keys[group[open_[hit]]], nodes[open_[hit]], nodes[pivot[hit]]))
+                merged = np.arange(len(nodes))
+                merged[label[open_[hit]]] = label[pivot[hit]]
+                label = merged[label]
                 open_ = open_[(same < CLOSE) & (open_ != pivot)]
-            if out:
-                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)],
-                                      names=["bucket", "node", "pivot"])
+            yield pa.record_batch([pa.array(keys[group]), pa.array(nodes), pa.array(nodes[label]), pa.array(pivots)],
+                                  names=["bucket", "node", "label", "pivot"])
 
-    return groups.select("bucket", "nodes").mapInArrow(run, "bucket long, node long, pivot long")
+    return groups.select("bucket", "nodes").mapInArrow(run, "bucket long, node long, label long, pivot boolean")
 
 
-def candidate_links(sets: DataFrame, rows: int = BUCKET_ROWS) -> DataFrame:
+def with_count(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with the number of rows that share ``key``, counted before the shuffle."""
+    return rows.join(rows.groupBy(key).agg(F.count("*").alias(name)), key)
+
+
+def candidate_links(sets: DataFrame, rows: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all sets which may be similar."""
     parts = F.ceil(F.col("members") / rows)
     member = F.struct("node", "sketch")
-    found = written(buckets(sets, rows=rows), "buckets")
+    found = written(buckets(sets, rows), "buckets")
     blocks = (found.join(sets.select("node", "sketch"), "node")
               .groupBy("bucket", F.pmod(F.xxhash64("node"), parts).alias("part"))
               .agg(F.collect_list(member).alias("nodes")))
     links = written(linked_by_sketch(blocks), "links")
-    out = links.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    out = links.where("node != label").select(F.col("node").alias("a"), F.col("label").alias("b"))
     # Members that stand for others in the blocks of a large bucket meet in pairs of blocks.
     large = found.where(F.col("members") > rows).select("bucket").distinct()
-    rest = links.where("node = pivot").join(large, "bucket").select("bucket", "node").distinct()
-    rest = written(rest.withColumn("parts", F.ceil(2 * F.count("*").over(Window.partitionBy("bucket")) / rows)), "pivots")
+    rest = with_count(links.where("pivot").join(large, "bucket").select("bucket", "node"), "bucket", "left")
+    rest = written(rest.withColumn("parts", F.ceil(2 * F.col("left") / rows)), "pivots")
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     paired = (rest.withColumn("own", own).withColumn("other", other)
               .join(sets.select("node", "sketch"), "node")
               .groupBy("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
               .agg(F.collect_list(member).alias("nodes")))
-    more = linked_by_sketch(paired).where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    more = linked_by_sketch(paired).where("node != label").select(F.col("node").alias("a"), F.col("label").alias("b"))
     return out.union(more).distinct()
 
 
@@ -283,7 +290,8 @@ def similar_sets(sets: list[np.ndarray], similarity: float, columns: int = 4096)
     return both >= similarity * union - 1e-4
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
+                    bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``doc_id``, ``class_id`` and ``n_links`` of every row of ``docs``.
 
     ``n_links`` counts the other rows whose shingle sets have at least the
@@ -293,17 +301,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     classes of their own.  Repeated rows count as copies.  A null ``doc_id``
     names a class only if it has no other.  Other columns are not read.
 
-    Sets are compared by 64-bit keys and 44-bit shingle hashes.
+    Sets are compared by 64-bit keys and 44-bit shingle hashes.  A task holds
+    about ``bucket_rows`` sets at a time; larger groups are compared in blocks.
     """
     hashed = written(hashed_documents(docs, runs_needed(2, similarity, recall)), "hashed")
     sets = written(hashed.where("node is not null").groupBy("node").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"),
         F.first("paths").alias("paths")), "sets")
-    components = written(linked_components(candidate_links(sets)), "components")
+    components = written(linked_components(candidate_links(sets, bucket_rows)), "components")
 
     # Texts of candidate sets are read again: one document stands for its copies.
-    wanted = (components.join(sets.select("node", "doc_id", "copies"), "node")
-              .withColumn("members", F.count("*").over(Window.partitionBy("label"))))
+    wanted = with_count(components, "label", "members").join(sets.select("node", "doc_id", "copies"), "node")
     texts = with_text(docs, "doc_id").withColumnRenamed("doc_id", "_id")
     chosen = texts.join(wanted, F.col("_id").eqNullSafe(F.col("doc_id"))).drop("_id", "doc_id")
 
@@ -317,7 +325,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
             yield pa.record_batch([*(rows[c] for c in ("node", "label", "members", "copies")), pa.array(data, pa.binary())],
                                   names=["node", "label", "members", "copies", "shingles"])
 
-    parts = F.ceil(F.col("members") / BUCKET_ROWS)
+    parts = F.ceil(F.col("members") / bucket_rows)
     block = F.pmod(F.xxhash64("node"), parts)
     spread = (chosen.mapInArrow(reshingle, "node long, label long, members long, copies long, shingles binary")
               .withColumn("block", block)
