@@ -23,7 +23,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that break no quality rule."""
-    return quality.judged(docs).where(F.size("failed_rules") == 0).select(*docs.columns)
+    return quality.kept(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

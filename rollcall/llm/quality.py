@@ -81,20 +81,14 @@ def repeated_words(words: Column, n_words: Column) -> Column:
         _with(F.transform(words, lambda w: F.xxhash64(w)), count))
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with the column ``quality``, a struct of all measures.
-
-    Words are runs without ASCII white space.  A null or empty text has no
-    words, and ratios over nothing are 0.  All columns are kept, whatever
-    their names; a column called ``quality`` is replaced.
-    """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+def measures(text: Column) -> Column:
+    """All measures of a text as one struct, each part computed once."""
     trimmed = F.btrim(text, F.lit(SEPARATORS))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, r"[\x20\x09-\x0D]+"))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SEPARATORS)) != "")
 
-    def measures(w: Column) -> Column:
+    def counts(w: Column) -> Column:
         n = F.size(w)
         return F.struct(
             n.cast("long").alias("n_words"),
@@ -105,40 +99,48 @@ def measured(docs: DataFrame) -> DataFrame:
             F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).alias("n_stop_words"),
             F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).alias("n_upper"))
 
-    m = F.col("_measures")
-    n_lines, n_dup = m["lines"]["n"], m["lines"]["n"] - m["lines"]["d"]
-    return (docs.withColumn("_measures", _with(words, measures))
-            .withColumn("quality", F.struct(
-                m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"),
-                m["n_symbols"].alias("n_symbols"), n_dup.cast("long").alias("n_dup_lines"),
-                m["n_repeat_words"].alias("n_repeat_words"),
-                _ratio(m["word_chars"], m["n_words"]).alias("mean_word_length"),
-                _ratio(m["n_symbols"], m["n_words"]).alias("symbols_per_word"),
-                _ratio(n_dup, n_lines).alias("dup_line_ratio"),
-                _ratio(m["n_repeat_words"], m["n_words"]).alias("repeat_word_ratio"),
-                _ratio(m["n_stop_words"], m["n_words"]).alias("stop_word_ratio"),
-                _ratio(m["n_upper"], m["word_chars"]).alias("upper_ratio")))
-            .drop("_measures"))
-
-
-def failed_rules(rules: tuple[Rule, ...] = RULES) -> Column:
-    """The names of the rules that the measures in ``quality`` break, as an array."""
-    q = F.col("quality")
+    def ratios(m: Column) -> Column:
+        n_lines, n_dup = m["lines"]["n"], m["lines"]["n"] - m["lines"]["d"]
+        return F.struct(
+            m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"), m["n_symbols"].alias("n_symbols"),
+            n_dup.cast("long").alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
+            _ratio(m["word_chars"], m["n_words"]).alias("mean_word_length"),
+            _ratio(m["n_symbols"], m["n_words"]).alias("symbols_per_word"),
+            _ratio(n_dup, n_lines).alias("dup_line_ratio"),
+            _ratio(m["n_repeat_words"], m["n_words"]).alias("repeat_word_ratio"),
+            _ratio(m["n_stop_words"], m["n_words"]).alias("stop_word_ratio"),
+            _ratio(m["n_upper"], m["word_chars"]).alias("upper_ratio"))
+
+    return _with(_with(words, counts), ratios)
+
+
+def failed_rules(measured: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """The names of the rules that a struct of measures breaks, as an array."""
     broken = []
     for rule in rules:
-        value, outside = q[rule.measure], F.lit(False)
+        value, outside = measured[rule.measure], F.lit(False)
         if rule.low is not None:
             outside = outside | (value < rule.low)
         if rule.high is not None:
             outside = outside | (value > rule.high)
-        broken.append(F.when(outside & (q["n_words"] >= rule.min_words), F.lit(rule.name)))
+        broken.append(F.when(outside & (measured["n_words"] >= rule.min_words), F.lit(rule.name)))
     return F.array_compact(F.array(*broken))
 
 
-def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with the measures in ``quality`` and the broken rules in ``failed_rules``.
+def verdict(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """Struct of ``measures`` and ``failed_rules`` of a text; it is kept when no rule failed.
+
+    Words are runs without ASCII white space.  A null or empty text has no
+    words, and ratios over nothing are 0.  The verdict is one expression, so a
+    filter on it computes the measures once and not once per rule.
+    """
+    return _with(measures(F.coalesce(text.cast("string"), F.lit(""))),
+                 lambda m: F.struct(m.alias("measures"), failed_rules(m, rules).alias("failed_rules")))
+
+
+def kept(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` whose text breaks no rule, all columns as they are.
 
-    A document is kept when ``failed_rules`` is empty.  Every row is judged by
-    its own text; repeated rows and null ids are as good as any.
+    Every row is judged by its own text; repeated rows and null ids are as good as any.
     """
-    return measured(docs).withColumn("failed_rules", failed_rules(rules))
+    return docs.where(F.size(verdict(F.col("text"), rules)["failed_rules"]) == 0)

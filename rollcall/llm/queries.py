@@ -40,13 +40,15 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts behind the quality rules and the verdict on every document."""
-    q = F.col("quality")
-    base_failed = (q["n_words"] < 10) | (100 * q["n_repeat_words"] > 20 * q["n_words"])
-    judged = quality.judged(table(spark, data_dir, "documents"))
-    return judged.select(
-        "doc_id", "quality.n_words", "quality.word_chars", "quality.n_symbols", "quality.n_dup_lines",
-        "quality.n_repeat_words", base_failed.alias("base_failed"),
-        (~base_failed & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules")
+    docs = table(spark, data_dir, "documents")
+    judged = docs.select("doc_id", quality.verdict(F.col("text")).alias("verdict"))
+    counts = [F.col(f"verdict.measures.{c}").alias(c)
+              for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return (judged.select("doc_id", *counts, F.col("verdict.failed_rules").alias("failed_rules"))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    base_failed.alias("base_failed"),
+                    (~base_failed & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules"))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
