@@ -63,6 +63,49 @@ def test_location_edge_bodies(spark):
     assert got[9][3] == 7 and got[10][3] == -1 and got[11][3] == -1
 
 
+def test_location_bodies_are_one_whole_object(spark):
+    # Made-up request bodies with text after the object, repeated keys and
+    # numbers next to a whole one; expected rows written by hand.
+    no = (False, None, None, None)
+    cases = [
+        ('{"lat": 1, "lng": 2} trailing junk', no),
+        ('{"lat": 1, "lng": 2}]', no),
+        ('{"lat": 1, "lng": 2}}', no),
+        ('{"lat": 1, "lng": 2}, "v": 3', no),
+        ('{"lat": 1, "lng": 2}{}', no),
+        ("{'lat': 1, 'lng': 2}", no),
+        ('{"lat": NaN, "lng": 2}', no),
+        ("null", no),
+        (None, no),
+        (' {"lat": 1, "lng": 2}\n', (True, 1.0, 2.0, None)),
+        ('{"lat": 1, "lat": 5, "lng": 2, "campusId": 4, "campusId": 6}', (True, 5.0, 2.0, 6)),
+        ('{"lat": 1, "lng": 2, "extra": {"k": 1, "k": 2}}', (True, 1.0, 2.0, None)),
+        ('{"lat": 1, "lng": 2, "campusId": 2.0000000001}', (True, 1.0, 2.0, -1)),
+        ('{"lat": 1, "lng": 2, "campusId": 1e-30}', (True, 1.0, 2.0, -1)),
+        ('{"lat": 1, "lng": 2, "campusId": 2e0}', (True, 1.0, 2.0, 2)),
+        ('{"lat": 1, "lng": 2, "campusId": 9007199254740993}', (True, 1.0, 2.0, 9007199254740993)),
+        ('{"lat": 1, "lng": 2, "campusId": [3]}', (True, 1.0, 2.0, -1)),
+        ("{}", (True, None, None, None)),
+    ]
+    df = spark.createDataFrame([(i, "application/json", b) for i, (b, _) in enumerate(cases)],
+                               "seq long, content_type string, body string")
+    got = {r["seq"]: tuple(r)[1:] for r in parse_locations(df).collect()}
+    for i, (body, want) in enumerate(cases):
+        assert got[i] == want, body
+
+
+def test_numbers_in_sign_up_fields_become_text(spark):
+    # Made-up sign-up bodies; the phone is sent as a JSON number.
+    cases = {"12345678": "12345678", "1e3": "1000", "1.5": "1.5", "-2.5e-3": "-0.0025",
+             "1e21": "1e+21", "1.5e-7": "1.5e-7", "0": "0", "123456789.25e0": "123456789.25",
+             "true": None, "null": None, '"1e3"': "1e3"}
+    df = spark.createDataFrame(
+        [(i, "application/json", '{"fullName": "A", "phone": %s}' % n) for i, n in enumerate(cases)],
+        "seq long, content_type string, body string")
+    got = {r["seq"]: r["phone"] for r in parse_registrations(df).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_form_bodies_decode_like_a_browser(spark):
     # Made-up sign-up forms: '+' as space, UTF-8 escapes, repeated keys.
     bodies = [
