@@ -20,8 +20,6 @@ from rollcall.session import reliable_checkpoint
 # few dozen sites; the limit keeps a wrongly large input from being
 # broadcast, in which case the join falls back to a shuffle join.
 BROADCAST_MAX_ROWS = 200_000
-# Largest dimension embedded as an array literal into the plan.
-ARRAY_MAX_ROWS = 5_000
 # Salt buckets for two-stage top-k, so a hot group is ranked in parallel.
 TOP_K_SALTS = 64
 
@@ -36,15 +34,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def collect_small(df: DataFrame, max_rows: int = ARRAY_MAX_ROWS) -> list:
-    """Rows of a dimension that must be small, checked before collecting."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"dimension has more than {max_rows} rows, too many to embed "
-                         "in the plan")
-    return rows
-
-
 def first_by_id(df: DataFrame, keys: list[str], id_col: str = "id") -> DataFrame:
     """Keep the row with the lowest ``id_col`` per key.
 

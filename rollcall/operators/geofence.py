@@ -8,14 +8,12 @@ never shuffled.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.geo import (
     DEFAULT_RADIUS_M, EARTH_RADIUS_M, both_finite, distance_meters, haversine_raw, inside_fence)
-from rollcall.operators.common import ARRAY_MAX_ROWS, broadcast_if_small, collect_small
+from rollcall.operators.common import BROADCAST_MAX_ROWS, broadcast_if_small
 
 DEFAULT_CAMPUS_ID = 1
 
@@ -40,21 +38,6 @@ def _campus_cols(campuses: DataFrame, prefix: str = "c_") -> DataFrame:
         F.col("is_active").alias(f"{prefix}active"))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin an input read as fewer partitions than the cluster has cores.
-
-    Per-row geometry is CPU-bound; a table stored as one large row group is
-    read by one task.  Large inputs stored as many files already have enough
-    partitions and are left alone, so this never adds a shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
 def resolve_campus(scans: DataFrame, campuses: DataFrame) -> DataFrame:
     """Attach the active campus each scan asks for (missing or 0 -> campus 1)."""
     active = broadcast_if_small(
@@ -72,7 +55,7 @@ def with_distance(scans: DataFrame, campuses: DataFrame) -> DataFrame:
     Only scans whose ``campus_id`` names a campus (active or not) are kept.
     """
     c = broadcast_if_small(_campus_cols(campuses))
-    d = spread_for_cpu(scans.select("scan_id", "campus_id", "lat", "lng"))
+    d = scans.select("scan_id", "campus_id", "lat", "lng")
     d = d.join(c, d.campus_id == c.c_id, "inner")
     return d.select("scan_id", "campus_id",
                     distance_meters("lat", "lng", "c_lat", "c_lng").alias("distance_meters"),
@@ -98,7 +81,7 @@ def geofence_verdict(df: DataFrame, campuses: DataFrame, resolved: Column,
     read it.
     """
     active = broadcast_if_small(_campus_cols(campuses.filter(F.col("is_active"))))
-    d = spread_for_cpu(df).withColumn("_rid", resolved)
+    d = df.withColumn("_rid", resolved)
     d = d.join(active, d._rid == active.c_id, "left")
     d = (d.withColumn("_ok", both_finite(lat, lng))
          .withColumn("_d", distance_meters(lat, lng, "c_lat", "c_lng"))
@@ -182,7 +165,7 @@ def probe_geofence(scans: DataFrame, campuses: DataFrame,
     an empty result.  Both positions are echoed.
     """
     one = broadcast_if_small(_campus_cols(campuses.filter(F.col("id") == campus_id)))
-    d = spread_for_cpu(scans.select("scan_id", "lat", "lng"))
+    d = scans.select("scan_id", "lat", "lng")
     d = d.withColumn("_probe", F.lit(campus_id).cast("bigint"))
     d = d.join(one, d._probe == one.c_id, "inner")
     d = d.withColumn("_d", distance_meters("lat", "lng", "c_lat", "c_lng"))
@@ -210,117 +193,84 @@ def campus_directory(campuses: DataFrame, fallback: DataFrame | None = None) ->
     return listed.unionByName(extra)
 
 
-def _active_campus_rows(campuses: DataFrame) -> list:
-    """Active campuses (id, lat, lng, radius), a dimension checked to be small.
+# Edge lengths of the search grid's cubes on the unit sphere, about 1.5, 25 and
+# 400 km; the last holds the whole sphere.
+SEARCH_CELLS = (2.0 ** -12, 2.0 ** -8, 2.0 ** -4, 4.0)
+# Metres by which rounded distances may mislead the search.
+ROUNDING_M = 1.0
+
 
-    The rows are collected, exactly as a broadcast would collect them, and
-    turned into literal expressions.  Each scan is then compared with every
-    campus in one generated expression: no join emits scan-campus pairs, and
-    whole-stage code generation compiles the comparison (array lambdas would
-    be interpreted row by row).
+def _with_unit_vector(df: DataFrame, lat: str, lng: str) -> DataFrame:
+    """Add the position on the unit sphere as ``_ux``, ``_uy``, ``_uz``.
+
+    Three coordinates have no seam at the date line or the poles, and
+    out-of-range degrees land where the distance rule puts them.  Unusable
+    positions get none, so they match nothing.
     """
-    return collect_small(_campus_cols(campuses.filter(F.col("is_active")))
-                         .select("c_id", "c_lat", "c_lng", "c_radius").orderBy("c_id"))
+    p, q = F.radians(F.col(lat)), F.radians(F.col(lng))
+    return (df.withColumn("_ux", F.when(both_finite(lat, lng), F.cos(p) * F.cos(q))).withColumn("_uy", F.cos(p) * F.sin(q))
+            .withColumn("_uz", F.sin(p)))
 
 
-def _unit(lat: float, lng: float) -> tuple[float, float, float]:
-    p, q = math.radians(lat), math.radians(lng)
-    return math.cos(p) * math.cos(q), math.cos(p) * math.sin(q), math.sin(p)
+def _cell(size: float, dx: Column | int = 0, dy: Column | int = 0, dz: Column | int = 0) -> Column:
+    """Number of the cube holding the unit vector, moved by whole cubes."""
+    x, y, z = (F.floor((F.col(c) + F.lit(1.0)) / F.lit(size)) + 1 + d
+               for c, d in (("_ux", dx), ("_uy", dy), ("_uz", dz)))
+    return (x * F.lit(1 << 40) + y * F.lit(1 << 20) + z).cast("bigint")
 
 
-def _unit_col(lat: str, lng: str):
-    p = F.col(lat) * F.lit(math.pi / 180.0)
-    q = F.col(lng) * F.lit(math.pi / 180.0)
-    return F.cos(p) * F.cos(q), F.cos(p) * F.sin(q), F.sin(p)
+def _campuses_by_cell(campuses: DataFrame, size: float, name: str) -> DataFrame:
+    """One row per cube: the campuses in it and in the cubes around it, as array ``name``."""
+    whole_sphere = size > 2.0
+    steps = F.array(*[F.lit(i) for i in ((0,) if whole_sphere else (-1, 0, 1))])
+    c = _with_unit_vector(campuses, "c_lat", "c_lng")
+    for axis in ("_dx", "_dy", "_dz"):
+        c = c.withColumn(axis, F.explode(steps))
+    entry = F.struct(F.col("c_id").alias("id"), F.col("c_lat").alias("lat"),
+                     F.col("c_lng").alias("lng"), F.col("_reach").alias("radius"))
+    return (c.groupBy(_cell(size, F.col("_dx"), F.col("_dy"), F.col("_dz")).alias("_cell"))
+            .agg(F.collect_list(entry).alias(name)))
 
 
-class _CampusProbe:
-    """Compares points with every active campus without pairing rows.
+def _searchable(campuses: DataFrame) -> tuple[DataFrame, bool]:
+    """Active campuses with a position, and whether their grid is small enough to broadcast."""
+    c = (_campus_cols(campuses.filter(F.col("is_active"))).filter(both_finite("c_lat", "c_lng"))
+         .withColumn("_reach", F.coalesce(F.col("c_radius"), F.lit(DEFAULT_RADIUS_M))))
+    return c, c.count() * 27 <= BROADCAST_MAX_ROWS
 
-    The haversine ``a`` equals ``(1 - u.v) / 2`` for the unit vectors ``u``
-    and ``v`` of the two points, so a dot product (three multiplications on
-    precomputed columns) ranks campuses by distance.  The dot products pick
-    the few campuses near the deciding distance, and only those get the
-    exact rounded haversine, which keeps the rule's rounding and
-    tie-breaking exact.  Intermediate values are separate columns, so the
-    generated code stays small.
-    """
 
-    # Margin in metres kept around a deciding distance; the dot-product
-    # estimate is far more accurate than that.
-    MARGIN_M = 3.0
-
-    def __init__(self, campuses: DataFrame, lat: str, lng: str):
-        self.rows = _active_campus_rows(campuses)
-        self.lat, self.lng = lat, lng
-
-    @staticmethod
-    def radius(r) -> int:
-        return int(r.c_radius if r.c_radius is not None else DEFAULT_RADIUS_M)
-
-    def _with_unit(self, df: DataFrame) -> DataFrame:
-        ux, uy, uz = _unit_col(self.lat, self.lng)
-        return df.withColumn("_ux", ux).withColumn("_uy", uy).withColumn("_uz", uz)
-
-    def _dot(self, r) -> Column:
-        cx, cy, cz = _unit(float(r.c_lat), float(r.c_lng))
-        return F.col("_ux") * F.lit(cx) + F.col("_uy") * F.lit(cy) + F.col("_uz") * F.lit(cz)
-
-    def _entry(self, r) -> Column:
-        return F.struct(F.lit(int(r.c_id)).cast("bigint").alias("id"),
-                        F.lit(float(r.c_lat)).alias("lat"), F.lit(float(r.c_lng)).alias("lng"),
-                        F.lit(self.radius(r)).alias("radius"))
-
-    def _measured(self, cands: Column) -> Column:
-        """Exact rounded distance for each candidate campus (a short array)."""
-        return F.transform(cands, lambda c: F.struct(
-            F.round(haversine_raw(F.col(self.lat), F.col(self.lng), c["lat"], c["lng"]), 0)
-            .cast("bigint").alias("d"), c["id"].alias("id"), c["radius"].alias("radius")))
-
-    def with_nearest(self, df: DataFrame, name: str) -> DataFrame:
-        """Add ``name``: struct(d, id, radius) of the nearest campus, ties to the lower id."""
-        if not self.rows:
-            return df.withColumn(name, F.lit(None))
-        d = self._with_unit(df)
-        d = d.withColumn("_maxdot", _greatest([self._dot(r) for r in self.rows]))
-        best_m = F.acos(F.least(F.greatest(F.col("_maxdot"), F.lit(-1.0)), F.lit(1.0))) \
-            * EARTH_RADIUS_M
-        d = d.withColumn("_limit", F.cos(F.least((best_m + self.MARGIN_M) / EARTH_RADIUS_M,
-                                                 F.lit(math.pi))) - F.lit(1e-12))
-        cands = F.array_compact(F.array(*[F.when(self._dot(r) >= F.col("_limit"), self._entry(r))
-                                          for r in self.rows]))
-        d = d.withColumn("_cands", cands)
-        d = d.withColumn(name, F.array_min(self._measured(F.col("_cands"))))
-        return d.drop("_ux", "_uy", "_uz", "_maxdot", "_limit", "_cands")
-
-    def with_first_fence(self, df: DataFrame, name: str, exclude: str | None = None) -> DataFrame:
-        """Add ``name``: struct(id, d) of the lowest-id campus whose fence holds the point."""
-        if not self.rows:
-            return df.withColumn(name, F.lit(None))
-        d = self._with_unit(df)
-        near = []
-        for r in self.rows:
-            reach = (self.radius(r) + self.MARGIN_M) / EARTH_RADIUS_M
-            hit = self._dot(r) >= F.lit(math.cos(min(reach, math.pi)) - 1e-12)
-            if exclude is not None:
-                hit = hit & (F.col(exclude) != F.lit(int(r.c_id)))
-            near.append(F.when(hit, self._entry(r)))
-        d = d.withColumn("_cands", F.array_compact(F.array(*near)))
-        measured = self._measured(F.col("_cands"))
-        inside = F.filter(measured, lambda c: c["d"] <= c["radius"])
-        d = d.withColumn(name, F.array_min(F.transform(
-            inside, lambda c: F.struct(c["id"].alias("id"), c["d"].alias("d")))))
-        return d.drop("_ux", "_uy", "_uz", "_cands")
-
-
-def _least(cols: list[Column]) -> Column:
-    if not cols:
-        return F.lit(None)
-    return cols[0] if len(cols) == 1 else F.least(*cols)
-
-
-def _greatest(cols: list[Column]) -> Column:
-    return cols[0] if len(cols) == 1 else F.greatest(*cols)
+def _join_cell(d: DataFrame, cells: DataFrame, size: float, small: bool) -> DataFrame:
+    cells = F.broadcast(cells) if small else cells
+    return d.withColumn("_cell", _cell(size)).join(cells, "_cell", "left").drop("_cell")
+
+
+def _measured(candidates: Column, lat: str, lng: str) -> Column:
+    """Rounded distance to each candidate campus, as an array led by the distance."""
+    return F.transform(candidates, lambda c: F.struct(
+        F.round(haversine_raw(F.col(lat), F.col(lng), c["lat"], c["lng"]), 0).cast("bigint")
+        .alias("d"), c["id"].alias("id"), c["radius"].alias("radius")))
+
+
+def with_nearest_campus(df: DataFrame, campuses: DataFrame, name: str,
+                        lat: str = "lat", lng: str = "lng") -> DataFrame:
+    """Add ``name``: struct(d, id, radius) of the nearest active campus, ties to the lower id.
+
+    Every row looks up the campuses of its own and the touching cubes of a
+    grid.  Those hold every campus within one cube's edge, so a campus found
+    within that distance is the nearest; a row without one goes on to the next
+    coarser grid.  The cost of a scan near a campus thus depends on its
+    neighbourhood, not on the number of campuses.  NULL without any campus.
+    """
+    active, small = _searchable(campuses)
+    d = _with_unit_vector(df, lat, lng).withColumn(
+        name, F.lit(None).cast("struct<d: bigint, id: bigint, radius: int>"))
+    for size in SEARCH_CELLS:
+        d = _join_cell(d, _campuses_by_cell(active, size, "_near"), size, small)
+        best = F.array_min(_measured(F.col("_near"), lat, lng))
+        d = d.withColumn("_here", F.when(F.col(name).isNull(), best))
+        sure = F.lit(size > 2.0) | (F.col("_here.d") + ROUNDING_M <= size * EARTH_RADIUS_M)
+        d = d.withColumn(name, F.coalesce(F.col(name), F.when(sure, F.col("_here")))).drop("_near", "_here")
+    return d.drop("_ux", "_uy", "_uz")
 
 
 def nearest_campus(scans: DataFrame, campuses: DataFrame) -> DataFrame:
@@ -328,90 +278,41 @@ def nearest_campus(scans: DataFrame, campuses: DataFrame) -> DataFrame:
 
     Ties go to the lower campus id (the struct compares distance, then id).
     """
-    probe = _CampusProbe(campuses, "lat", "lng")
-    d = spread_for_cpu(scans.select("scan_id", "lat", "lng").filter(both_finite("lat", "lng")))
-    d = probe.with_nearest(d, "_best")
+    d = scans.select("scan_id", "lat", "lng").filter(both_finite("lat", "lng"))
+    d = with_nearest_campus(d, campuses, "_best")
     return d.select(
         "scan_id", F.col("_best.id").alias("nearest_campus_id"),
         F.col("_best.d").alias("distance_meters"),
         (F.col("_best.d") <= F.col("_best.radius")).alias("is_inside"))
 
 
-def with_fenced_campus(df: DataFrame, campuses: DataFrame, name: str, key: str,
-                       lat: str = "lat", lng: str = "lng", exclude: str | None = None,
-                       literal_limit: int = ARRAY_MAX_ROWS) -> DataFrame:
+def with_fenced_campus(df: DataFrame, campuses: DataFrame, name: str,
+                       lat: str = "lat", lng: str = "lng", exclude: str | None = None) -> DataFrame:
     """Add ``name``: (id, distance) of the lowest-id active campus whose fence holds the point.
 
     NULL when no fence holds it.  ``exclude`` names a column whose campus id
-    is skipped; ``key`` is a column unique per row of ``df``.  With at most
-    ``literal_limit`` active campuses each row is compared in one generated
-    expression; a larger campus table is matched through a grid join instead.
-    """
-    active = campuses.filter(F.col("is_active"))
-    if active.limit(literal_limit + 1).count() <= literal_limit:
-        return _CampusProbe(campuses, lat, lng).with_first_fence(df, name, exclude)
-    hits = _fence_hits_by_grid(df.select(key, lat, lng, *([exclude] if exclude else [])),
-                               active, lat, lng)
-    if exclude:
-        hits = hits.filter(F.col("c_id") != F.col(exclude))
-    best = hits.groupBy(key).agg(F.min(F.struct(F.col("c_id").alias("id"),
-                                                F.col("_d").alias("d"))).alias(name))
-    return df.join(best, key, "left")
-
-
-# Grid cell size, in degrees, of the spatial join used for large campus tables.
-GRID_DEG = 0.05
-
-
-def _grid_cell(lat: Column, lng: Column) -> tuple[Column, Column]:
-    return (F.floor(lat / F.lit(GRID_DEG)).cast("bigint"),
-            F.floor(lng / F.lit(GRID_DEG)).cast("bigint"))
-
-
-def _campus_cells(active: DataFrame) -> DataFrame:
-    """Each active campus once per grid cell its fence (plus a margin) can reach.
-
-    A fence of a few hundred metres touches one to four cells, so the fan-out
-    is small and bounded by the radius, not by the data.
-    """
-    c = _campus_cols(active).select("c_id", "c_lat", "c_lng", "c_radius")
-    reach = ((F.coalesce(F.col("c_radius"), F.lit(DEFAULT_RADIUS_M)) + F.lit(_CampusProbe.MARGIN_M))
-             / F.lit(EARTH_RADIUS_M) * F.lit(180.0 / math.pi))
-    coslat = F.cos(F.col("c_lat") * F.lit(math.pi / 180.0))
-    near_pole = (F.abs(F.col("c_lat")) + reach >= F.lit(89.0)) | (reach / coslat >= F.lit(90.0))
-    reach_lng = F.when(near_pole, F.lit(180.0)).otherwise(reach / coslat)
-    lat_lo, lng_lo = _grid_cell(F.col("c_lat") - reach, F.col("c_lng") - reach_lng)
-    lat_hi, lng_hi = _grid_cell(F.col("c_lat") + reach, F.col("c_lng") + reach_lng)
-    cells_around = int(round(360 / GRID_DEG))
-    return (c.withColumn("cx", F.explode(F.sequence(lat_lo, lat_hi)))
-            .withColumn("_cy", F.explode(F.sequence(lng_lo, lng_hi)))
-            .withColumn("cy", F.pmod(F.col("_cy") + F.lit(cells_around // 2), F.lit(cells_around))
-                        - F.lit(cells_around // 2))
-            .drop("_cy").dropDuplicates(["c_id", "cx", "cy"]))
-
-
-def _fence_hits_by_grid(points: DataFrame, active: DataFrame, lat: str, lng: str) -> DataFrame:
-    """(point columns, c_id, _d) for every active fence holding a point, via a grid join.
-
-    Points are placed in cells by their canonical position (latitude and
-    longitude recovered from the unit vector), since the distance rule
-    treats out-of-range coordinates as the same point on the sphere.
+    is skipped.  Each campus is listed in the finest grid whose cubes are
+    wider than its fence, so the cubes around a point hold every fence that
+    can reach it.
     """
-    ux, uy, uz = _unit_col(lat, lng)
-    can_lat = F.degrees(F.asin(F.least(F.greatest(uz, F.lit(-1.0)), F.lit(1.0))))
-    can_lng = F.degrees(F.atan2(uy, ux))
-    cx, cy = _grid_cell(can_lat, can_lng)
-    p = (points.filter(both_finite(lat, lng)).withColumn("cx", cx)
-         .withColumn("cy", F.when(cy >= F.lit(int(round(180 / GRID_DEG))),
-                                  cy - F.lit(int(round(360 / GRID_DEG)))).otherwise(cy)))
-    j = p.join(_campus_cells(active), ["cx", "cy"])
-    j = j.withColumn("_d", distance_meters(lat, lng, "c_lat", "c_lng"))
-    return j.filter(F.col("_d") <= F.coalesce(F.col("c_radius"), F.lit(DEFAULT_RADIUS_M))) \
-        .drop("cx", "cy", "c_lat", "c_lng", "c_radius")
-
-
-def wrong_campus_scans(scans: DataFrame, teachers: DataFrame, campuses: DataFrame,
-                       literal_limit: int = ARRAY_MAX_ROWS) -> DataFrame:
+    active, small = _searchable(campuses)
+    d = _with_unit_vector(df, lat, lng).withColumn(
+        name, F.lit(None).cast("struct<id: bigint, d: bigint>"))
+    reach = (F.col("_reach") + ROUNDING_M) / EARTH_RADIUS_M
+    finer = 0.0
+    for size in SEARCH_CELLS:
+        fits = (reach > finer) if size > 2.0 else (reach > finer) & (reach <= size)
+        d = _join_cell(d, _campuses_by_cell(active.filter(fits), size, "_near"), size, small)
+        inside = F.filter(_measured(F.col("_near"), lat, lng), lambda c: c["d"] <= c["radius"])
+        if exclude:
+            inside = F.filter(inside, lambda c: ~c["id"].eqNullSafe(F.col(exclude)))
+        found = F.array_min(F.transform(inside, lambda c: F.struct(c["id"].alias("id"), c["d"].alias("d"))))
+        d = d.withColumn(name, F.least(F.col(name), found)).drop("_near")
+        finer = size
+    return d.drop("_ux", "_uy", "_uz")
+
+
+def wrong_campus_scans(scans: DataFrame, teachers: DataFrame, campuses: DataFrame) -> DataFrame:
     """Scans outside the teacher's own fence but inside another active campus's.
 
     One row per distinct scan id; the found campus is the lowest such id.
@@ -425,8 +326,7 @@ def wrong_campus_scans(scans: DataFrame, teachers: DataFrame, campuses: DataFram
          .join(own, F.col("own_campus_id") == F.col("o_id")))
     own_dist = distance_meters("lat", "lng", "o_lat", "o_lng")
     d = d.filter(own_dist > F.coalesce(F.col("o_radius"), F.lit(DEFAULT_RADIUS_M)))
-    d = with_fenced_campus(d, campuses, "_found", "scan_id", exclude="own_campus_id",
-                           literal_limit=literal_limit)
+    d = with_fenced_campus(d, campuses, "_found", exclude="own_campus_id")
     d = d.filter(F.col("_found").isNotNull())
     return d.select("scan_id", "teacher_id", "own_campus_id",
                     F.col("_found.id").alias("found_campus_id"),

@@ -223,7 +223,7 @@ def discover_unregistered_sites(scans: DataFrame, campuses: DataFrame,
     d = (scans.filter(both_finite("lat", "lng"))
          .select("scan_id", "teacher_id", "sender_telegram_id", "ts", "lat", "lng")
          .dropDuplicates(["scan_id"]))
-    d = (with_fenced_campus(d, campuses, "_fence", "scan_id")
+    d = (with_fenced_campus(d, campuses, "_fence")
          .filter(F.col("_fence").isNull()).drop("_fence")
          .withColumn("cx", F.floor(F.col("lat") / cell_deg).cast("bigint"))
          .withColumn("cy", F.floor(F.col("lng") / cell_deg).cast("bigint")))

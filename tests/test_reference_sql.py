@@ -121,12 +121,3 @@ REPORT_CASES = [
 def test_report_jobs_match_reference_sql(spark, small_dir, odd_dir, name, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql)
     assert_same(job(spark, odd_dir), odd_dir, sql)
-
-
-def test_grid_join_path_gives_the_same_fence_hits(spark, small_dir, odd_dir):
-    from rollcall.operators.geofence import wrong_campus_scans
-    from rollcall.sources.tables import read_table
-    for data_dir in (small_dir, odd_dir):
-        args = [read_table(spark, data_dir, n) for n in ("scans", "teachers", "campuses")]
-        assert_same(wrong_campus_scans(*args, literal_limit=0), data_dir,
-                    locations.WRONG_CAMPUS_SCANS_SQL)
