@@ -193,9 +193,9 @@ def campus_directory(campuses: DataFrame, fallback: DataFrame | None = None) ->
     return listed.unionByName(extra)
 
 
-# Edge lengths of the search grid's cubes on the unit sphere, about 1.5, 25 and
-# 400 km; the last holds the whole sphere.
-SEARCH_CELLS = (2.0 ** -12, 2.0 ** -8, 2.0 ** -4, 4.0)
+# Edge lengths of the search grid's cubes on the unit sphere, about 3 and 200 km;
+# the last holds the whole sphere.
+SEARCH_CELLS = (2.0 ** -11, 2.0 ** -5, 4.0)
 # Metres by which rounded distances may mislead the search.
 ROUNDING_M = 1.0
 
@@ -208,34 +208,35 @@ def _with_unit_vector(df: DataFrame, lat: str, lng: str) -> DataFrame:
     positions get none, so they match nothing.
     """
     p, q = F.radians(F.col(lat)), F.radians(F.col(lng))
-    return (df.withColumn("_ux", F.when(both_finite(lat, lng), F.cos(p) * F.cos(q))).withColumn("_uy", F.cos(p) * F.sin(q))
-            .withColumn("_uz", F.sin(p)))
+    return df.withColumns({"_ux": F.when(both_finite(lat, lng), F.cos(p) * F.cos(q)),
+                           "_uy": F.cos(p) * F.sin(q), "_uz": F.sin(p)})
 
 
-def _cell(size: float, dx: Column | int = 0, dy: Column | int = 0, dz: Column | int = 0) -> Column:
-    """Number of the cube holding the unit vector, moved by whole cubes."""
-    x, y, z = (F.floor((F.col(c) + F.lit(1.0)) / F.lit(size)) + 1 + d
-               for c, d in (("_ux", dx), ("_uy", dy), ("_uz", dz)))
-    return (x * F.lit(1 << 40) + y * F.lit(1 << 20) + z).cast("bigint")
+def _cell(size: float, moved: str = "") -> Column:
+    """Number of the cube holding the unit vector, ``moved`` by whole cubes (SQL array x, y, z)."""
+    x, y, z = (f"floor(({c} + 1) / {size}D) + 1" + (f" + {moved}[{i}]" if moved else "")
+               for i, c in enumerate(("_ux", "_uy", "_uz")))
+    return F.expr(f"shiftleft({x}, 40) + shiftleft({y}, 20) + {z}")
 
 
 def _campuses_by_cell(campuses: DataFrame, size: float, name: str) -> DataFrame:
-    """One row per cube: the campuses in it and in the cubes around it, as array ``name``."""
-    whole_sphere = size > 2.0
-    steps = F.array(*[F.lit(i) for i in ((0,) if whole_sphere else (-1, 0, 1))])
-    c = _with_unit_vector(campuses, "c_lat", "c_lng")
-    for axis in ("_dx", "_dy", "_dz"):
-        c = c.withColumn(axis, F.explode(steps))
-    entry = F.struct(F.col("c_id").alias("id"), F.col("c_lat").alias("lat"),
-                     F.col("c_lng").alias("lng"), F.col("_reach").alias("radius"))
-    return (c.groupBy(_cell(size, F.col("_dx"), F.col("_dy"), F.col("_dz")).alias("_cell"))
-            .agg(F.collect_list(entry).alias(name)))
+    """One row per cube: the campuses in it and in the cubes around it, as array ``name``.
+
+    ``campuses`` comes from :func:`_searchable`.
+    """
+    near = "array(0)" if size > 2.0 else "array(-1, 0, 1)"
+    moves = F.expr(f"explode(flatten(flatten(transform({near}, x -> transform({near}, "
+                   f"y -> transform({near}, z -> array(x, y, z)))))))")
+    return (campuses.withColumn("_move", moves).groupBy(_cell(size, "_move").alias("_cell"))
+            .agg(F.collect_list("_entry").alias(name)))
 
 
 def _searchable(campuses: DataFrame) -> tuple[DataFrame, bool]:
     """Active campuses with a position, and whether their grid is small enough to broadcast."""
     c = (_campus_cols(campuses.filter(F.col("is_active"))).filter(both_finite("c_lat", "c_lng"))
-         .withColumn("_reach", F.coalesce(F.col("c_radius"), F.lit(DEFAULT_RADIUS_M))))
+         .withColumn("_reach", F.coalesce(F.col("c_radius"), F.lit(DEFAULT_RADIUS_M)))
+         .withColumn("_entry", F.expr("struct(c_id AS id, c_lat AS lat, c_lng AS lng, _reach AS radius)")))
+    c = _with_unit_vector(c, "c_lat", "c_lng")
     return c, c.count() * 27 <= BROADCAST_MAX_ROWS
 
 
