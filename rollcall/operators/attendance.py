@@ -66,7 +66,8 @@ def scan_verdicts(scans: DataFrame, teachers: DataFrame, campuses: DataFrame,
     identical, so any one of them stands for the scan.  ``keep`` names
     further scan columns passed through.
     """
-    s = scans.select("scan_id", "teacher_id", "ts", "kind", "lat", "lng", "qr_code", *keep)
+    s = scans.select("scan_id", "teacher_id", "ts", "kind", "lat", "lng", "qr_code",
+                     *[c for c in keep if c != "qr_code"])
     if dedupe:
         s = s.dropDuplicates(["scan_id"])
     t = broadcast_if_small(teachers.select(

@@ -144,18 +144,18 @@ def shared_sender_share(verdicts: DataFrame, scans: DataFrame, min_teachers: int
 
     A shared account sent scans for ``min_teachers`` or more teachers over
     the whole table (as :func:`shared_sender_accounts` finds them).  The
-    campus is the teacher's; the day is the date of the scan.
+    campus is the teacher's; the day is the date of the scan.  ``verdicts``
+    carries each scan's ``sender_telegram_id``.
     """
     shared = (scans.filter(F.col("sender_telegram_id").isNotNull())
               .groupBy("sender_telegram_id")
               .agg(F.count_distinct("teacher_id").alias("_t"))
               .filter(F.col("_t") >= min_teachers).select("sender_telegram_id")
               .withColumn("_shared", F.lit(True)))
-    senders = scans.select("scan_id", "sender_telegram_id").dropDuplicates(["scan_id"])
     acc = (verdicts.filter(F.col("reason").isNull() & (F.col("kind") == "in"))
-           .select("scan_id", F.col("teacher_campus_id").alias("campus_id"),
+           .select("sender_telegram_id", F.col("teacher_campus_id").alias("campus_id"),
                    F.to_date("ts").alias("date"))
-           .join(senders, "scan_id", "left").join(shared, "sender_telegram_id", "left"))
+           .join(shared, "sender_telegram_id", "left"))
     out = acc.groupBy("campus_id", "date").agg(
         F.count(F.lit(1)).alias("check_ins"),
         F.count_if(F.coalesce(F.col("_shared"), F.lit(False))).alias("shared_sender_check_ins"))

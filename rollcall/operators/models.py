@@ -2,12 +2,14 @@
 unregistered sites and unusual scans.
 
 Each is a distributed Spark job: features and statistics are aggregations,
-the risk model is Spark ML logistic regression, and the centre estimate is
-Weiszfeld's iteration where every step is one aggregation over all points.
+the risk model is Spark ML logistic regression, and the centre estimate closes
+in on the optimum with one aggregation over all points per step.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -41,8 +43,8 @@ def risk_features(logs: DataFrame) -> DataFrame:
 
     Per teacher: late and present days so far, the late share of the last
     ten logs, whether the previous log was late and the typical arrival
-    time so far; per campus: the late share of all earlier days; and the
-    weekday.  Windows run per teacher over one row per day, and per campus
+    time so far; per campus: the late share and the mean arrival time of all
+    earlier days; and the weekday.  Windows run per teacher over one row per day, and per campus
     over one summary row per day.
     """
     d = first_by_id(logs.select("id", "teacher_id", "date", "campus_id", "status", "check_in_at"),
@@ -63,15 +65,16 @@ def risk_features(logs: DataFrame) -> DataFrame:
          .withColumn("_arr", F.avg("_arrive").over(before))
          .withColumn("prev_late", F.coalesce(F.lag("_late").over(ordered), F.lit(0.0))))
     per_day = (d.groupBy("campus_id", "date")
-               .agg(F.sum("_present").alias("_cp"), F.sum("_late").alias("_cl")))
+               .agg(F.sum("_present").alias("_cp"), F.sum("_late").alias("_cl"),
+                    F.sum("_arrive").alias("_ca"), F.count("_arrive").alias("_cn")))
     cw = (Window.partitionBy("campus_id").orderBy("date")
           .rowsBetween(Window.unboundedPreceding, -1))
     per_day = per_day.select("campus_id", "date",
                              ((_cum(F.col("_cl"), cw) + 1.0) / (_cum(F.col("_cp"), cw) + 2.0))
-                             .alias("campus_rate"))
-    campus_arrival = d.groupBy("campus_id").agg(F.avg("_arrive").alias("_campus_arr"))
-    d = d.join(per_day, ["campus_id", "date"], "left").join(
-        broadcast_if_small(campus_arrival), "campus_id", "left")
+                             .alias("campus_rate"),
+                             F.try_divide(F.sum("_ca").over(cw), F.sum("_cn").over(cw))
+                             .alias("_campus_arr"))
+    d = d.join(per_day, ["campus_id", "date"], "left")
     campus_rate = F.coalesce(F.col("campus_rate"), F.lit(0.5))
     d = (d.withColumn("campus_rate", campus_rate)
          .withColumn("teacher_rate", (F.col("_l") + RATE_PRIOR * campus_rate)
@@ -109,10 +112,9 @@ def late_risk_scores(logs: DataFrame, train_start: str, train_end: str,
 # ---------------------------------------------------------- campus centres
 
 CENTRE_RADIUS_M = 500
-# Weiszfeld stops when no estimate moves more than this; the result is then
-# well within the 1 m the settings panel needs.
-CENTRE_TOLERANCE_M = 0.02
-CENTRE_MAX_STEPS = 500
+# Width of the area known to hold the best centre at which the search ends; the
+# settings panel needs 1 m.
+CENTRE_TOLERANCE_M = 0.5
 
 
 def centre_points(scans: DataFrame, teachers: DataFrame, campuses: DataFrame,
@@ -137,55 +139,83 @@ def centre_points(scans: DataFrame, teachers: DataFrame, campuses: DataFrame,
             .select("campus_id", "c_lat", "c_lng", "w", x.alias("x"), y.alias("y")))
 
 
-def geometric_medians(spark: SparkSession, points: DataFrame,
-                      tolerance_m: float = CENTRE_TOLERANCE_M,
-                      max_steps: int = CENTRE_MAX_STEPS) -> DataFrame:
-    """Weiszfeld iteration per campus on local (x, y) metres.
+def _centroid(area: list) -> tuple:
+    """Centre of gravity of a convex polygon; the mean corner when it has no width."""
+    x0, y0 = area[0]
+    total = cx = cy = 0.0
+    for (ax, ay), (bx, by) in zip(area, area[1:] + area[:1]):
+        cross = (ax - x0) * (by - y0) - (bx - x0) * (ay - y0)
+        total += cross
+        cx += cross * (ax + bx + x0) / 3
+        cy += cross * (ay + by + y0) / 3
+    if abs(total) < 1e-9:
+        return sum(p[0] for p in area) / len(area), sum(p[1] for p in area) / len(area)
+    return cx / total, cy / total
+
+
+def _cut(area: list, x: float, y: float, gx: float, gy: float) -> list:
+    """The part of a convex polygon that does not lie uphill of (x, y)."""
+    kept = []
+    for (ax, ay), (bx, by) in zip(area, area[1:] + area[:1]):
+        a, b = (ax - x) * gx + (ay - y) * gy, (bx - x) * gx + (by - y) * gy
+        if a <= 0:
+            kept.append((ax, ay))
+        if a * b < 0:
+            kept.append((ax + (bx - ax) * a / (a - b), ay + (by - ay) * a / (a - b)))
+    return kept or [(x, y)]
 
-    The driver keeps only one estimate per campus; each step is a single
-    aggregation over all points, so a campus with many points is summed by
-    many tasks.  Stops when no estimate moves more than ``tolerance_m``.
+
+def _width(area: list) -> float:
+    """Diagonal of the polygon's bounding box."""
+    xs, ys = zip(*area)
+    return math.hypot(max(xs) - min(xs), max(ys) - min(ys))
+
+
+def geometric_medians(spark: SparkSession, points: DataFrame,
+                      tolerance_m: float = CENTRE_TOLERANCE_M) -> DataFrame:
+    """Position (``ex``, ``ey``) with the smallest sum of distances, per campus.
+
+    The sum is convex: it is no smaller than at a probed position anywhere
+    uphill of it, so each probe cuts that side off the area that can hold the
+    optimum.  Every step probes a few positions of all campuses in one
+    aggregation over the points.  A campus is done when the remaining area is
+    narrower than ``tolerance_m``, or when the pull at a probe is no stronger
+    than the weight of the points lying on it, which proves it optimal.  The
+    driver holds one small polygon per campus.
     """
     points = reliable_checkpoint(points)
-    # Start from the coordinate-wise median, which stray points move far less
-    # than the mean, so fewer passes are needed.
-    est = (points.groupBy("campus_id")
-           .agg(F.percentile_approx("x", 0.5, 1000).cast("double").alias("ex"),
-                F.percentile_approx("y", 0.5, 1000).cast("double").alias("ey"),
-                F.sum("w").alias("n")))
-    rows = est.collect()
-    for _ in range(max_steps):
-        cur = spark.createDataFrame([(r["campus_id"], r["ex"], r["ey"], r["n"]) for r in rows],
-                                    "campus_id bigint, ex double, ey double, n bigint")
-        d = points.join(F.broadcast(cur), "campus_id")
-        dist = F.sqrt((F.col("x") - F.col("ex")) ** 2 + (F.col("y") - F.col("ey")) ** 2)
-        at = dist < 1e-9
-        inv = F.when(at, F.lit(0.0)).otherwise(F.col("w") / dist)
-        step = d.groupBy("campus_id", "ex", "ey", "n").agg(
-            F.sum(inv * F.col("x")).alias("sx"), F.sum(inv * F.col("y")).alias("sy"),
-            F.sum(inv).alias("si"), F.sum(F.when(at, F.col("w")).otherwise(0)).alias("coinc"),
-            F.sum(inv * (F.col("x") - F.col("ex"))).alias("rx"),
-            F.sum(inv * (F.col("y") - F.col("ey"))).alias("ry"))
-        new_rows, moved = [], 0.0
-        for r in step.collect():
-            if r["si"] == 0:
-                nx, ny = r["ex"], r["ey"]
-            else:
-                tx, ty = r["sx"] / r["si"], r["sy"] / r["si"]
-                # Vardi-Zhang correction when the estimate sits on a data point.
-                rnorm = (r["rx"] ** 2 + r["ry"] ** 2) ** 0.5
-                if r["coinc"] > 0 and rnorm > 0:
-                    gamma = min(1.0, r["coinc"] / rnorm)
-                    nx = (1 - gamma) * tx + gamma * r["ex"]
-                    ny = (1 - gamma) * ty + gamma * r["ey"]
-                else:
-                    nx, ny = tx, ty
-            moved = max(moved, ((nx - r["ex"]) ** 2 + (ny - r["ey"]) ** 2) ** 0.5)
-            new_rows.append({"campus_id": r["campus_id"], "ex": nx, "ey": ny, "n": r["n"]})
-        rows = new_rows
-        if moved < tolerance_m:
+    box = points.groupBy("campus_id").agg(
+        F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"),
+        F.max("y").alias("y1"), F.sum("w").alias("n")).collect()
+    total = {r["campus_id"]: r["n"] for r in box}
+    areas = {r["campus_id"]: [(r["x0"], r["y0"]), (r["x1"], r["y0"]), (r["x1"], r["y1"]),
+                              (r["x0"], r["y1"])] for r in box}
+    dx, dy = F.col("x") - F.col("px"), F.col("y") - F.col("py")
+    far = F.sqrt(dx * dx + dy * dy)
+    while True:
+        probes = []
+        for campus, area in areas.items():
+            if _width(area) > tolerance_m:
+                cx, cy = _centroid(area)
+                # The middle, and halfway to the corners furthest out.
+                corners = {min(area), max(area), min(area, key=lambda p: p[1]),
+                           max(area, key=lambda p: p[1])}
+                probes += [(campus, cx, cy)] + [(campus, (cx + x) / 2, (cy + y) / 2)
+                                                for x, y in sorted(corners)]
+        if not probes:
             break
-    return spark.createDataFrame([(r["campus_id"], r["ex"], r["ey"], r["n"]) for r in rows],
+        at = broadcast_if_small(spark.createDataFrame(probes, "campus_id bigint, px double, py double"))
+        pulls = points.join(at, "campus_id").groupBy("campus_id", "px", "py").agg(
+            F.sum(F.when(far > 0, -F.col("w") * dx / far).otherwise(0.0)).alias("gx"),
+            F.sum(F.when(far > 0, -F.col("w") * dy / far).otherwise(0.0)).alias("gy"),
+            F.sum(F.when(far > 0, 0).otherwise(F.col("w"))).alias("on_it"))
+        for r in pulls.collect():
+            campus, x, y = r["campus_id"], r["px"], r["py"]
+            if math.hypot(r["gx"], r["gy"]) <= r["on_it"] + 1e-12 * total[campus]:
+                areas[campus] = [(x, y)]
+            elif len(areas[campus]) > 1:
+                areas[campus] = _cut(areas[campus], x, y, r["gx"], r["gy"])
+    return spark.createDataFrame([(c, *_centroid(area), total[c]) for c, area in areas.items()],
                                  "campus_id bigint, ex double, ey double, n bigint")
 
 
@@ -260,7 +290,7 @@ def discover_unregistered_sites(scans: DataFrame, campuses: DataFrame,
 
 # ------------------------------------------------------------ unusual scans
 
-def scan_anomaly_scores(verdicts: DataFrame, scans: DataFrame) -> DataFrame:
+def scan_anomaly_scores(verdicts: DataFrame, campuses: DataFrame) -> DataFrame:
     """How unusual each distinct scan is for its teacher, by part and in total.
 
     * place: distance beyond the fence of the teacher's campus, in radii
@@ -271,13 +301,17 @@ def scan_anomaly_scores(verdicts: DataFrame, scans: DataFrame) -> DataFrame:
       account (a missing sender counts as its own account);
     * code: one minus the share of the teacher's scans with this QR text.
 
-    Teacher profiles are aggregations joined back on the teacher (adaptive
+    ``verdicts`` carries the scan's sender and code as well.  Teacher profiles
+    are aggregations joined back on the teacher (adaptive
     execution splits the join for a very busy account).
     """
     v = verdicts.select("scan_id", "teacher_id", "ts", "kind", "lat", "lng",
-                        "distance_meters", "reason")
-    extra = scans.select("scan_id", "sender_telegram_id", "qr_code").dropDuplicates(["scan_id"])
-    d = v.join(extra, "scan_id").withColumn("_sod", seconds_of_day("ts") / 3600.0) \
+                        "distance_meters", "reason", "teacher_campus_id",
+                        "sender_telegram_id", "qr_code")
+    fences = broadcast_if_small(campuses.select(F.col("id").alias("teacher_campus_id"),
+                                                F.col("gps_radius_meters").alias("_radius")))
+    v = v.join(fences, "teacher_campus_id", "left")
+    d = v.withColumn("_sod", seconds_of_day("ts") / 3600.0) \
         .withColumn("_sender", F.coalesce("sender_telegram_id", F.lit("<none>"))) \
         .withColumn("_code", F.coalesce("qr_code", F.lit("<none>")))
     ok_pos = both_finite("lat", "lng")
@@ -293,7 +327,7 @@ def scan_anomaly_scores(verdicts: DataFrame, scans: DataFrame) -> DataFrame:
     codes = d.groupBy("teacher_id", "_code").agg(F.count(F.lit(1)).alias("_nc"))
     d = (d.join(prof, "teacher_id").join(timing, ["teacher_id", "kind"])
          .join(senders, ["teacher_id", "_sender"]).join(codes, ["teacher_id", "_code"]))
-    fence = F.lit(float(DEFAULT_RADIUS_M))
+    fence = F.coalesce(F.col("_radius"), F.lit(DEFAULT_RADIUS_M)).cast("double")
     beyond = F.greatest(F.coalesce(F.col("distance_meters").cast("double"), F.lit(0.0)) - fence,
                         F.lit(0.0))
     usual = distance_meters("lat", "lng", "_lat0", "_lng0").cast("double")

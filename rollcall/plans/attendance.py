@@ -2,7 +2,7 @@
 incremental form, strikes and the dashboard.
 
 Result tables of daily logs are written partitioned by ``date`` with dynamic
-partition overwrite, so a rerun replaces exactly the days it produced and
+partition overwrite, so a rerun replaces exactly the days it closes and
 readers prune to the days they ask for.
 """
 
@@ -92,36 +92,61 @@ def _read_logs(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _write_days(days: DataFrame, path: str) -> None:
-    (days.select(*att.LOG_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
+    (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(path))
 
 
 def _span_filter(df: DataFrame, start: str, end: str) -> DataFrame:
     return df.filter(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
+def _replace_days(days: DataFrame, path: str, start: str, end: str) -> None:
+    """Make ``days`` the whole content of the dates ``start``..``end`` stored at ``path``.
+
+    Dates with rows are overwritten as partitions.  A stored date that has no
+    rows any more is overwritten with an empty file, so nothing old remains.
+    Other dates stay as they are.  ``days`` is read again for a stored table:
+    pass rows that were kept or written before.
+    """
+    spark, emptied = days.sparkSession, []
+    try:
+        stored = _span_filter(spark.read.schema("date date").parquet(path), start, end).distinct()
+    except AnalysisException:
+        stored = None
+    if stored is not None:
+        # At most one row per day of the span.
+        emptied = stored.join(days.select("date").distinct(), "date", "left_anti").collect()
+    _write_days(days, path)
+    for row in emptied:
+        (days.limit(0).drop("date").write.mode("overwrite")
+         .parquet(f"{path}/date={row['date'].isoformat()}"))
+
+
 def close_span(spark: SparkSession, scans: DataFrame, teachers: DataFrame, campuses: DataFrame,
                logs: DataFrame, start: str, end: str, as_of_wall: str,
                logs_path: str, quarantine_path: str) -> DataFrame:
     """Close days ``start``..``end`` into ``logs_path``; rejected scans to quarantine.
 
     The scan verdicts are computed once and kept (memory, spilling to disk)
-    for both outputs.  A teacher-day already in ``logs_path`` keeps its id
-    on a rerun; then the new rows are checkpointed before the overwrite, so
-    the job never overwrites files it is still reading.
+    for both outputs.  Both tables are stored by date and a rerun replaces
+    every day of the span.  A teacher-day already in ``logs_path`` keeps its
+    id; then the new rows are checkpointed before the overwrite, so the job
+    never overwrites files it is still reading.
     """
     verdicts = att.scan_verdicts(scans.filter(att.in_days("ts", start, end)), teachers,
                                  campuses).persist(StorageLevel.MEMORY_AND_DISK)
-    (verdicts.filter(F.col("reason").isNotNull())
-     .select("scan_id", "teacher_id", "ts", "kind", "lat", "lng", "campus_id",
-             "distance_meters", "reason", "status")
-     .write.mode("overwrite").parquet(quarantine_path))
+    rejected = verdicts.filter(F.col("reason").isNotNull()).select(
+        "scan_id", "teacher_id", "ts", "kind", "lat", "lng", "campus_id", "distance_meters",
+        "reason", "status", F.to_date("ts").alias("date"))
+    _replace_days(rejected, quarantine_path, start, end)
     floor = int(logs.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
     days = att.days_from_verdicts(verdicts, teachers, start, end, wall_clock(as_of_wall), floor)
     previous = _read_logs(spark, logs_path)
     if previous is not None:
-        days = reliable_checkpoint(att.keep_ids(days, previous, floor))
-    _write_days(days, logs_path)
+        top = int(previous.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+        days = reliable_checkpoint(
+            att.keep_ids(days, _span_filter(previous, start, end), floor, top))
+    _replace_days(days.select(*att.LOG_COLUMNS), logs_path, start, end)
     verdicts.unpersist()
     return _span_filter(spark.read.schema(CLOSED_LOGS).parquet(logs_path), start, end) \
         .select(*att.LOG_COLUMNS)
@@ -133,7 +158,7 @@ def close_attendance_days(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "scans", "teachers", "campuses", "attendance_logs")
     return close_span(spark, scans, teachers, campuses, logs, SPAN_START, SPAN_END, CLOSE_AS_OF,
                       output_dir(spark, data_dir, "closed_days"),
-                      output_dir(spark, data_dir, "scan_quarantine"))
+                      output_dir(spark, data_dir, "rejected_scans"))
 
 
 def _read_mark(spark: SparkSession, path: str):
@@ -156,8 +181,7 @@ def apply_increment(spark: SparkSession, scans: DataFrame, teachers: DataFrame,
 
     Only scans with ``received_at`` above the stored high-water mark are
     read to find the touched (teacher, day) keys.  Those keys are recomputed
-    from all their scans (a semi-join, which prunes to the touched days when
-    scans are stored by date) and merged into the logs by key: a key already
+    from all their scans (read from the range of touched dates only) and merged into the logs by key: a key already
     present keeps its id, a new key is numbered above the previous maximum.
     With no new scans nothing changes.
     """
@@ -169,7 +193,9 @@ def apply_increment(spark: SparkSession, scans: DataFrame, teachers: DataFrame,
     if touched.isEmpty():
         return _span_filter(spark.read.schema(CLOSED_LOGS).parquet(state_path), start, end)
     new_mark = fresh.agg(F.max("received_at").alias("m"))
-    affected = (scans.withColumn("date", F.to_date("ts"))
+    first, last = touched.agg(F.min("date"), F.max("date")).first()
+    affected = (scans.filter(att.in_days("ts", first.isoformat(), last.isoformat()))
+                .withColumn("date", F.to_date("ts"))
                 .join(touched, ["teacher_id", "date"], "left_semi").drop("date"))
     verdicts = att.scan_verdicts(affected, teachers, campuses)
     present = att.present_days(verdicts, wall_clock(as_of_wall))
@@ -196,20 +222,21 @@ def apply_increment(spark: SparkSession, scans: DataFrame, teachers: DataFrame,
 
 
 def incremental_close_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close the span as of an earlier mark, then merge the scans received since.
+    """Merge the scans received since the last run into the stored daily logs.
 
-    The first step stands for the previous nightly run (scans received up
-    to the mark); the second is the incremental job itself.
+    Without a stored mark there is no earlier run: the span is first closed
+    as of ``INCREMENT_MARK``.  A later call goes on from the mark it finds.
     """
     scans, teachers, campuses, logs = _tables(
         spark, data_dir, "scans", "teachers", "campuses", "attendance_logs")
     state = output_dir(spark, data_dir, "incremental/logs")
     mark_path = output_dir(spark, data_dir, "incremental/high_water_mark")
-    earlier = scans.filter(F.col("received_at") <= utc_instant(INCREMENT_MARK))
-    days, _ = att.close_days(earlier, teachers, campuses, logs, SPAN_START, SPAN_END,
-                             wall_clock(CLOSE_AS_OF))
-    (days.select(*att.LOG_COLUMNS).write.mode("overwrite").partitionBy("date").parquet(state))
-    _write_mark(spark, mark_path, spark.range(1).select(utc_instant(INCREMENT_MARK).alias("m")))
+    if _read_mark(spark, mark_path) is None:
+        earlier = scans.filter(F.col("received_at") <= utc_instant(INCREMENT_MARK))
+        days, _ = att.close_days(earlier, teachers, campuses, logs, SPAN_START, SPAN_END,
+                                 wall_clock(CLOSE_AS_OF))
+        days.select(*att.LOG_COLUMNS).write.mode("overwrite").partitionBy("date").parquet(state)
+        _write_mark(spark, mark_path, spark.range(1).select(utc_instant(INCREMENT_MARK).alias("m")))
     return apply_increment(spark, scans, teachers, campuses, logs, state, mark_path)
 
 

@@ -17,10 +17,10 @@ SCORE_START, SCORE_END = "2026-02-16", "2026-02-27"
 SAMPLE_SEED = 7
 
 
-def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _verdicts(spark: SparkSession, data_dir: str, keep: tuple = ()) -> DataFrame:
     return scan_verdicts(read_table(spark, data_dir, "scans"),
                          read_table(spark, data_dir, "teachers"),
-                         read_table(spark, data_dir, "campuses"))
+                         read_table(spark, data_dir, "campuses"), keep=keep)
 
 
 def approx_daily_unique_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +66,14 @@ def discover_unregistered_sites(spark: SparkSession, data_dir: str) -> DataFrame
 
 def scan_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-scan unusualness for its teacher in place, time, sender and code."""
-    return md.scan_anomaly_scores(_verdicts(spark, data_dir), read_table(spark, data_dir, "scans"))
+    return md.scan_anomaly_scores(_verdicts(spark, data_dir, ("sender_telegram_id", "qr_code")),
+                                  read_table(spark, data_dir, "campuses"))
 
 
 def shared_sender_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campus and day: check-ins sent from accounts that scan for several teachers."""
-    return fr.shared_sender_share(_verdicts(spark, data_dir).select("scan_id", "reason", "kind", "ts",
-                                                   "teacher_campus_id"),
-                 read_table(spark, data_dir, "scans"))
+    return fr.shared_sender_share(_verdicts(spark, data_dir, ("sender_telegram_id",)),
+                                  read_table(spark, data_dir, "scans"))
 
 
 def fence_radius_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:

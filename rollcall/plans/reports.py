@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.operators import fraud as fr
 from rollcall.operators import reports as rp
 from rollcall.plans import sqltext as sq
-from rollcall.session import output_dir
+from rollcall.session import output_dir, reliable_checkpoint
 from rollcall.sources.tables import read_table
 
 HISTORY_START, HISTORY_END = "2026-02-01", "2026-02-27"
@@ -34,19 +35,37 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.monthly_summary(_logs(spark, data_dir))
 
 
-def write_payroll(report: DataFrame, path: str) -> None:
-    """Write the payroll report by month and campus, replacing only those partitions."""
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month", "campus_id").parquet(path))
+def write_payroll(report: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Write the payroll report by month and campus, replacing only those partitions.
+
+    ``file_format`` is ``parquet``, or ``csv`` for files a spreadsheet opens.
+    """
+    (report.write.mode("overwrite").format(file_format).option("header", True)
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month", "campus_id").save(path))
+
+
+def export_payroll(report: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Write the report and return the partitions just written, read back.
+
+    Partitions of earlier exports stay in the folder but are not returned.
+    """
+    spark = report.sparkSession
+    report = report.persist()
+    write_payroll(report, path, file_format)
+    parts = reliable_checkpoint(report.select(
+        F.col("month").alias("_month"), F.col("campus_id").alias("_campus")).distinct())
+    report.unpersist()
+    stored = spark.read.schema(PAYROLL_SCHEMA).format(file_format).option("header", True).load(path)
+    return stored.join(parts, stored.month.eqNullSafe(parts["_month"])
+                       & stored.campus_id.eqNullSafe(parts["_campus"]), "left_semi") \
+        .select(*PAYROLL_COLUMNS)
 
 
 def export_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the monthly payroll report as files and return it read back."""
     report = rp.payroll_report(rp.monthly_summary(_logs(spark, data_dir)),
                                read_table(spark, data_dir, "teachers"))
-    path = output_dir(spark, data_dir, "payroll_report")
-    write_payroll(report, path)
-    return spark.read.schema(PAYROLL_SCHEMA).parquet(path).select(*PAYROLL_COLUMNS)
+    return export_payroll(report, output_dir(spark, data_dir, "payroll_report"))
 
 
 def attendance_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Spark session settings and the shared output area.
 
 Jobs that write tables (result tables, quarantines, stream sinks and their
-checkpoints) put them below the folder the cluster names in
-``spark.checkpoint.dir``.  On a cluster that folder is shared storage, so a
-lost executor or a restarted driver finds the same files again.
+checkpoints) put them below the folder named by ``spark.rollcall.results.dir``.
+Later runs build on these tables (daily logs keep their ids), so name durable
+storage there.  Without that setting they go below ``spark.checkpoint.dir``,
+which operators may clear.  On a cluster both are shared storage, so a lost
+executor or a restarted driver finds the same files again.
 """
 
 from __future__ import annotations
@@ -14,6 +16,9 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Setting that names the folder of the result tables.
+RESULTS_DIR_CONF = "spark.rollcall.results.dir"
+
 # Settings every rollcall job relies on.  Adaptive execution re-plans joins
 # at run time (broadcasting a side that turned out small, splitting skewed
 # partitions such as the shared front-desk account's scans) and coalesces
@@ -83,4 +88,5 @@ def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     digest of the input path.
     """
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return posixpath.join(checkpoint_root(spark), "rollcall", digest, name)
+    root = spark.conf.get(RESULTS_DIR_CONF, None) or checkpoint_root(spark)
+    return posixpath.join(root.rstrip("/"), "rollcall", digest, name)

@@ -124,6 +124,33 @@ def test_late_risk_separates_late_arrivals(spark, request, which):
     assert len(ids) == len(set(ids))
 
 
+def test_risk_features_ignore_later_logs(spark, small_dir):
+    from rollcall.operators.models import RISK_FEATURES, risk_features
+    logs = spark.read.parquet(f"{small_dir}/attendance_logs.parquet")
+    later = F.col("date") >= "2026-02-16"
+    moved = logs.withColumn("check_in_at", F.when(later, F.col("check_in_at") + F.expr("INTERVAL 3 HOURS"))
+                            .otherwise(F.col("check_in_at")))
+    day = F.col("date") <= "2026-02-16"
+    before, after = ({r["id"]: tuple(r) for r in risk_features(x).filter(day).select("id", *RISK_FEATURES)
+                      .collect()} for x in (logs, moved))
+    assert before and set(before) == set(after)
+    for i, row in before.items():
+        assert np.allclose(row, after[i], atol=1e-9)
+
+
+def test_geometric_median_on_known_layouts(spark):
+    from rollcall.operators.models import geometric_medians
+    # Campus 1: the heavy point is just optimal, in a very flat sum.  Campus 2:
+    # one point.  Campus 3: two heavy points on a line.  Campus 4: a square.
+    points = [(1, 0.0, 0.0, 10), (1, 346.41, 200.0, 10), (1, -346.41, 200.0, 10), (2, 7.0, -3.0, 4),
+              (3, -100.0, 0.0, 3), (3, 300.0, 0.0, 1),
+              (4, 0.0, 0.0, 1), (4, 400.0, 0.0, 1), (4, 0.0, 400.0, 1), (4, 400.0, 400.0, 1)]
+    df = spark.createDataFrame(points, "campus_id long, x double, y double, w long")
+    got = {r["campus_id"]: (r["ex"], r["ey"], r["n"]) for r in geometric_medians(spark, df).collect()}
+    for campus, (x, y, n) in {1: (0, 0, 30), 2: (7, -3, 4), 3: (-100, 0, 4), 4: (200, 200, 4)}.items():
+        assert math.hypot(got[campus][0] - x, got[campus][1] - y) < 1 and got[campus][2] == n
+
+
 def _sphere_sum(lat, lng, pts, w):
     p1, p2 = np.radians(lat), np.radians(pts[:, 0])
     dlat = p2 - p1
