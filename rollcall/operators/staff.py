@@ -32,32 +32,36 @@ def normalize_phones(teachers: DataFrame) -> DataFrame:
     return teachers.select("id", phone.alias("phone"), is_valid_phone(phone).alias("phone_valid"))
 
 
-def validate_logins(attempts: DataFrame) -> DataFrame:
+def validate_logins(attempts: DataFrame, keep: tuple = ()) -> DataFrame:
     """Login form checks: phone format and a non-empty password.
 
-    The password itself never leaves this function.
+    The password itself never leaves this function.  ``keep`` names further
+    columns of the attempts passed through.
     """
     phone = strip_all_whitespace("phone")
     phone_ok = is_valid_phone(phone)
     password_ok = F.coalesce(F.col("password") != "", F.lit(False))
     return attempts.select(
         "attempt_id", phone.alias("phone"), phone_ok.alias("phone_ok"),
-        password_ok.alias("password_ok"), (phone_ok & password_ok).alias("valid"))
+        password_ok.alias("password_ok"), (phone_ok & password_ok).alias("valid"), *keep)
 
 
-def phone_holders(teachers: DataFrame) -> DataFrame:
+def phone_holders(teachers: DataFrame, *profile: str) -> DataFrame:
     """One row per whitespace-free phone: lowest holder id, its flag, holder count.
 
-    An aggregation, so map-side combining keeps a phone held many times from
-    landing whole in one task.
+    ``profile`` names further columns of that holder.  An aggregation, so
+    map-side combining keeps a phone held many times from landing whole in
+    one task.
     """
-    return (teachers.select(strip_all_whitespace("phone").alias("phone_key"), "id", "is_active")
+    return (teachers.select(strip_all_whitespace("phone").alias("phone_key"), "id", "is_active",
+                            *profile)
             .filter(F.col("phone_key").isNotNull())
             .groupBy("phone_key")
-            .agg(F.min(F.struct("id", "is_active")).alias("_h"),
+            .agg(F.min(F.struct("id", "is_active", *profile)).alias("_h"),
                  F.count(F.lit(1)).alias("holders"))
             .select("phone_key", F.col("_h.id").alias("holder_id"),
-                    F.col("_h.is_active").alias("holder_active"), "holders"))
+                    F.col("_h.is_active").alias("holder_active"), "holders",
+                    *[F.col(f"_h.{c}").alias(c) for c in profile]))
 
 
 def lookup_teachers_by_phone(attempts: DataFrame, teachers: DataFrame) -> DataFrame:
@@ -75,13 +79,9 @@ def audit_logins(attempts: DataFrame, teachers: DataFrame) -> DataFrame:
     Order: invalid_input, unknown_phone, inactive (whatever the password
     check said), bad_credentials, ok.  Profile columns only for ok.
     """
-    checks = validate_logins(attempts).select("attempt_id", "phone", "valid")
-    base = attempts.select("attempt_id", "attempted_at", "credential_ok").join(checks, "attempt_id")
-    holders = phone_holders(teachers)
-    profile = teachers.select(F.col("id").alias("holder_id"), "full_name",
-                              F.col("position").alias("role"), "campus_id")
-    d = (base.join(holders, base.phone == holders.phone_key, "left")
-         .join(profile, "holder_id", "left"))
+    checks = validate_logins(attempts, keep=("attempted_at", "credential_ok"))
+    holders = phone_holders(teachers, "full_name", "position", "campus_id")
+    d = checks.join(holders, checks.phone == holders.phone_key, "left")
     outcome = (F.when(~F.col("valid"), F.lit("invalid_input"))
                .when(F.col("holder_id").isNull(), F.lit("unknown_phone"))
                .when(~F.col("holder_active"), F.lit("inactive"))
@@ -93,7 +93,7 @@ def audit_logins(attempts: DataFrame, teachers: DataFrame) -> DataFrame:
         "attempt_id", "attempted_at", "outcome",
         F.when(F.col("outcome") != "invalid_input", F.col("holder_id")).alias("teacher_id"),
         F.when(ok, F.col("full_name")).alias("full_name"),
-        F.when(ok, F.col("role")).alias("role"),
+        F.when(ok, F.col("position")).alias("role"),
         F.when(ok, F.col("campus_id")).alias("campus_id"))
 
 
@@ -122,7 +122,8 @@ def validate_registrations(parsed: DataFrame) -> DataFrame:
         errors.alias("errors"), (F.size(errors) == 0).alias("valid"))
 
 
-def decide_signups(parsed: DataFrame, teachers: DataFrame, campuses: DataFrame) -> DataFrame:
+def decide_signups(parsed: DataFrame, teachers: DataFrame, campuses: DataFrame,
+                   last_id: int | None = None) -> DataFrame:
     """Outcome and new id of every sign-up request, handled in ``seq`` order.
 
     The sequential rule needs no loop: a request is *storable* when it
@@ -131,6 +132,9 @@ def decide_signups(parsed: DataFrame, teachers: DataFrame, campuses: DataFrame)
     with that phone is a duplicate; an earlier one keeps its own error.  A
     failed request reserves nothing.  New ids follow ``seq`` above the
     current maximum.  The rows keep the request fields for the new account.
+
+    With ``last_id``, the highest id in use, ``teachers`` need only hold the
+    accounts whose phones are asked for.
     """
     campus_ids = broadcast_if_small(campuses.select(F.col("id").alias("_campus")))
     taken = teachers.select(strip_all_whitespace("phone").alias("phone_key")).distinct() \
@@ -156,15 +160,19 @@ def decide_signups(parsed: DataFrame, teachers: DataFrame, campuses: DataFrame)
                .otherwise(F.lit(CONSTRAINT_VIOLATION)))
     d = d.withColumn("outcome", outcome).drop("password", "_campus", "_taken", "_storable",
                                               "_win_seq", "phone_key")
-    start = teachers.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    start = highest_id(teachers) if last_id is None else last_id
     created = assign_ids(d.filter(F.col("outcome") == CREATED),
-                         F.lit(int(start)).cast("bigint"),
+                         F.lit(start).cast("bigint"),
                          F.floor(F.col("seq") / F.lit(1 << 20)), ["seq"], "teacher_id")
     others = d.filter(F.col("outcome") != CREATED) \
         .withColumn("teacher_id", F.lit(None).cast("bigint"))
     return created.unionByName(others)
 
 
+def highest_id(teachers: DataFrame) -> int:
+    return int(teachers.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"])
+
+
 def signup_outcomes(decided: DataFrame) -> DataFrame:
     return decided.select("seq", "outcome", "teacher_id")
 
@@ -181,9 +189,10 @@ def new_accounts(decided: DataFrame) -> DataFrame:
          else F.lit(None).cast("timestamp")).alias("created_at"))
 
 
-def onboard_teachers(parsed: DataFrame, teachers: DataFrame, campuses: DataFrame):
+def onboard_teachers(parsed: DataFrame, teachers: DataFrame, campuses: DataFrame,
+                     last_id: int | None = None):
     """``(outcomes, new_teachers)`` of the sign-up requests; see :func:`decide_signups`."""
-    decided = decide_signups(parsed, teachers, campuses)
+    decided = decide_signups(parsed, teachers, campuses, last_id)
     return signup_outcomes(decided), new_accounts(decided)
 
 

@@ -60,3 +60,9 @@ def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6) -> int:
         raise AssertionError(f"{len(got)} rows vs {len(want)} reference rows; "
                              f"only in Spark: {extra}; only in SQL: {missing}")
     return len(got)
+
+
+def table(spark, name, *rows):
+    """A stored table of hand-written rows; columns not given are null."""
+    schema = TABLE_SCHEMAS[name]
+    return spark.createDataFrame([tuple(row.get(c) for c in schema.fieldNames()) for row in rows], schema)
