@@ -206,7 +206,8 @@ def expected_workdays(teachers: DataFrame, start: str, end: str) -> DataFrame:
 
 def fill_absences(logs: DataFrame, teachers: DataFrame, start: str, end: str) -> DataFrame:
     """An Absent row for every expected teacher-workday without any log."""
-    have = logs.select("teacher_id", "date")
+    span = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    have = logs.filter(span).select("teacher_id", "date")
     missing = expected_workdays(teachers, start, end).join(have, ["teacher_id", "date"],
                                                            "left_anti")
     return missing.select("teacher_id", "date", "campus_id", F.lit(ABSENT).alias("status"))

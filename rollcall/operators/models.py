@@ -237,17 +237,19 @@ def recalibrate_campus_centres(spark: SparkSession, scans: DataFrame, teachers:
 # ------------------------------------------------------ unregistered sites
 
 SITE_CELL_DEG = 0.002
-SITE_MIN_SCANS = 10
+# A dense cell holds so many times the scans of the median cell.
+SITE_DENSITY = 10
 
 
 def discover_unregistered_sites(scans: DataFrame, campuses: DataFrame,
                                 cell_deg: float = SITE_CELL_DEG,
-                                min_scans: int = SITE_MIN_SCANS) -> DataFrame:
+                                density: int = SITE_DENSITY) -> DataFrame:
     """Dense clusters of scans outside every active campus fence.
 
     Grid density clustering: usable positions outside all fences are
-    counted per cell (about 200 m); cells with ``min_scans`` or more are
-    dense, and touching dense cells (8-neighbourhood) form one site through
+    counted per cell (about 200 m); cells with ``density`` times the scans of
+    the median cell are dense, so the same places stand out however long the
+    history is.  Touching dense cells (8-neighbourhood) form one site through
     the same label propagation the sender groups use.  One row per site.
     """
     d = (scans.filter(both_finite("lat", "lng"))
@@ -257,9 +259,10 @@ def discover_unregistered_sites(scans: DataFrame, campuses: DataFrame,
          .filter(F.col("_fence").isNull()).drop("_fence")
          .withColumn("cx", F.floor(F.col("lat") / cell_deg).cast("bigint"))
          .withColumn("cy", F.floor(F.col("lng") / cell_deg).cast("bigint")))
-    cells = d.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n")) \
-        .filter(F.col("n") >= min_scans).select("cx", "cy")
-    cells = reliable_checkpoint(cells.withColumn("cell", F.concat_ws(":", "cx", "cy")))
+    counts = reliable_checkpoint(d.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n")))
+    usual = counts.agg(F.percentile_approx("n", 0.5)).first()[0] or 0
+    cells = (counts.filter(F.col("n") >= density * usual)
+             .select("cx", "cy", F.concat_ws(":", "cx", "cy").alias("cell")))
     offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"))
                         for a in (-1, 0, 1) for b in (-1, 0, 1)])
     near = (cells.select("cx", "cy", "cell", F.explode(offsets).alias("o"))

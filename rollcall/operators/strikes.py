@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.timeutil import utc_date
 from rollcall.operators.attendance import auto_checkout
 from rollcall.operators.common import assign_ids, number_rows
+from rollcall.session import reliable_checkpoint
 
 # Reason text written on strikes issued by the automatic check-out.
 AUTO_CHECKOUT_REASON = "Automatic check-out: no check-out recorded before the shift closed"
@@ -75,7 +76,8 @@ def run_strikes(logs: DataFrame, strikes: DataFrame, teachers: DataFrame,
     Returns ``(report, closed_logs, all_strikes, updated_teachers)``.
     """
     closed = auto_checkout(logs, campuses, as_of_wall)
-    new = issue_strikes(closed, strikes, created_at)
+    # Every result below builds on the new strikes: find them once.
+    new = reliable_checkpoint(issue_strikes(closed, strikes, created_at))
     all_strikes = strikes.unionByName(new)
     totals = strike_counts(all_strikes).withColumnRenamed("counted", "total_strikes")
     added = strike_counts(new).withColumnRenamed("counted", "new_strikes")
