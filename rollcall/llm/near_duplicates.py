@@ -29,6 +29,8 @@ RECALL = 0.99
 DEPTH = 4
 BUCKET_ROWS = 1_500
 SKETCH = 64
+#: Hash functions that a path can choose from at each split.  No two splits share one, in any run.
+CHOICES = 2
 #: Sketches miss the true similarity by about 0.05.  Documents this close by
 #: sketch stand for each other within a bucket, and pairs from ``MAYBE`` on
 #: are compared exactly.
@@ -38,7 +40,6 @@ MIX = np.random.default_rng(20)
 BYTE_VALUES = MIX.integers(1, 2**63, 256, np.uint64)
 POSITION_BASE = int(MIX.integers(1, 2**62)) * 2 + 1
 ORDER_FACTORS = MIX.integers(1, 2**63, WORDS, np.uint64) | np.uint64(1)
-SKETCH_FACTORS = MIX.integers(1, 2**63, SKETCH, np.uint64) | np.uint64(1)
 HASH_BITS = np.uint64(44)
 
 
@@ -107,10 +108,11 @@ def set_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mixed(segment_sums(mixed(hashes), bounds) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def sketches(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The smallest hash of every non-empty set under each of ``SKETCH`` functions."""
-    out, spread = np.empty((len(bounds) - 1, SKETCH), np.uint32), mixed(hashes)
-    for i, factor in enumerate(SKETCH_FACTORS):
+def sketches(hashes: np.ndarray, bounds: np.ndarray, functions: int = SKETCH) -> np.ndarray:
+    """The smallest hash of every non-empty set under each of so many functions."""
+    out, spread = np.empty((len(bounds) - 1, functions), np.uint32), mixed(hashes)
+    factors = np.random.default_rng(21).integers(1, 2**63, functions, np.uint64) | np.uint64(1)
+    for i, factor in enumerate(factors):
         out[:, i] = np.minimum.reduceat((spread * factor) >> np.uint64(32), bounds[:-1])
     return out
 
@@ -120,14 +122,15 @@ def chosen_paths(sketch: np.ndarray, runs: int, depth: int = DEPTH) -> np.ndarra
 
     The path so far chooses the hash function, and the set's smallest shingle
     under it the next part.  Sets in one bucket thus always split on the same
-    function, whatever other buckets do.
+    function, whatever other buckets do.  ``sketch`` has ``CHOICES`` functions
+    for every split of every run, so that the runs are independent.
     """
     out = np.empty((len(sketch), runs, depth), np.uint64)
     rows = np.arange(len(sketch))
     for run in range(runs):
         path = np.full(len(sketch), run + 1, np.uint64)
         for level in range(depth):
-            choice = (mixed(path) % np.uint64(SKETCH)).astype(np.int64)
+            choice = (run * depth + level) * CHOICES + (mixed(path) % np.uint64(CHOICES)).astype(np.int64)
             path = mixed(path * ORDER_FACTORS[0] + sketch[rows, choice] + np.uint64(level))
             out[:, run, level] = path
     return out.view(np.int64)
@@ -145,10 +148,10 @@ def hashed_documents(docs: DataFrame, runs: int) -> DataFrame:
             keys = set_keys(hashes, bounds)
             node, sketch, paths = ([None] * part.num_rows for _ in range(3))
             if len(filled):
-                small = sketches(hashes, np.append(bounds[filled], bounds[-1]))
+                small = sketches(hashes, np.append(bounds[filled], bounds[-1]), max(SKETCH, runs * DEPTH * CHOICES))
                 ways = chosen_paths(small, runs)
                 for i, row in enumerate(filled.tolist()):
-                    node[row], sketch[row], paths[row] = int(keys[row]), small[i].tobytes(), ways[i].ravel()
+                    node[row], sketch[row], paths[row] = int(keys[row]), small[i, :SKETCH].tobytes(), ways[i].ravel()
             yield pa.record_batch([part["doc_id"], pa.array(node, pa.int64()), pa.array(sketch, pa.binary()),
                                    pa.array(paths, pa.list_(pa.int64()))], names=["doc_id", "node", "sketch", "paths"])
 
@@ -304,7 +307,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     Sets are compared by 64-bit keys and 44-bit shingle hashes.  A task holds
     about ``bucket_rows`` sets at a time; larger groups are compared in blocks.
     """
-    hashed = written(hashed_documents(docs, runs_needed(2, similarity, recall)), "hashed")
+    hashed = written(hashed_documents(docs, runs_needed(DEPTH, similarity, recall)), "hashed")
     sets = written(hashed.where("node is not null").groupBy("node").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"),
         F.first("paths").alias("paths")), "sets")

@@ -67,6 +67,17 @@ def test_groups_larger_than_a_bucket_are_compared_whole(spark):
     assert found(spark, rows, bucket_rows=16) == brute(rows)
 
 
+def test_pairs_at_the_threshold_meet_in_buckets_split_to_the_last(spark):
+    rng = random.Random(7)
+    rows = []
+    for pair in range(1500):
+        # 94 shingles, 84 of them in both texts: a similarity of 0.81.
+        words = [f"p{pair}w{i}" for i in range(98)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:88] + [f"v{rng.random()}" for _ in range(10)]))]
+    linked = sum(links for _, _, links in found(spark, rows, bucket_rows=1))
+    assert linked >= 0.985 * len(rows)
+
+
 def test_no_documents(spark):
     assert near.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
