@@ -4,9 +4,9 @@ Known forms are matched by pattern.  Other long strings of letters and digits
 pass a battery of randomness tests over the alphabet of their encoding:
 chi-squared uniformity, runs about the middle of the alphabet, and serial
 correlation.  A string is reported when no test speaks against randomness and
-when it changes between letters, digits and cases more often than names and
-words do, at a false-discovery rate controlled per length over the whole
-corpus.  All of it is built-in Spark expressions.
+when it has more neighbouring characters that are rare in names and words than
+those have, at a false-discovery rate controlled per encoding and length over
+the whole corpus.  All of it is built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -40,20 +40,28 @@ RANDOM = "random"
 #: A whole run of 20 or more characters of common encodings with a digit in it.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Encodings from the narrowest on: the strings they cover and their alphabet.
+#: Encodings from the narrowest on: the strings they cover, their alphabet, and the share of
+#: rare pairs in the numbers, names, words and paths that are written with it.
 ENCODINGS = (
-    ("^[0-9a-f]+$", DIGITS + "abcdef"),
-    ("^[0-9A-F]+$", DIGITS + "ABCDEF"),
-    ("^[A-Z2-7]+$", UPPER + "234567"),
-    ("^[0-9a-z]+$", DIGITS + LOWER),
-    ("^[0-9A-Za-z]+$", UPPER + LOWER + DIGITS),
-    ("", UPPER + LOWER + DIGITS + "+/-_"),
+    ("^[0-9a-f]+$", DIGITS + "abcdef", 0.15),
+    ("^[0-9A-F]+$", DIGITS + "ABCDEF", 0.15),
+    ("^[A-Z2-7]+$", UPPER + "234567", 0.25),
+    ("^[a-z2-7]+$", LOWER + "234567", 0.25),
+    ("^[0-9a-z]+$", DIGITS + LOWER, 0.25),
+    ("^[0-9A-Z]+$", DIGITS + UPPER, 0.25),
+    ("^[0-9A-Za-z]+$", UPPER + LOWER + DIGITS, 0.3),
+    ("", UPPER + LOWER + DIGITS + "+/-_", 0.2),
 )
-#: Share of neighbouring characters of different classes in names, paths and words with numbers.
-ORDINARY_CHANGES = 0.25
+#: Letters, each with those that often follow it: nine tenths of all pairs in prose and in program text.
+FOLLOWERS = (
+    "abcdeilmnprstuy beloy caehiklot daeiost eacdefhilmnopqrstux faior gae haehinorst iacdefglmnorst ke laefilostuy "
+    "maeiop nabcdeghilnoprst ocdfilmnoprstu paelorty qu raehinorstu sacehiopstu taehiorstuyz uaelmnprstx vaei wahi "
+    "ypt zu").split()
+#: The place before a pair that is common in names and words: digits, a separator, or frequent letters.
+COMMON_PAIR = ("(?=[0-9]{2}|[+/_-].|.[+/_-]|(?![a-z][A-Z])(?i:" + "|".join(f"{x[0]}[{x[1:]}]" for x in FOLLOWERS) + "))")
 RANDOMNESS_LEVEL = 0.001
 FALSE_DISCOVERIES = 0.01
-#: Strings are compared with others of their length: 20 to 31 characters, 32 to 47, and so on.
+#: Strings are compared with others of their encoding and length: 20 to 31 characters, 32 to 47, and so on.
 LENGTH_BANDS = (20, 32, 48, 80)
 BINS = 600
 
@@ -111,10 +119,17 @@ def tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(600.0))))
 
 
-def battery(value: Column) -> Column:
-    """Struct of ``random`` and ``ordinary``: how well either reading of a string holds, as p-values."""
-    alphabet = F.coalesce(*(F.when(value.rlike(p), F.lit(a)) for p, a in ENCODINGS))
+def encoding(value: Column) -> Column:
+    """Struct of the narrowest encoding of a string: its place ``at`` in the list, ``alphabet`` and ``rare`` share."""
+    return F.coalesce(*(F.when(value.rlike(p), F.struct(F.lit(i).alias("at"), F.lit(a).alias("alphabet"), F.lit(q).alias("rare")))
+                        for i, (p, a, q) in enumerate(ENCODINGS)))
 
+
+def battery(value: Column, known_as: Column) -> Column:
+    """Struct of ``random`` and ``ordinary``: how well either reading of a string holds, as p-values.
+
+    ``known_as`` is the string's encoding.
+    """
     def tests(a: Column) -> Column:
         size, n = F.length(a).cast("double"), F.length(value).cast("double")
         squares = F.aggregate(F.split(a, ""), F.lit(0.0), lambda acc, c: acc + F.pow(
@@ -142,11 +157,10 @@ def battery(value: Column) -> Column:
         # Three tests, each two-sided: the smallest p-value counts six-fold.
         return F.least(F.lit(1.0), 6 * tail(worst))
 
-    classes = F.translate(value, DIGITS + UPPER + LOWER + "+/-_", "0" * 10 + "A" * 26 + "a" * 26 + "+" * 4)
-    stretches = F.length(F.regexp_replace(classes, r"(.)\1*", "x")).cast("double")
-    n = F.length(value).cast("double") - 1
-    changes = (stretches - 1.5 - ORDINARY_CHANGES * n) / F.sqrt(ORDINARY_CHANGES * (1 - ORDINARY_CHANGES) * n)
-    return F.struct(_let(alphabet, tests).alias("random"), tail(changes).alias("ordinary"))
+    pairs_in_all, share = F.length(value).cast("double") - 1, known_as["rare"]
+    rare = pairs_in_all - F.regexp_count(value, F.lit(COMMON_PAIR))
+    excess = (rare - 0.5 - share * pairs_in_all) / F.sqrt(share * (1 - share) * pairs_in_all)
+    return F.struct(_let(known_as["alphabet"], tests).alias("random"), tail(excess).alias("ordinary"))
 
 
 def length_band(value: Column) -> Column:
@@ -154,25 +168,30 @@ def length_band(value: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Long strings with their length band and p-values: array of (span, band, p)."""
+    """Long strings with their group (encoding and length band) and p-values: array of (span, group, p)."""
     spans = matches(text, CANDIDATE, RANDOM, len(KNOWN))
-    tested = F.transform(spans, lambda s: F.struct(s.alias("span"), length_band(s["value"]).alias("band"),
-                                                   battery(s["value"]).alias("p")))
+
+    def test(s: Column) -> Column:
+        return _let(encoding(s["value"]), lambda e: F.struct(
+            s.alias("span"), (e["at"] * len(LENGTH_BANDS) + length_band(s["value"])).alias("group"),
+            battery(s["value"], e).alias("p")))
+
+    tested = F.transform(spans, test)
     return F.when(text.rlike("[0-9]") & text.rlike(CANDIDATE), tested)
 
 
 def discovery_limits(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> list[float]:
-    """For each length band, the largest ``ordinary`` p-value that still counts as a discovery.
+    """For each group of candidates, the largest ``ordinary`` p-value that still counts as a discovery.
 
     Benjamini-Hochberg over all candidates of the corpus, on a histogram of
-    at most ``BINS`` steps per band; a step counts with its largest p-value.
+    at most ``BINS`` steps per group; a step counts with its largest p-value.
     """
     step = F.least(F.floor(-20 * F.log10("c.p.ordinary")), F.lit(BINS)).cast("int")
     counts = (docs.select(F.explode(candidates(F.col("text"))).alias("c"))
-              .groupBy(F.col("c.band").alias("band"), step.alias("step")).count().collect())
+              .groupBy(F.col("c.group").alias("group"), step.alias("step")).count().collect())
     limits = []
-    for band in range(len(LENGTH_BANDS)):
-        own = sorted(((r["step"], r["count"]) for r in counts if r["band"] == band), reverse=True)
+    for group in range(len(ENCODINGS) * len(LENGTH_BANDS)):
+        own = sorted(((r["step"], r["count"]) for r in counts if r["group"] == group), reverse=True)
         total, below, limit = sum(n for _, n in own), 0, 0.0
         for at, n in own:
             below += n
@@ -197,7 +216,7 @@ def find_secrets(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> DataFrame
 
     def with_random(known: Column) -> Column:
         fresh = F.filter(candidates(text), lambda c: (
-            (c["p"]["random"] >= RANDOMNESS_LEVEL) & (c["p"]["ordinary"] <= F.get(limits, c["band"]))
+            (c["p"]["random"] >= RANDOMNESS_LEVEL) & (c["p"]["ordinary"] <= F.get(limits, c["group"]))
             & ~F.exists(known, lambda k: (k["start"] < c["span"]["end"]) & (c["span"]["start"] < k["end"]))))
         return F.sort_array(F.concat(known, F.coalesce(F.transform(fresh, lambda c: c["span"]), none())))
 
