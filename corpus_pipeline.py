@@ -15,10 +15,14 @@ from rollcall.llm.storage import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language; a missing ``lang`` is filled with the predicted one."""
+    """Documents with a letter; a missing ``lang`` is filled with the predicted one.
+
+    It stays missing when no document has a label to learn from.
+    """
     found = language.identify(docs, language.learn(docs), tuple(docs.columns))
-    return (found.where(F.col("lang_pred") != language.UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    predicted = F.nullif("lang_pred", F.lit(language.UNKNOWN))
+    return (found.where(language.has_letter(F.col("text")))
+            .withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
