@@ -15,14 +15,16 @@ from rollcall.llm.storage import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a letter; a missing ``lang`` is filled with the predicted one.
+    """Documents with a letter, with the predicted language as ``lang``.
 
-    It stays missing when no document has a label to learn from.
+    A label stays as it is when nothing could be learned about its language.
     """
-    found = language.identify(docs, language.learn(docs), tuple(docs.columns))
+    model = language.learn(docs)
+    found = language.identify(docs, model, tuple(docs.columns))
+    unlearned = F.when(~F.col("lang").isin(model.langs if model else []), F.col("lang"))
     predicted = F.nullif("lang_pred", F.lit(language.UNKNOWN))
     return (found.where(language.has_letter(F.col("text")))
-            .withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns))
+            .withColumn("lang", F.coalesce(unlearned, predicted)).select(*docs.columns))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
