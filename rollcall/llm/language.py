@@ -27,19 +27,21 @@ LEARN_BYTES = 65_536
 
 
 def learning_sample(labelled: DataFrame, texts: int = LEARN_TEXTS, max_bytes: int = LEARN_BYTES) -> DataFrame:
-    """At most ``texts`` rows (``lang``, ``text``) of every language, chosen by a hash of the text.
+    """At most ``texts`` different texts (``lang``, ``text``) of every language, chosen by their hash.
 
     Rows without a text, a language or a letter are left out, as are texts
-    over ``max_bytes``.
+    over ``max_bytes``.  Copies count once, however many there are.
     """
-    usable = labelled.select("lang", "text").where(
+    usable = labelled.select("lang", "text", F.xxhash64("text").alias("_key")).where(
         F.col("lang").isNotNull() & has_letter(F.col("text")) & (F.octet_length("text") <= max_bytes))
-    share = usable.groupBy("lang").agg(F.least(F.lit(1.0), 2.0 * texts / F.count("*")).alias("_share"))
+    different = usable.select("lang", "_key").distinct()
+    share = different.groupBy("lang").agg(F.least(F.lit(1.0), 2.0 * texts / F.count("*")).alias("_share"))
     # A thin hash range first, so that the ranking sees a bounded number of rows.
-    spot = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    thin = usable.withColumn("_spot", spot).join(F.broadcast(share), "lang").where("_spot < _share")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_spot", F.xxhash64("text", F.lit(1))))
-    return thin.withColumn("_rank", rank).where(F.col("_rank") <= texts).select("lang", "text")
+    spot = F.pmod("_key", F.lit(1 << 20)) / F.lit(float(1 << 20))
+    thin = different.withColumn("_spot", spot).join(F.broadcast(share), "lang").where("_spot < _share")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_spot", "_key"))
+    chosen = thin.withColumn("_rank", rank).where(F.col("_rank") <= texts).select("lang", "_key")
+    return usable.join(F.broadcast(chosen), ["lang", "_key"]).dropDuplicates(["lang", "_key"]).select("lang", "text")
 
 
 def has_letter(text: Column) -> Column:
