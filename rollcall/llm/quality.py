@@ -15,6 +15,8 @@ SEPARATORS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
 
+#: Languages that have stop words below.
+STOP_WORD_LANGS = ("en", "de", "fr", "es")
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
     "a an and are as at be by for from in is it of on that the this to was with "
@@ -24,13 +26,17 @@ STOP_WORDS = (
 
 
 class Rule(NamedTuple):
-    """Texts of at least ``min_words`` whose ``measure`` is outside ``low`` to ``high`` are rejected."""
+    """Texts of at least ``min_words`` whose ``measure`` is outside ``low`` to ``high`` are rejected.
+
+    With ``langs``, only texts in these languages are.
+    """
 
     name: str
     measure: str
     low: float | None = None
     high: float | None = None
     min_words: int = 0
+    langs: tuple[str, ...] = ()
 
 
 #: Ratios over a handful of words say little, so those rules wait for longer texts.
@@ -41,7 +47,7 @@ RULES = (
     Rule("symbols", "symbols_per_word", high=0.10, min_words=10),
     Rule("repeated_lines", "dup_line_ratio", high=0.35, min_words=20),
     Rule("shouting", "upper_ratio", high=0.50, min_words=20),
-    Rule("stop_words", "stop_word_ratio", low=0.02, min_words=50),
+    Rule("stop_words", "stop_word_ratio", low=0.02, min_words=50, langs=STOP_WORD_LANGS),
 )
 
 
@@ -114,8 +120,8 @@ def measures(text: Column) -> Column:
     return _with(_with(words, counts), ratios)
 
 
-def failed_rules(measured: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """The names of the rules that a struct of measures breaks, as an array."""
+def failed_rules(measured: Column, lang: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """The names of the rules that a struct of measures breaks in a text of language ``lang``, as an array."""
     broken = []
     for rule in rules:
         value, outside = measured[rule.measure], F.lit(False)
@@ -123,24 +129,29 @@ def failed_rules(measured: Column, rules: tuple[Rule, ...] = RULES) -> Column:
             outside = outside | (value < rule.low)
         if rule.high is not None:
             outside = outside | (value > rule.high)
+        if rule.langs:
+            outside = outside & F.lower(F.substring_index(lang, "-", 1)).isin(*rule.langs)
         broken.append(F.when(outside & (measured["n_words"] >= rule.min_words), F.lit(rule.name)))
     return F.array_compact(F.array(*broken))
 
 
-def verdict(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+def verdict(text: Column, lang: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """Struct of ``measures`` and ``failed_rules`` of a text; it is kept when no rule failed.
 
     Words are runs without ASCII white space.  A null or empty text has no
-    words, and ratios over nothing are 0.  The verdict is one expression, so a
+    words, and ratios over nothing are 0.  Rules for certain languages pass
+    texts whose ``lang`` is another one or null.  The verdict is one expression, so a
     filter on it computes the measures once and not once per rule.
     """
     return _with(measures(F.coalesce(text.cast("string"), F.lit(""))),
-                 lambda m: F.struct(m.alias("measures"), failed_rules(m, rules).alias("failed_rules")))
+                 lambda m: F.struct(m.alias("measures"), failed_rules(m, lang, rules).alias("failed_rules")))
 
 
 def kept(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` whose text breaks no rule, all columns as they are.
 
-    Every row is judged by its own text; repeated rows and null ids are as good as any.
+    Every row is judged by its own text and ``lang``, if there is such a column;
+    repeated rows and null ids are as good as any.
     """
-    return docs.where(F.size(verdict(F.col("text"), rules)["failed_rules"]) == 0)
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    return docs.where(F.size(verdict(F.col("text"), lang, rules)["failed_rules"]) == 0)

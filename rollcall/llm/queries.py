@@ -41,7 +41,7 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts behind the quality rules and the verdict on every document."""
     docs = table(spark, data_dir, "documents")
-    judged = docs.select("doc_id", quality.verdict(F.col("text")).alias("verdict"))
+    judged = docs.select("doc_id", quality.verdict(F.col("text"), F.col("lang")).alias("verdict"))
     counts = [F.col(f"verdict.measures.{c}").alias(c)
               for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
