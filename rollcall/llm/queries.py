@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rollcall.llm import codec, language, near_duplicates as duplicates, packing, personal_data, quality, secret_scan, topk, token_counts as counting
+from rollcall.llm import codec, language, near_duplicates as duplicates, packing, personal_data, phrases, quality, secret_scan, topk, token_counts as counting
 
 TOKEN_LIMIT = 1024
 
@@ -95,3 +95,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document and its number of links."""
     return duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language of the documents."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
