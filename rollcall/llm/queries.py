@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rollcall.llm import codec, language, near_duplicates as duplicates, packing, personal_data, phrases, quality, secret_scan, topk, token_counts as counting
+from rollcall.llm import codec, language, near_duplicates as duplicates, packing, personal_data, phrases, quality, quality_model, secret_scan, topk, token_counts as counting
 
 TOKEN_LIMIT = 1024
+#: Documents with a lower score count as poor.
+GOOD_QUALITY = 0.3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,3 +102,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 strongest collocations of every language of the documents."""
     return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learned from four fifths of the labels."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    network = quality_model.learn(quality_model.learning_sample(docs, labels.where(~held_out)))
+    return quality_model.quality_scores(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
