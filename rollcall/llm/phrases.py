@@ -28,7 +28,9 @@ from rollcall.operators.common import top_k
 
 NO_LANGUAGE = "und"
 #: A chunk is closed once it has so many words; the text that fills it stays whole.
-CHUNK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 23
+#: Frequent keys are first looked up by hash in a table of at most this many rows.
+BUCKETS = 1 << 20
 TILE_BITS = 10
 #: Tiles with so many pairs are counted as dense arrays.
 CROWDED = 1 << (2 * TILE_BITS - 5)
@@ -38,6 +40,19 @@ END = b"\xff"
 PLAIN = bytes.maketrans(ascii_uppercase.encode() + b".,;:!?\n\v\f\r", ascii_lowercase.encode() + END * 10)
 
 
+def packed(codes: np.ndarray) -> bytes:
+    """32-bit codes byte by byte in order of weight, compressed, after their number."""
+    planes = codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(codes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(blob: pa.Scalar) -> np.ndarray:
+    data = blob.as_buffer()
+    size = int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], decompressed_size=4 * size, codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 class Sequence:
     """Words of one language as codes in the order of their first use; code 0 ends a piece."""
 
@@ -54,7 +69,7 @@ class Sequence:
 
 
 def word_chunks(docs: DataFrame, chunk_words: int = CHUNK_WORDS) -> DataFrame:
-    """Chunks of texts of one language: ``codes`` (32-bit), and ``words`` and ``counts`` by code from 1."""
+    """Chunks of texts of one language: packed ``codes``, and ``words`` and ``counts`` by code from 1."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_: dict[str, Sequence] = defaultdict(Sequence)
@@ -66,7 +81,7 @@ def word_chunks(docs: DataFrame, chunk_words: int = CHUNK_WORDS) -> DataFrame:
                 found = np.bincount(codes, minlength=len(sequence.codes))[1:]
                 words = pa.array([w.decode("utf-8", "replace") for w in sequence.codes][1:], pa.string())
                 yield pa.record_batch(
-                    [pa.array([next(ids)]), pa.array([lang]), pa.array([codes.tobytes()], pa.binary()),
+                    [pa.array([next(ids)]), pa.array([lang]), pa.array([packed(codes)], pa.binary()),
                      pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
                      pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.array(found))],
                     names=["chunk", "lang", "codes", "words", "counts"])
@@ -102,8 +117,8 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
         rest &= ~own
         cells = np.bincount((left[own] & low) << TILE_BITS | right[own] & low)
         at = np.flatnonzero(cells)
-        found.append((at + 0 >> TILE_BITS | t // across << TILE_BITS, at & low | t % across << TILE_BITS, cells[at]))
-    pairs, times = np.unique(left[rest] << 32 | right[rest], return_counts=True)
+        found.append((at >> TILE_BITS | t // across << TILE_BITS, at & low | t % across << TILE_BITS, cells[at]))
+    pairs, times = np.unique(keyed(left[rest], right[rest]), return_counts=True)
     found.append((pairs >> 32, pairs & 0xFFFFFFFF, times))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
@@ -111,7 +126,15 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
 def adjacent(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of pairs without a gap (-1) and their two codes."""
     at = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
-    return at, codes[at].astype(np.int64), codes[at + 1].astype(np.int64)
+    return at, codes[at], codes[at + 1]
+
+
+def keyed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Both codes of every pair in one number."""
+    keys = left.astype(np.int64)
+    keys <<= 32
+    keys |= right
+    return keys
 
 
 def pair_counts(chunks: DataFrame) -> DataFrame:
@@ -121,7 +144,7 @@ def pair_counts(chunks: DataFrame) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 ids = batch["ids"][row].values.to_numpy()
-                _, *pairs = adjacent(np.frombuffer(batch["codes"][row].as_buffer(), np.int32))
+                _, *pairs = adjacent(unpacked(batch["codes"][row]))
                 left, right, n = count_pairs(*pairs)
                 yield pa.record_batch([pa.array(np.full(len(n), batch["chunk"][row].as_py(), np.int64)),
                                        pa.array(ids[left]), pa.array(ids[right]), pa.array(n)],
@@ -155,7 +178,7 @@ def frequent_words(chunks: DataFrame, coded: DataFrame) -> DataFrame:
                 # Codes by rank: ids ascend in the list, the most frequent word first.
                 rank = np.full(max(int(code.max(initial=0)) + 1, 1), -1, np.int64)
                 rank[code] = np.arange(len(code))
-                codes = np.frombuffer(batch["codes"][row].as_buffer(), np.int32)
+                codes = unpacked(batch["codes"][row])
                 yield chunk_row(batch["chunk"][row], np.where(codes < len(rank), rank[np.minimum(codes, len(rank) - 1)], -1),
                                 entries.field("id"))
 
@@ -166,7 +189,7 @@ CHUNK_SCHEMA = "chunk long, codes binary, ids array<long>"
 
 
 def chunk_row(chunk: pa.Scalar, codes: np.ndarray, ids: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([chunk.as_py()], pa.int64()), pa.array([spaced(codes).tobytes()], pa.binary()),
+    return pa.record_batch([pa.array([chunk.as_py()], pa.int64()), pa.array([packed(spaced(codes))], pa.binary()),
                             pa.array([ids.to_numpy()], pa.list_(pa.int64()))], names=["chunk", "codes", "ids"])
 
 
@@ -179,12 +202,13 @@ def frequent_pairs(chunks: DataFrame, coded: DataFrame) -> DataFrame:
                 ids, entries = batch["ids"][row].values.to_numpy(), batch["entries"][row].values
                 order = np.argsort(ids)
                 left, right = (order[np.searchsorted(ids, entries.field(c).to_numpy(), sorter=order)] for c in ("left", "right"))
-                known = left.astype(np.int64) << 32 | right
+                known = keyed(left, right)
                 by_key = np.argsort(known)
-                codes = np.frombuffer(batch["codes"][row].as_buffer(), np.int32)
+                codes = unpacked(batch["codes"][row])
                 at, a, b = adjacent(codes)
-                place = np.minimum(np.searchsorted(known, a << 32 | b, sorter=by_key), len(known) - 1)
-                found = known[by_key[place]] == a << 32 | b
+                keys = keyed(a, b)
+                place = np.minimum(np.searchsorted(known, keys, sorter=by_key), len(known) - 1)
+                found = known[by_key[place]] == keys
                 new = np.full(len(codes), -1, np.int64)
                 new[at[found]] = by_key[place[found]]
                 yield chunk_row(batch["chunk"][row], new, entries.field("id"))
@@ -192,6 +216,18 @@ def frequent_pairs(chunks: DataFrame, coded: DataFrame) -> DataFrame:
     return with_dictionary(chunks, coded).mapInArrow(run, CHUNK_SCHEMA)
 
 
+def matched(rows: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined to the ``id`` of their keys in ``frequent``.
+
+    Most rows belong to no frequent key and go before the join: their hash is
+    not among the hashes of the frequent keys, a table of bounded size.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
+    marks = frequent.select(bucket.alias("_bucket")).distinct()
+    likely = rows.join(F.broadcast(marks), bucket == F.col("_bucket"), "left_semi")
+    return likely.join(frequent.select(*keys, "id"), keys)
+
+
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, chunk_words: int = CHUNK_WORDS
                      ) -> tuple[DataFrame, list[DataFrame]]:
     """All words per language (``lang``, ``n``), and one stored table for every phrase length from 1.
@@ -207,7 +243,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, chunk_
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     found = [ranked(words.where(F.col("n") >= least), ["lang", "phrase"])]
     spelled = chunks.select("chunk", "lang", F.posexplode("words").alias("code", "phrase"))
-    sequences = written(frequent_words(chunks, spelled.join(found[0], ["lang", "phrase"])
+    sequences = written(frequent_words(chunks, matched(spelled, found[0], ["lang", "phrase"])
                                        .select("chunk", "id", (F.col("code") + 1).alias("code"))), "sequences")
     for length in range(2, longest + 1):
         pairs = pair_counts(sequences)
@@ -219,7 +255,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, chunk_
                  .select("lang", F.concat_ws(" ", "start", "last").alias("phrase"), "n", "left", "right"))
         found.append(ranked(named, ["left", "right"]))
         if length < longest:
-            coded = pairs.join(found[-1].select("left", "right", "id"), ["left", "right"]).select("chunk", "id", "left", "right")
+            coded = matched(pairs, found[-1], ["left", "right"]).select("chunk", "id", "left", "right")
             sequences = written(frequent_pairs(sequences, coded), "sequences")
     return totals, found
 
