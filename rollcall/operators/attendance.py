@@ -42,13 +42,14 @@ LOG_COLUMNS = ["id", "teacher_id", "date", "campus_id", "check_in_at", "check_ou
                "status", "gps_verified", "auto_checked_out"]
 
 
-def _campus_settings(campuses: DataFrame) -> DataFrame:
+def campus_settings(campuses: DataFrame, *more: Column) -> DataFrame:
+    """The columns of a campus that scans and logs are judged by, and ``more``."""
     return campuses.select(
         F.col("id").alias("c_id"), F.col("is_active").alias("c_active"),
         F.col("school_lat").cast("double").alias("c_lat"),
         F.col("school_lng").cast("double").alias("c_lng"),
         F.col("gps_radius_meters").alias("c_radius"), F.col("qr_code").alias("c_qr"),
-        F.col("late_cutoff_sec").alias("c_cutoff"), F.col("shift_end_sec").alias("c_shift_end"))
+        F.col("late_cutoff_sec").alias("c_cutoff"), F.col("shift_end_sec").alias("c_shift_end"), *more)
 
 
 def close_deadline(date_col: Column, shift_end_sec: Column) -> Column:
@@ -73,9 +74,17 @@ def scan_verdicts(scans: DataFrame, teachers: DataFrame, campuses: DataFrame,
     t = broadcast_if_small(teachers.select(
         F.col("id").alias("t_id"), F.col("campus_id").alias("teacher_campus_id"),
         F.col("is_active").alias("t_active")))
-    c = broadcast_if_small(_campus_settings(campuses))
+    c = broadcast_if_small(campus_settings(campuses))
     d = (s.join(t, s.teacher_id == t.t_id, "left")
          .join(c, F.col("teacher_campus_id") == F.col("c_id"), "left"))
+    return judge_scans(d, keep)
+
+
+def judge_scans(d: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Verdicts of scans that carry their teacher's and campus's columns.
+
+    ``t_id`` and ``c_id`` are NULL where the teacher or the campus is unknown.
+    """
     # The distance is its own column so the rule chain below reads it once.
     d = d.withColumn("_d", distance_meters("lat", "lng", "c_lat", "c_lng"))
     dist = F.col("_d")
@@ -118,25 +127,24 @@ def daily_attendance(verdicts: DataFrame) -> DataFrame:
     """One log per teacher-day with an accepted check-in.
 
     The check-in is the earliest accepted ``in`` by (ts, scan id); the
-    check-out is the latest accepted ``out`` not before it.  An aggregation
-    per (teacher, day), combined map-side.
+    check-out is the latest accepted ``out`` not before it.  Campus, cutoff and
+    shift end are those the check-in was judged by.  An aggregation per
+    (teacher, day), combined map-side.
     """
     acc = verdicts.filter(F.col("reason").isNull()).withColumn("date", F.to_date("ts"))
     is_in = F.col("kind") == "in"
     agg = acc.groupBy("teacher_id", "date").agg(
-        F.min(F.when(is_in, F.struct("ts", "scan_id", "lat", "lng"))).alias("cin"),
-        F.max(F.when(F.col("kind") == "out", F.col("ts"))).alias("max_out"),
-        F.max("teacher_campus_id").alias("campus_id"),
-        F.max("c_cutoff").alias("c_cutoff"),
-        F.max("c_shift_end").alias("c_shift_end"))
+        F.min(F.when(is_in, F.struct("ts", "scan_id", "lat", "lng", "teacher_campus_id", "c_cutoff",
+                                     "c_shift_end"))).alias("cin"),
+        F.max(F.when(F.col("kind") == "out", F.col("ts"))).alias("max_out"))
     agg = agg.filter(F.col("cin").isNotNull())
     return agg.select(
-        "teacher_id", "date", "campus_id",
+        "teacher_id", "date", F.col("cin.teacher_campus_id").alias("campus_id"),
         truncate_to_second(F.col("cin.ts")).alias("check_in_at"),
         F.col("cin.lat").alias("check_in_lat"), F.col("cin.lng").alias("check_in_lng"),
         F.when(F.col("max_out") >= F.col("cin.ts"), truncate_to_second(F.col("max_out")))
         .alias("check_out_at"),
-        "c_cutoff", "c_shift_end")
+        "cin.c_cutoff", "cin.c_shift_end")
 
 
 def status_of(check_in_at: Column, cutoff_sec: Column, campus_found: Column) -> Column:
@@ -152,7 +160,7 @@ def status_of(check_in_at: Column, cutoff_sec: Column, campus_found: Column) ->
 
 def classify_status(logs: DataFrame, campuses: DataFrame) -> DataFrame:
     """Recompute each stored log's status against its campus cutoff."""
-    c = broadcast_if_small(_campus_settings(campuses).select("c_id", "c_cutoff"))
+    c = broadcast_if_small(campus_settings(campuses).select("c_id", "c_cutoff"))
     d = logs.join(c, logs.campus_id == c.c_id, "left")
     return d.select("id", "teacher_id", "date",
                     status_of(F.col("check_in_at"), F.col("c_cutoff"),
@@ -182,7 +190,7 @@ def close_open_logs(logs: DataFrame, shift_end: Column, campus_found: Column,
 
 def auto_checkout(logs: DataFrame, campuses: DataFrame, as_of: Column) -> DataFrame:
     """Stored logs after the automatic check-out rule at wall-clock ``as_of``."""
-    c = broadcast_if_small(_campus_settings(campuses).select("c_id", "c_shift_end"))
+    c = broadcast_if_small(campus_settings(campuses).select("c_id", "c_shift_end"))
     d = logs.join(c, logs.campus_id == c.c_id, "left")
     d = close_open_logs(d, F.col("c_shift_end"), F.col("c_id").isNotNull(), as_of)
     return d.drop("c_id", "c_shift_end")

@@ -6,7 +6,7 @@ from the strikes table, which is the source of truth.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.timeutil import utc_date
@@ -92,3 +92,43 @@ def run_strikes(logs: DataFrame, strikes: DataFrame, teachers: DataFrame,
                .drop("total_strikes")
                .select(*teachers.columns))
     return report, closed.drop("changed"), all_strikes, updated
+
+
+def half_day_review(days: DataFrame, verdicts: DataFrame, totals: DataFrame,
+                    threshold: int = STRIKE_THRESHOLD) -> DataFrame:
+    """Automatic check-outs that are a teacher's ``threshold``-th strike or a later one.
+
+    ``totals`` holds the strikes issued before these ``days``.  The evidence is
+    the latest scan of the day, accepted or not: a teacher who tried to check
+    out but was turned away shows that attempt and its reason.
+    """
+    closed = days.where("auto_checked_out").select("teacher_id", "date", "campus_id", "check_in_at")
+    along = Window.partitionBy("teacher_id").orderBy("date")
+    struck = (closed.withColumn("_nth", F.row_number().over(along)).join(totals, "teacher_id", "left")
+              .withColumn("strike_number", (F.coalesce("total_strikes", F.lit(0)) + F.col("_nth")).cast("bigint"))
+              .where(F.col("strike_number") >= threshold))
+    last = (verdicts.groupBy("teacher_id", F.to_date("ts").alias("date"))
+            .agg(F.max(F.struct("ts", "scan_id", "kind", "reason")).alias("_last")))
+    return struck.join(last, ["teacher_id", "date"], "left").select(
+        "teacher_id", "date", "campus_id", "strike_number", "check_in_at", F.col("_last.scan_id").alias("last_scan_id"),
+        F.col("_last.ts").alias("last_scan_at"), F.col("_last.kind").alias("last_kind"), F.col("_last.reason").alias("last_reason"))
+
+
+def undo_repeated_strikes(strikes: DataFrame, teachers: DataFrame, threshold: int = STRIKE_THRESHOLD):
+    """Keep one strike per log: the one with the lowest id.
+
+    Returns ``(kept, removed, updated_teachers, report)``.  Strikes without a
+    log always stay.  The report has a row for every teacher id that lost a
+    strike; applied to its own output the repair removes nothing.
+    """
+    first = (strikes.where("attendance_log_id is not null").groupBy("attendance_log_id").agg(F.min("id").alias("_first")))
+    marked = strikes.join(first, "attendance_log_id", "left").withColumn(
+        "_again", F.coalesce(F.col("id") != F.col("_first"), F.lit(False)))
+    kept, removed = (marked.where(c).select(*strikes.columns) for c in ("not _again", "_again"))
+    counts = marked.groupBy("teacher_id").agg(F.count_if("_again").alias("removed"), F.count_if(~F.col("_again")).alias("remaining"))
+    updated = (teachers.join(counts.select(F.col("teacher_id").alias("id"), "remaining"), "id", "left")
+               .withColumn("strike_count", F.coalesce("remaining", F.lit(0)).cast("int")).select(*teachers.columns))
+    report = counts.where("removed > 0").select(
+        "teacher_id", "removed", "remaining", (F.col("removed") + F.col("remaining") >= threshold).alias("was_flagged"),
+        (F.col("remaining") >= threshold).alias("is_flagged"))
+    return kept, removed, updated, report

@@ -91,12 +91,12 @@ def _read_logs(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _write_days(days: DataFrame, path: str) -> None:
+def write_days(days: DataFrame, path: str) -> None:
     (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 
 
-def _span_filter(df: DataFrame, start: str, end: str) -> DataFrame:
+def in_span(df: DataFrame, start: str, end: str) -> DataFrame:
     return df.filter(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
@@ -110,13 +110,13 @@ def _replace_days(days: DataFrame, path: str, start: str, end: str) -> None:
     """
     spark, emptied = days.sparkSession, []
     try:
-        stored = _span_filter(spark.read.schema("date date").parquet(path), start, end).distinct()
+        stored = in_span(spark.read.schema("date date").parquet(path), start, end).distinct()
     except AnalysisException:
         stored = None
     if stored is not None:
         # At most one row per day of the span.
         emptied = stored.join(days.select("date").distinct(), "date", "left_anti").collect()
-    _write_days(days, path)
+    write_days(days, path)
     for row in emptied:
         (days.limit(0).drop("date").write.mode("overwrite")
          .parquet(f"{path}/date={row['date'].isoformat()}"))
@@ -145,10 +145,10 @@ def close_span(spark: SparkSession, scans: DataFrame, teachers: DataFrame, campu
     if previous is not None:
         top = int(previous.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
         days = reliable_checkpoint(
-            att.keep_ids(days, _span_filter(previous, start, end), floor, top))
+            att.keep_ids(days, in_span(previous, start, end), floor, top))
     _replace_days(days.select(*att.LOG_COLUMNS), logs_path, start, end)
     verdicts.unpersist()
-    return _span_filter(spark.read.schema(CLOSED_LOGS).parquet(logs_path), start, end) \
+    return in_span(spark.read.schema(CLOSED_LOGS).parquet(logs_path), start, end) \
         .select(*att.LOG_COLUMNS)
 
 
@@ -191,7 +191,7 @@ def apply_increment(spark: SparkSession, scans: DataFrame, teachers: DataFrame,
     touched = reliable_checkpoint(
         fresh.select("teacher_id", F.to_date("ts").alias("date")).distinct())
     if touched.isEmpty():
-        return _span_filter(spark.read.schema(CLOSED_LOGS).parquet(state_path), start, end)
+        return in_span(spark.read.schema(CLOSED_LOGS).parquet(state_path), start, end)
     new_mark = fresh.agg(F.max("received_at").alias("m"))
     first, last = touched.agg(F.min("date"), F.max("date")).first()
     affected = (scans.filter(att.in_days("ts", first.isoformat(), last.isoformat()))
@@ -216,9 +216,9 @@ def apply_increment(spark: SparkSession, scans: DataFrame, teachers: DataFrame,
     merged = att.keep_ids(days, on_dates, int(floor), int(top))
     untouched = on_dates.join(touched, ["teacher_id", "date"], "left_anti")
     result = reliable_checkpoint(untouched.select(*att.LOG_COLUMNS).unionByName(merged))
-    _write_days(result, state_path)
+    write_days(result, state_path)
     _write_mark(spark, mark_path, new_mark)
-    return _span_filter(spark.read.schema(CLOSED_LOGS).parquet(state_path), start, end)
+    return in_span(spark.read.schema(CLOSED_LOGS).parquet(state_path), start, end)
 
 
 def incremental_close_days(spark: SparkSession, data_dir: str) -> DataFrame:
