@@ -35,8 +35,12 @@ def seconds_worked(check_in: Column, check_out: Column) -> Column:
 
 def monthly_summary(logs: DataFrame) -> DataFrame:
     """Per teacher and month: on-time, late, absent days, auto check-outs, seconds worked."""
-    d = _one_per_teacher_day(logs, ["status", "auto_checked_out", "check_in_at", "check_out_at"])
-    return d.groupBy("teacher_id", month_start("date").alias("month")).agg(
+    return month_totals(_one_per_teacher_day(logs, ["status", "auto_checked_out", "check_in_at", "check_out_at"]))
+
+
+def month_totals(days: DataFrame) -> DataFrame:
+    """The monthly summary of logs that hold every teacher-day once."""
+    return days.groupBy("teacher_id", month_start("date").alias("month")).agg(
         F.count_if(F.col("status") == ON_TIME).alias("on_time_days"),
         F.count_if(F.col("status") == LATE).alias("late_days"),
         F.count_if(F.col("status") == ABSENT).alias("absent_days"),
@@ -53,6 +57,25 @@ def payroll_report(summary: DataFrame, teachers: DataFrame) -> DataFrame:
         "late_days", "absent_days", "auto_checkouts", "seconds_worked")
 
 
+def month_end_report(days: DataFrame, teachers: DataFrame, campuses: DataFrame, strikes_before: DataFrame,
+                     threshold: int) -> DataFrame:
+    """Monthly totals with names, strikes up to the month's end and the flag for a half-day review.
+
+    ``strikes_before`` holds the ``total_strikes`` of teachers before ``days``;
+    every automatic check-out of ``days`` adds one.
+    """
+    so_far = (Window.partitionBy("teacher_id").orderBy("month")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = month_totals(days).join(strikes_before, "teacher_id", "left").withColumn(
+        "total_strikes", (F.coalesce("total_strikes", F.lit(0)) + F.sum("auto_checkouts").over(so_far)).cast("bigint"))
+    staff = teachers.select(F.col("id").alias("teacher_id"), "full_name", "position", "campus_id")
+    sites = campuses.select(F.col("id").alias("campus_id"), F.col("name").alias("campus_name"))
+    return totals.join(staff, "teacher_id").join(sites, "campus_id", "left").select(
+        "month", "campus_id", "campus_name", "teacher_id", "full_name", "position", "on_time_days", "late_days",
+        "absent_days", "auto_checkouts", "seconds_worked", "total_strikes",
+        (F.col("total_strikes") >= threshold).alias("review"))
+
+
 def attendance_history(logs: DataFrame, start: str, end: str) -> DataFrame:
     """Logs dated ``start``..``end``, numbered per teacher newest first.
 

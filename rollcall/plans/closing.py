@@ -1,5 +1,6 @@
 """Further jobs over closed attendance days: by past settings, night after
-night, who is on site, half-day reviews and the clean-up of repeated strikes.
+night, who is on site, payroll workbooks, half-day reviews and the clean-up of
+repeated strikes.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from rollcall.operators.accounts import link_telegram_accounts as linked_account
 from rollcall.operators.common import assign_ids
 from rollcall.operators.in_force import close_days_in_force
 from rollcall.operators.occupancy import campus_occupancy as occupancy
+from rollcall.operators.reports import month_end_report
 from rollcall.plans.attendance import (
     CLOSE_AS_OF, SPAN_END, SPAN_START, STRIKE_AS_OF_WALL, write_days)
 from rollcall.session import output_dir, reliable_checkpoint
 from rollcall.sources.schemas import CLOSED_LOGS
 from rollcall.sources.tables import read_tables
+from rollcall.sources.workbooks import read_workbooks, write_workbooks
 
 FIRST_NIGHT, LAST_NIGHT = dt.date(2026, 5, 27), dt.date(2026, 6, 4)
 REPORT_SCHEMA = "run_date date, new_scans bigint, days_added bigint, days_changed bigint"
@@ -147,6 +150,18 @@ def total_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("teacher_id", "total_strikes")
 
 
+def month_end_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw scans to one payroll workbook per month and campus; returns what the workbooks hold."""
+    teachers, campuses = read_tables(spark, data_dir, "teachers", "campuses")
+    present = reliable_checkpoint(present_days(spark, data_dir))
+    days = present.unionByName(att.absent_days(att.fill_absences(present, teachers, SPAN_START, SPAN_END)))
+    report = reliable_checkpoint(month_end_report(days, teachers, campuses, total_strikes(spark, data_dir), sk.STRIKE_THRESHOLD))
+    path = output_dir(spark, data_dir, "payroll_workbooks")
+    write_workbooks(report, path, "month", "campus_id", "teacher_id")
+    months = [r.month for r in report.select("month").distinct().collect()]
+    return read_workbooks(spark, path, report.schema, months)
+
+
 def half_day_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Automatic check-outs from a teacher's third strike on, with the day's last scan as evidence."""
     scans, teachers, campuses = read_tables(spark, data_dir, "scans", "teachers", "campuses")
