@@ -15,16 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window, functions as F
 
-from rollcall.llm.bpe import BYTE_LEVEL_PATTERN, Vocabulary
+from rollcall.llm.bpe import BYTE_LEVEL_PATTERN, Vocabulary, encode_words, vocabulary
 from rollcall.llm.storage import written
 from rollcall.llm.textbatch import text_slices, with_text
 
 SEQUENCE_TOKENS = 2048
 #: Pieces of one length are ranked in so many parts, so that a frequent length is not one task.
 RANK_PARTS = 64
+#: White space that the fast encoder might not survive: its pattern matcher keeps a step for every character.
+LONG_BLANK = regex.compile(r"\s{50000,}")
+PRE_TOKEN = regex.compile(BYTE_LEVEL_PATTERN)
 
 
 def fast_encoding(vocab_text: str) -> tiktoken.Encoding:
@@ -36,6 +40,18 @@ def fast_encoding(vocab_text: str) -> tiktoken.Encoding:
                              special_tokens=vocab.added)
 
 
+def encode_blanks(vocab: Vocabulary, text: str) -> np.ndarray:
+    """Token ids of a text with very long white space, by a matcher whose stack does not grow with it."""
+    parts, at = [], 0
+    for special in [*vocab.specials.finditer(text), None]:
+        words = PRE_TOKEN.findall(text, at, special.start() if special else len(text))
+        parts.append(encode_words(vocab, words)[0])
+        if special:
+            parts.append(np.array([vocab.added[special[0]]]))
+            at = special.end()
+    return np.concatenate(parts)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS,
                  separator: int = 0) -> DataFrame:
     """Token ids of every document, closed by ``separator`` and cut into pieces.
@@ -55,7 +71,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
             model = model or fast_encoding(shipped.value)
             row, piece, start, ids = [], [], [], []
             for k, text in enumerate(part["text"].to_pylist()):
-                tokens = np.append(model.encode_to_numpy(text, allowed_special="all"), separator).astype("<u4")
+                long = len(text) >= 50_000 and LONG_BLANK.search(text)
+                found = (encode_blanks(vocabulary(shipped.value), text) if long
+                         else model.encode_to_numpy(text, allowed_special="all"))
+                tokens = np.append(found, separator).astype("<u4")
                 cuts = [0, *range((len(tokens) - 1) % size + 1, len(tokens), size), len(tokens)]
                 for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                     row.append(k)
