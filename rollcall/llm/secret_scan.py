@@ -31,7 +31,7 @@ KNOWN = (
     Known("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
           2, 8),
     Known("access", r"(AKIA[A-Z0-9]+)", 1, 16),
-    Known("hex", r"([0-9a-f]+)", 1, 32),
+    Known("hex", r"([0-9a-f]{32,})", 1, 32),
 )
 #: Strings of which a text must hold one, in any case, before assignments are looked for.
 ASSIGN_HINTS = ("passw", "secret", "token", "apikey", "api_key")
@@ -202,13 +202,13 @@ def discovery_limits(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> list[
     return limits
 
 
-def find_secrets(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> DataFrame:
-    """``docs`` with a column ``secrets``: spans (start, kind_order, kind, end, value) in order.
+def find_secrets(docs: DataFrame, share: float = FALSE_DISCOVERIES, name: str = "secrets") -> DataFrame:
+    """``docs`` with a column ``name``: spans (start, kind_order, kind, end, value) in order.
 
     Offsets are code points, ends exclusive.  Known forms come from patterns;
     spans of kind ``random`` touch none of them.  A null or empty text has no
     secrets.  All columns and rows stay as they are; a column called
-    ``secrets`` is replaced.  The corpus is read twice: once to set the
+    ``name`` is replaced.  The corpus is read twice: once to set the
     false-discovery limits.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -220,7 +220,7 @@ def find_secrets(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> DataFrame
             & ~F.exists(known, lambda k: (k["start"] < c["span"]["end"]) & (c["span"]["start"] < k["end"]))))
         return F.sort_array(F.concat(known, F.coalesce(F.transform(fresh, lambda c: c["span"]), none())))
 
-    return docs.withColumn("secrets", _let(known_secrets(text), with_random))
+    return docs.withColumn(name, _let(known_secrets(text), with_random))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
