@@ -48,11 +48,17 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def grams(data: np.ndarray, order: int) -> np.ndarray:
-    """The ``order`` bytes up to and including each byte, as one integer (0 before the start)."""
+def grams(data: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
+    """The ``order`` bytes up to and including each byte, as one integer.
+
+    ``starts`` parts the bytes into texts; what lies before a text counts as 0.
+    """
     out = np.zeros(len(data), np.int64)
     for back in range(order):
         out[back:] |= data[:len(data) - back].astype(np.int64) << (8 * back)
+    for place in range(order - 1):
+        at = starts[:-1][np.diff(starts) > place] + place
+        out[at] &= (1 << 8 * (place + 1)) - 1
     return out
 
 
@@ -87,10 +93,10 @@ class ByteModel:
             self.levels.append((index, cost, pd.Index(contexts), escape.astype(np.float32)))
             lower, lower_of = cost, index.get_indexer
 
-    def bits(self, data: np.ndarray) -> np.ndarray:
-        """Code length of every byte under every language, contexts running on between texts."""
+    def bits(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Code length of every byte under every language; each text starts from an empty context."""
         out = np.zeros((len(data), len(self.langs)), np.float32)
-        left, whole = np.arange(len(data)), grams(data, MAX_ORDER + 1)
+        left, whole = np.arange(len(data)), grams(data, starts, MAX_ORDER + 1)
         for order in range(MAX_ORDER, -1, -1):
             index, cost, contexts, escape = self.levels[order]
             key = whole[left] & ((1 << 8 * (order + 1)) - 1)
@@ -110,19 +116,20 @@ class ByteModel:
 def learn(labelled: DataFrame, texts: int = LEARN_TEXTS, max_bytes: int = LEARN_BYTES) -> ByteModel | None:
     """Count byte contexts over a bounded sample of labelled texts.
 
-    The n-grams are counted by Spark; the table that reaches the driver is no
-    larger than the sample.  Returns None when no text can be learned from.
+    The sample is bounded, so one task counts a whole language and the table
+    that reaches the driver is no larger than the sample.  Returns None when no
+    text can be learned from.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+    def count(texts: pa.Table) -> pa.Table:
+        found = []
+        for part in text_slices(iter(texts.to_batches())):
             data, starts = utf8(part["text"])
-            langs = np.repeat(np.array(part["lang"].to_pylist(), dtype=object), np.diff(starts))
-            table = pd.DataFrame({"lang": langs, "gram": grams(data, MAX_ORDER + 1)})
-            found = table.groupby(["lang", "gram"]).size().reset_index(name="n")
-            yield pa.RecordBatch.from_pandas(found, preserve_index=False)
+            found.append(pd.Series(grams(data, starts, MAX_ORDER + 1)).value_counts())
+        total = pd.concat(found).groupby(level=0).sum()
+        return pa.table({"lang": pa.repeat(texts["lang"][0], len(total)), "gram": total.index.to_numpy(), "n": total.to_numpy()})
 
-    counted = (learning_sample(labelled, texts, max_bytes).mapInArrow(count, "lang string, gram long, n long")
-               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))).toPandas()
+    counted = (learning_sample(labelled, texts, max_bytes).groupBy("lang")
+               .applyInArrow(count, "lang string, gram long, n long")).toPandas()
     return ByteModel(counted) if len(counted) else None
 
 
@@ -133,7 +140,8 @@ def identify(docs: DataFrame, model: ByteModel | None, keep: tuple[str, ...] = (
     beforehand, from 0 to 1.  A null text, one without a letter, or any text
     when nothing was learned gives ``und`` with score 0 and no bits.  Ties go
     to the language first in the alphabet.  A repeated row gives its own row; a
-    kept ``text`` comes back empty where it was null or had no letter.
+    kept ``text`` comes back empty where it was null or had no letter.  Kept
+    columns must not bear the names of the three new ones.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -144,7 +152,7 @@ def identify(docs: DataFrame, model: ByteModel | None, keep: tuple[str, ...] = (
             names, score, each = [UNKNOWN] * part.num_rows, np.zeros(part.num_rows), np.full(part.num_rows, np.nan)
             rows = np.flatnonzero(np.diff(starts) > 0)
             if model and len(rows):
-                total = np.add.reduceat(model.bits(data), starts[rows], axis=0, dtype=np.float64)
+                total = np.add.reduceat(model.bits(data, starts), starts[rows], axis=0, dtype=np.float64)
                 best = total.argmin(axis=1)
                 least = total[np.arange(len(rows)), best]
                 score[rows] = 1 / np.exp2(np.maximum(least[:, None] - total, -1000)).sum(axis=1)
