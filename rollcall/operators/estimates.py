@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.timeutil import month_start, seconds_of_day
+from rollcall.functions.timeutil import month_start, seconds_of_day, week_start
 from rollcall.operators.common import first_by_id, top_k
 
 # log2 of the sketch size: 16384 registers, about 0.8% standard error.
@@ -29,6 +29,29 @@ def approx_daily_unique_teachers(verdicts: DataFrame) -> DataFrame:
                  .cast("double").alias("teachers_approx")))
 
 
+def teacher_sketches(verdicts: DataFrame) -> DataFrame:
+    """One mergeable summary of the teachers with an accepted scan per campus and day."""
+    return (verdicts.filter(F.col("reason").isNull())
+            .groupBy(F.col("teacher_campus_id").alias("campus_id"), F.to_date("ts").alias("date"))
+            .agg(F.hll_sketch_agg("teacher_id", HLL_LG_K).alias("teachers")))
+
+
+def teachers_in_week_ranges(sketches: DataFrame, start: str, end: str) -> DataFrame:
+    """Estimated distinct teachers per campus for every range of whole weeks within ``start``..``end``.
+
+    ``start`` is a Monday and ``end`` a Sunday.  Days merge into weeks first;
+    a range then merges its weeks, so no range reads a day again.
+    """
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    weeks = (sketches.where(F.col("date").between(first, last))
+             .groupBy("campus_id", week_start("date").alias("week")).agg(F.hll_union_agg("teachers").alias("teachers")))
+    seven = F.expr("interval 7 days")
+    ranges = (weeks.withColumn("start_date", F.explode(F.sequence(first, F.col("week"), seven)))
+              .withColumn("end_date", F.explode(F.sequence(F.date_add("week", 6), last, seven))))
+    return ranges.groupBy("campus_id", "start_date", "end_date").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("teachers")).cast("double").alias("teachers_approx"))
+
+
 def approx_distance_quantiles(verdicts: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile distance per resolved campus.
 

@@ -18,6 +18,7 @@ from rollcall.functions.timeutil import wall_clock, wall_clock_to_instant
 from rollcall.operators import attendance as att
 from rollcall.operators import strikes as sk
 from rollcall.operators.accounts import link_telegram_accounts as linked_accounts
+from rollcall.operators.accounts import probable_double_accounts as double_accounts
 from rollcall.operators.common import assign_ids
 from rollcall.operators.in_force import close_days_in_force
 from rollcall.operators.occupancy import campus_occupancy as occupancy
@@ -58,6 +59,11 @@ def link_telegram_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked_accounts(*read_tables(spark, data_dir, "scans", "teachers"))
 
 
+def probable_double_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of staff accounts that probably belong to one person."""
+    return double_accounts(*read_tables(spark, data_dir, "teachers"))
+
+
 def _stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)

@@ -10,6 +10,8 @@ from rollcall.operators import fraud as fr
 from rollcall.operators import geofence as geo
 from rollcall.operators import models as md
 from rollcall.operators.attendance import scan_verdicts
+from rollcall.plans.attendance import SPAN_END, SPAN_START, write_days
+from rollcall.session import output_dir
 from rollcall.sources.tables import read_table
 
 TRAIN_START, TRAIN_END = "2026-01-05", "2026-02-13"
@@ -28,6 +30,22 @@ def approx_daily_unique_teachers(spark: SparkSession, data_dir: str) -> DataFram
     return es.approx_daily_unique_teachers(_verdicts(spark, data_dir))
 
 
+def store_teacher_summaries(verdicts: DataFrame, path: str) -> None:
+    """Store a summary per campus and day at ``path``; only the days in ``verdicts`` are replaced.
+
+    For a late scan, pass all verdicts of its day.
+    """
+    write_days(es.teacher_sketches(verdicts), path)
+
+
+def distinct_teachers_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct teachers per campus for every range of weeks, from stored daily summaries."""
+    path = output_dir(spark, data_dir, "teacher_summaries")
+    store_teacher_summaries(_verdicts(spark, data_dir), path)
+    stored = spark.read.schema("campus_id bigint, teachers binary, date date").parquet(path)
+    return es.teachers_in_week_ranges(stored, SPAN_START, SPAN_END)
+
+
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distance quantiles of located scans per campus."""
     v = geo.check_locations(read_table(spark, data_dir, "scans"),
