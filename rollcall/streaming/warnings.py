@@ -1,14 +1,15 @@
 """Warnings for teachers who forgot to check out, sent while they still can.
 
-A teacher-day waits in the stream's state from its first accepted scan until
-one hour after the shift end.  A timer then either sends the warning or, if
-the teacher has checked out, lets the day go.
+The first check-in and the last check-out of a teacher-day wait in the stream's
+state until one hour after the shift end.  A timer then sends the warnings of
+all teachers who have not checked out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,31 +22,37 @@ from rollcall.streaming.jobs import append_to_table, read_stream
 
 WARN_AFTER_SHIFT_S = 3600
 
-#: First check-in (time, scan, campus) and last check-out so far; times in micro-seconds of the wall clock.
-STATE = "in_at long, scan_id long, campus_id long, out_at long, warn_at long"
+#: Teachers of one day and due time wait in so many groups.
+GROUPS = 32
+#: What a scan leaves behind; times in micro-seconds of the wall clock.
+SCAN = ["teacher_id", "is_in", "at", "scan_id", "campus_id"]
 OUTPUT = "teacher_id long, date date, campus_id long, in_at long, warn_at long"
 
 
-def follow_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a teacher-day up to date, and settle it once its timer is due."""
+def first_in_last_out(scans: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The first check-in and the last check-out of every teacher."""
+    arrived = scans["is_in"] == 1
+    return (scans[arrived].sort_values(["at", "scan_id"]).drop_duplicates("teacher_id"),
+            scans[~arrived].sort_values("at").drop_duplicates("teacher_id", keep="last"))
+
+
+def follow_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the days of a group of teachers up to date, and settle them once their timer is due."""
+    date, warn_at, _ = key
+    held = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(SCAN))
+    held = pd.DataFrame(held, columns=SCAN)
     if state.hasTimedOut:
-        in_at, _, campus, out_at, warn_at = state.get
         state.remove()
-        if in_at is not None and (out_at is None or out_at < in_at):
-            yield pd.DataFrame({"teacher_id": [key[0]], "date": [key[1]], "campus_id": [campus], "in_at": [in_at],
-                                "warn_at": [warn_at]})
+        first, last = first_in_last_out(held)
+        left_at = first["teacher_id"].map(last.set_index("teacher_id")["at"])
+        waiting = first[~(left_at >= first["at"])]
+        yield pd.DataFrame({"teacher_id": waiting["teacher_id"], "date": date, "campus_id": waiting["campus_id"],
+                            "in_at": waiting["at"], "warn_at": warn_at})
         return
-    in_at, scan_id, campus, out_at, warn_at = state.get if state.exists else (None,) * 5
     for scans in batches:
-        for kind, at, scan, site, due in zip(scans["kind"], scans["at"], scans["scan_id"], scans["campus_id"],
-                                             scans["warn_at"], strict=True):
-            warn_at = int(due)
-            if kind == "in" and (in_at is None or (at, scan) < (in_at, scan_id)):
-                in_at, scan_id, campus = int(at), int(scan), int(site)
-            elif kind == "out" and (out_at is None or at > out_at):
-                out_at = int(at)
-    state.update((in_at, scan_id, campus, out_at, warn_at))
-    state.setTimeoutTimestamp(warn_at // 1000)
+        held = pd.concat(first_in_last_out(pd.concat([held, scans[SCAN].astype("int64")])))
+    state.update((held.to_numpy(np.int64).tobytes(),))
+    state.setTimeoutTimestamp(int(warn_at) // 1000)
 
 
 def open_log_warnings(scans: DataFrame, teachers: DataFrame, campuses: DataFrame) -> DataFrame:
@@ -59,11 +66,13 @@ def open_log_warnings(scans: DataFrame, teachers: DataFrame, campuses: DataFrame
                                  keep=("received_at",))
     date = F.to_date("ts")
     warn_at = wall_clock_to_instant(at_seconds(date, F.col("c_shift_end") + WARN_AFTER_SHIFT_S))
-    in_time = (verdicts.where(F.col("reason").isNull() & (F.col("received_at") <= warn_at))
-               .select("teacher_id", date.alias("date"), "received_at", "scan_id", "kind", ntz_micros("ts").alias("at"),
-                       F.col("teacher_campus_id").alias("campus_id"), F.unix_micros(warn_at).alias("warn_at")))
-    due = in_time.groupBy("teacher_id", "date").applyInPandasWithState(
-        follow_day, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    in_time = (verdicts.where(F.col("reason").isNull() & (F.col("received_at") <= warn_at) & F.col("kind").isin("in", "out"))
+               .select("received_at", date.alias("date"), F.unix_micros(warn_at).alias("warn_at"),
+                       F.pmod(F.xxhash64("teacher_id"), F.lit(GROUPS)).alias("group"), "teacher_id",
+                       (F.col("kind") == "in").cast("long").alias("is_in"), ntz_micros("ts").alias("at"), "scan_id",
+                       F.col("teacher_campus_id").alias("campus_id")))
+    due = in_time.groupBy("date", "warn_at", "group").applyInPandasWithState(
+        follow_days, OUTPUT, "scans binary", "append", GroupStateTimeout.EventTimeTimeout)
     return due.select("teacher_id", "date", "campus_id", truncate_to_second(ntz_from_micros("in_at")).alias("check_in_at"),
                       F.timestamp_micros("warn_at").alias("warn_at"))
 
