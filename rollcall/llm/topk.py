@@ -11,6 +11,7 @@ Nothing is approximated: the result equals the one of a full scan.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +20,23 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from rollcall.llm.storage import written
 
 BLOCK_ROWS = 16_384
-CHUNK_QUERIES = 256
+#: About as many queries as take the room of a block's bitmaps: every chunk of queries meets every block.
+CHUNK_QUERIES = 2048
 SCALE = 256
-#: Larger components could make a score exceed 64 bits.
-LARGEST = 2.0 ** 20
+#: Larger components count as this, so that scores stay within 38 digits.
+LARGEST = 2.0 ** 50
 
 
 def usable(vector: Column) -> Column:
-    """Whether a vector takes part: not null, not empty, every component a number in range."""
-    return F.coalesce((F.size(vector) > 0) & F.forall(
-        vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < LARGEST)), F.lit(False))
+    """Whether a vector takes part: not null, and every component a finite number."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
 
 
 def quantised(vectors: pa.Array) -> np.ndarray:
     """``floor(SCALE * x)`` of all vectors as a matrix; short vectors end in zeros."""
     lengths = np.diff(vectors.offsets.to_numpy())
-    flat = np.floor(vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64) * SCALE).astype(np.int64)
+    flat = np.clip(vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64), -LARGEST, LARGEST)
+    flat = np.floor(flat * SCALE).astype(np.int64)
     out = np.zeros((len(vectors), int(lengths.max(initial=0))), np.int64)
     out[np.arange(out.shape[1]) < lengths[:, None]] = flat
     return out
@@ -42,7 +44,7 @@ def quantised(vectors: pa.Array) -> np.ndarray:
 
 def slices(values: np.ndarray) -> np.ndarray:
     """Bitmaps ``[attribute, bit, row / 64]`` of a matrix of integers in two's complement."""
-    bits = max(int(np.abs(values).max(initial=0)).bit_length() + 1, 2)
+    bits = min(max(int(np.abs(values).max(initial=0)).bit_length() + 1, 2), 64)
     rows = -(-len(values) // 64) * 64
     padded = np.zeros((rows, values.shape[1]), np.int64)
     padded[:len(values)] = values
@@ -126,17 +128,17 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, id_column: str = "vec
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner
     product of the quantised vectors.  Ties go to the smaller id.  Candidates
-    are all rows with another id than the query's; fewer than ``k`` give fewer
-    ranks.  Rows with a null id, and vectors that are null, empty or hold a
-    component that is null, not finite or 2**20 or more in size, take no part.
-    Repeated ids count once, with the smallest of their vectors.
+    are all rows but the query's own, also others with its id; fewer than ``k``
+    give fewer ranks.  Rows with a null id, and vectors that are null or hold a
+    component that is null or not finite, take no part; an empty vector scores
+    0.  Scores beyond 64 bits are ranked exactly and shown as the nearest
+    64-bit value.
     """
     rows = (vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"),
                            queries.alias("query"))
-            .where(F.col("id").isNotNull() & usable(F.col("vector")))
-            .groupBy("id").agg(F.min(F.struct("vector", "query")).alias("row"))
-            .select("id", "row.vector", "row.query"))
-    rows = written(rows, "vectors")
+            .where(F.col("id").isNotNull() & usable(F.col("vector"))))
+    # Ids may repeat, so rows get a number of their own, which holds once it is stored.
+    rows = written(rows.withColumn("row", F.monotonically_increasing_id()), "vectors")
     count, asked = rows.agg(F.count("*"), F.count_if("query")).first()
     blocks, chunks = max(-(-count // BLOCK_ROWS), 1), max(-(-asked // CHUNK_QUERIES), 1)
 
@@ -147,46 +149,51 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, id_column: str = "vec
             bitmaps = slices(quantised(table["vector"].chunk(0)))
             yield pa.record_batch([table["block"].chunk(0)[:1],
                                    pa.array([table["id"].to_numpy().astype("<i8").tobytes()], pa.binary()),
+                                   pa.array([table["row"].to_numpy().astype("<i8").tobytes()], pa.binary()),
                                    pa.array([list(bitmaps.shape)], pa.list_(pa.int32())),
                                    pa.array([bitmaps.tobytes()], pa.binary())],
-                                  names=["block", "ids", "shape", "bitmaps"])
+                                  names=["block", "ids", "rows", "shape", "bitmaps"])
 
-    stored = written(rows.repartition(blocks).select("id", "vector", F.spark_partition_id().alias("block"))
-                     .mapInArrow(index, "block int, ids binary, shape array<int>, bitmaps binary"), "bitmaps")
+    stored = written(rows.repartition(blocks).select("id", "row", "vector", F.spark_partition_id().alias("block"))
+                     .mapInArrow(index, "block int, ids binary, rows binary, shape array<int>, bitmaps binary"), "bitmaps")
 
     # Every chunk of queries meets every block: rows per pair, not pairs of rows.
-    chunked = (rows.where("query").withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
-               .groupBy("chunk").agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
+    chunked = (rows.where("query").withColumn("chunk", F.pmod(F.xxhash64("row"), F.lit(chunks)))
+               .groupBy("chunk").agg(F.collect_list(F.struct("row", "id", "vector")).alias("queries"))
                .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 shape = batch["shape"][row].as_py()
-                ids = np.frombuffer(batch["ids"][row].as_buffer(), "<i8")
+                ids, rows = (np.frombuffer(batch[c][row].as_buffer(), "<i8") for c in ("ids", "rows"))
+                place = dict(zip(rows.tolist(), range(len(rows)), strict=True))
                 bitmaps = np.frombuffer(batch["bitmaps"][row].as_buffer(), "<u8").reshape(shape)
                 everything = np.zeros(shape[2] * 64, bool)
                 everything[:len(ids)] = True
                 everything = np.packbits(everything, bitorder="little").view("<u8")
                 asked = batch["queries"][row].values
                 out = []
-                for query, vector in zip(asked.field("id").to_pylist(), quantised(asked.field("vector")), strict=True):
-                    valid, own = everything, np.searchsorted(ids, query)
-                    if own < len(ids) and ids[own] == query:
+                for number, query, vector in zip(asked.field("row").to_pylist(), asked.field("id").to_pylist(),
+                                                 quantised(asked.field("vector")), strict=True):
+                    valid, own = everything, place.get(number)
+                    if own is not None:
                         valid = everything.copy()
                         valid[own // 64] &= ~np.uint64(1 << int(own % 64))
                     scores, offset = score_slices(bitmaps, vector)
                     best = best_rows(scores, valid, k)
                     word, bit = best // 64, (best % 64).astype(np.uint64)
-                    value = sum(((p[word] >> bit & np.uint64(1)).astype(np.int64) << w for w, p in enumerate(scores)),
-                                np.zeros(len(best), np.int64)) - offset
-                    out += [(query, int(ids[b]), int(v)) for b, v in zip(best, value, strict=True)]
+                    wide = np.int64 if len(scores) < 62 else object
+                    value = sum(((p[word] >> bit & np.uint64(1)).astype(np.int64).astype(wide) << w for w, p in enumerate(scores)),
+                                np.zeros(len(best), wide)) - offset
+                    out += [(number, query, int(ids[b]), Decimal(int(v))) for b, v in zip(best, value, strict=True)]
                 yield pa.RecordBatch.from_pylist(
-                    [dict(zip(("query_id", "vec_id", "score"), r, strict=True)) for r in out],
-                    pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())]))
+                    [dict(zip(("query", "query_id", "vec_id", "score"), r, strict=True)) for r in out],
+                    pa.schema([("query", pa.int64()), ("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.decimal128(38))]))
 
     found = chunked.join(stored, "block").repartition(blocks * chunks, "block", "chunk").mapInArrow(
-        search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        search, "query long, query_id long, vec_id long, score decimal(38,0)")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    score = F.greatest(F.least("score", F.lit(Decimal(2 ** 63 - 1))), F.lit(Decimal(-2 ** 63))).cast("long")
     return (found.withColumn("rank", rank).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+            .select("query_id", "rank", "vec_id", score.alias("score")))
