@@ -49,6 +49,13 @@ def present_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return att.present_days(verdicts, wall_clock(CLOSE_AS_OF))
 
 
+def closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every teacher-day of the scan span, absences included, without ids."""
+    teachers, = read_tables(spark, data_dir, "teachers")
+    present = reliable_checkpoint(present_days(spark, data_dir))
+    return present.unionByName(att.absent_days(att.fill_absences(present, teachers, SPAN_START, SPAN_END)))
+
+
 def campus_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff on site per campus at every quarter hour."""
     return occupancy(present_days(spark, data_dir))
@@ -159,9 +166,7 @@ def total_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_end_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw scans to one payroll workbook per month and campus; returns what the workbooks hold."""
     teachers, campuses = read_tables(spark, data_dir, "teachers", "campuses")
-    present = reliable_checkpoint(present_days(spark, data_dir))
-    days = present.unionByName(att.absent_days(att.fill_absences(present, teachers, SPAN_START, SPAN_END)))
-    report = reliable_checkpoint(month_end_report(days, teachers, campuses, total_strikes(spark, data_dir), sk.STRIKE_THRESHOLD))
+    report = reliable_checkpoint(month_end_report(closed_days(spark, data_dir), teachers, campuses, total_strikes(spark, data_dir), sk.STRIKE_THRESHOLD))
     path = output_dir(spark, data_dir, "payroll_workbooks")
     write_workbooks(report, path, "month", "campus_id", "teacher_id")
     months = [r.month for r in report.select("month").distinct().collect()]
