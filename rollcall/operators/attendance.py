@@ -240,7 +240,7 @@ def close_days(scans: DataFrame, teachers: DataFrame, campuses: DataFrame,
     """
     verdicts = scan_verdicts(scans.filter(in_days("ts", start, end)), teachers, campuses)
     top = logs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    days = days_from_verdicts(verdicts, teachers, start, end, as_of, int(top))
+    days = with_new_ids(all_days(verdicts, teachers, start, end, as_of), top)
     return days, verdicts.filter(F.col("reason").isNotNull())
 
 
@@ -266,15 +266,16 @@ def absent_days(missing: DataFrame) -> DataFrame:
         F.lit(False).alias("gps_verified"), F.lit(False).alias("auto_checked_out"))
 
 
-def days_from_verdicts(verdicts: DataFrame, teachers: DataFrame, start: str, end: str,
-                       as_of: Column, id_floor: int) -> DataFrame:
-    """Daily logs with status, automatic check-out, absences and ids above ``id_floor``."""
+def all_days(verdicts: DataFrame, teachers: DataFrame, start: str, end: str, as_of: Column) -> DataFrame:
+    """Daily logs with status, automatic check-out and absences, still without ids."""
     present = present_days(verdicts, as_of)
-    absent = absent_days(fill_absences(present, teachers, start, end))
-    days = present.unionByName(absent)
-    with_ids = assign_ids(days, F.lit(int(id_floor)).cast("bigint"), F.unix_date("date"),
-                          ["date", "teacher_id"])
-    return with_ids.select(*LOG_COLUMNS)
+    return present.unionByName(absent_days(fill_absences(present, teachers, start, end)))
+
+
+def with_new_ids(days: DataFrame, id_floor: int) -> DataFrame:
+    """Daily logs with ids above ``id_floor``, increasing by (date, teacher id)."""
+    return assign_ids(days, F.lit(int(id_floor)).cast("bigint"), F.unix_date("date"),
+                      ["date", "teacher_id"]).select(*LOG_COLUMNS)
 
 
 def keep_ids(new_days: DataFrame, previous: DataFrame, id_floor: int,

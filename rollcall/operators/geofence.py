@@ -240,9 +240,11 @@ def _searchable(campuses: DataFrame) -> tuple[DataFrame, bool]:
     return c, c.count() * 27 <= BROADCAST_MAX_ROWS
 
 
-def _join_cell(d: DataFrame, cells: DataFrame, size: float, small: bool) -> DataFrame:
+def _join_cell(d: DataFrame, cells: DataFrame, size: float, small: bool, wanted: Column | None = None) -> DataFrame:
+    """Rows with the campuses around them; those not ``wanted`` look nothing up."""
     cells = F.broadcast(cells) if small else cells
-    return d.withColumn("_cell", _cell(size)).join(cells, "_cell", "left").drop("_cell")
+    cell = _cell(size) if wanted is None else F.when(wanted, _cell(size))
+    return d.withColumn("_cell", cell).join(cells, "_cell", "left").drop("_cell")
 
 
 def _measured(candidates: Column, lat: str, lng: str) -> Column:
@@ -266,7 +268,7 @@ def with_nearest_campus(df: DataFrame, campuses: DataFrame, name: str,
     d = _with_unit_vector(df, lat, lng).withColumn(
         name, F.lit(None).cast("struct<d: bigint, id: bigint, radius: int>"))
     for size in SEARCH_CELLS:
-        d = _join_cell(d, _campuses_by_cell(active, size, "_near"), size, small)
+        d = _join_cell(d, _campuses_by_cell(active, size, "_near"), size, small, F.col(name).isNull())
         best = F.array_min(_measured(F.col("_near"), lat, lng))
         d = d.withColumn("_here", F.when(F.col(name).isNull(), best))
         sure = F.lit(size > 2.0) | (F.col("_here.d") + ROUNDING_M <= size * EARTH_RADIUS_M)

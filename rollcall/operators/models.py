@@ -237,31 +237,40 @@ def recalibrate_campus_centres(spark: SparkSession, scans: DataFrame, teachers:
 # ------------------------------------------------------ unregistered sites
 
 SITE_CELL_DEG = 0.002
-# A dense cell holds so many times the scans of the median cell.
-SITE_DENSITY = 10
+# A dense cell holds at least this share of the scans of an average campus, and
+# so many scans that a few strays don't make one.
+SITE_SHARE = 0.02
+SITE_SCANS = 10
+# Positions this close to a campus are its own scans, read imprecisely.
+SITE_DISTANCE_M = 500
 
 
 def discover_unregistered_sites(scans: DataFrame, campuses: DataFrame,
                                 cell_deg: float = SITE_CELL_DEG,
-                                density: int = SITE_DENSITY) -> DataFrame:
-    """Dense clusters of scans outside every active campus fence.
-
-    Grid density clustering: usable positions outside all fences are
-    counted per cell (about 200 m); cells with ``density`` times the scans of
-    the median cell are dense, so the same places stand out however long the
-    history is.  Touching dense cells (8-neighbourhood) form one site through
-    the same label propagation the sender groups use.  One row per site.
+                                share: float = SITE_SHARE) -> DataFrame:
+    """Dense clusters of scans away from every active campus.
+
+    Grid density clustering: usable positions outside all fences, and at
+    least ``SITE_DISTANCE_M`` from every campus, are counted per cell (about
+    200 m).  A cell is dense when it holds ``share`` of what an average campus
+    receives.  That measure comes from the registered campuses alone: it grows
+    with the history, and neither other sites nor stray scans move it.
+    Touching dense cells (8-neighbourhood) form one site through the same
+    label propagation the sender groups use.  One row per site.
     """
     d = (scans.filter(both_finite("lat", "lng"))
          .select("scan_id", "teacher_id", "sender_telegram_id", "ts", "lat", "lng")
          .dropDuplicates(["scan_id"]))
-    d = (with_fenced_campus(d, campuses, "_fence")
-         .filter(F.col("_fence").isNull()).drop("_fence")
-         .withColumn("cx", F.floor(F.col("lat") / cell_deg).cast("bigint"))
-         .withColumn("cy", F.floor(F.col("lng") / cell_deg).cast("bigint")))
+    widened = campuses.withColumn("gps_radius_meters", F.greatest("gps_radius_meters", F.lit(SITE_DISTANCE_M)))
+    away = F.col("_fence").isNull()
+    d = (with_fenced_campus(d, widened, "_fence")
+         .withColumn("cx", F.when(away, F.floor(F.col("lat") / cell_deg).cast("bigint")))
+         .withColumn("cy", F.when(away, F.floor(F.col("lng") / cell_deg).cast("bigint"))))
+    # The scans of all campuses are one row without a cell.
     counts = reliable_checkpoint(d.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n")))
-    usual = counts.agg(F.percentile_approx("n", 0.5)).first()[0] or 0
-    cells = (counts.filter(F.col("n") >= density * usual)
+    at_campuses = counts.filter(F.col("cx").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    usual = at_campuses / max(1, campuses.filter(F.col("is_active")).count())
+    cells = (counts.filter(F.col("cx").isNotNull() & (F.col("n") >= max(SITE_SCANS, share * usual)))
              .select("cx", "cy", F.concat_ws(":", "cx", "cy").alias("cell")))
     offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"))
                         for a in (-1, 0, 1) for b in (-1, 0, 1)])

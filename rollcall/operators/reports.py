@@ -185,17 +185,17 @@ def daily_dashboard(verdicts: DataFrame) -> DataFrame:
     """
     acc = F.col("reason").isNull()
     per_day = verdicts.groupBy("teacher_id", F.to_date("ts").alias("date")).agg(
-        F.min(F.when(acc & (F.col("kind") == "in"), F.struct("ts", "scan_id"))).alias("cin"),
+        F.min(F.when(acc & (F.col("kind") == "in"), F.col("ts"))).alias("first_in"),
         F.max(F.when(acc & (F.col("kind") == "out"), F.col("ts"))).alias("max_out"),
         F.count_if(F.col("status") == "unverified").alias("unverified"),
         F.count_if(F.col("status") == "flagged").alias("flagged"),
         F.max("teacher_campus_id").alias("campus_id"), F.max("c_cutoff").alias("c_cutoff"))
-    has_log = F.col("cin").isNotNull()
-    check_in = truncate_to_second(F.col("cin.ts"))
+    has_log = F.col("first_in").isNotNull()
+    check_in = truncate_to_second(F.col("first_in"))
     late = has_log & F.col("c_cutoff").isNotNull() & (seconds_of_day(check_in) > F.col("c_cutoff"))
     out = per_day.groupBy("campus_id", "date").agg(
         F.count_if(has_log).alias("check_ins"),
-        F.count_if(has_log & (F.col("max_out") >= F.col("cin.ts"))).alias("check_outs"),
+        F.count_if(has_log & (F.col("max_out") >= F.col("first_in"))).alias("check_outs"),
         F.count_if(late).alias("late_arrivals"),
         F.sum("unverified").cast("bigint").alias("unverified"),
         F.sum("flagged").cast("bigint").alias("flagged"))

@@ -140,14 +140,17 @@ def close_span(spark: SparkSession, scans: DataFrame, teachers: DataFrame, campu
         "reason", "status", F.to_date("ts").alias("date"))
     _replace_days(rejected, quarantine_path, start, end)
     floor = int(logs.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
-    days = att.days_from_verdicts(verdicts, teachers, start, end, wall_clock(as_of_wall), floor)
+    # Numbering reads the days more than once, so they are stored before it.
+    days = reliable_checkpoint(att.all_days(verdicts, teachers, start, end, wall_clock(as_of_wall)))
+    verdicts.unpersist()
     previous = _read_logs(spark, logs_path)
-    if previous is not None:
+    if previous is None:
+        days = att.with_new_ids(days, floor)
+    else:
         top = int(previous.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
         days = reliable_checkpoint(
             att.keep_ids(days, in_span(previous, start, end), floor, top))
     _replace_days(days.select(*att.LOG_COLUMNS), logs_path, start, end)
-    verdicts.unpersist()
     return in_span(spark.read.schema(CLOSED_LOGS).parquet(logs_path), start, end) \
         .select(*att.LOG_COLUMNS)
 

@@ -313,9 +313,26 @@ def test_unregistered_sites_are_dense_clusters(spark, mid_dir):
         assert s["scans"] >= 10 and s["cells"] >= 1 and s["teachers"] >= 1
         assert s["first_seen"] <= s["last_seen"]
         assert s["nearest_campus_id"] is not None
+        assert s["nearest_campus_meters"] > 500
     assert len({s["site_id"] for s in sites}) == len(sites)
 
 
+def test_a_single_site_without_stray_scans_is_found(spark):
+    from rollcall.operators.models import discover_unregistered_sites
+    from rollcall.sources.schemas import CAMPUSES, SCANS
+    campuses = spark.createDataFrame([(1, "North", 28800, None, None, 100, True, None, 61200, None)], CAMPUSES).withColumns(
+        {"school_lat": F.lit("11.5").cast("decimal(10,8)"), "school_lng": F.lit("104.9").cast("decimal(11,8)")})
+    # Made-up scans: 200 at the campus, 30 just outside its fence, 40 at one place 11 km away.
+    places = [(11.5, 104.9)] * 200 + [(11.502, 104.9)] * 30 + [(11.6001, 104.9001)] * 40
+    scans = spark.createDataFrame([(i, i % 7, dt.datetime(2026, 3, 2, 7), "in", lat, lng, None, None, None, None)
+                                   for i, (lat, lng) in enumerate(places)], SCANS)
+    sites = discover_unregistered_sites(scans, campuses).collect()
+    assert [(s["scans"], s["teachers"], s["nearest_campus_id"]) for s in sites] == [(40, 7, 1)]
+    strays = scans.filter("scan_id < 100").withColumns({"scan_id": F.col("scan_id") + 1000, "lat": F.col("scan_id") / 50.0})
+    assert [s["scans"] for s in discover_unregistered_sites(scans.unionByName(strays), campuses).collect()] == [40]
+    assert discover_unregistered_sites(scans.limit(0), campuses).isEmpty()
+
+
 def test_anomaly_scores_cover_every_scan_once(spark, small_dir):
     scores = insights.scan_anomaly_scores(spark, small_dir)
     rows = scores.collect()
