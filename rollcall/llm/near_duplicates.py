@@ -28,6 +28,8 @@ RECALL = 0.99
 #: Splits of a bucket before it is compared as it is, in blocks.
 DEPTH = 4
 BUCKET_ROWS = 1_500
+#: Shingles of the sets in one block when whole sets are compared; a task holds two blocks at a time.
+BLOCK_SHINGLES = 1 << 22
 SKETCH = 64
 #: Hash functions that a path can choose from at each split.  No two splits share one, in any run.
 CHOICES = 2
@@ -137,7 +139,7 @@ def chosen_paths(sketch: np.ndarray, runs: int, depth: int = DEPTH) -> np.ndarra
 
 
 def hashed_documents(docs: DataFrame, runs: int) -> DataFrame:
-    """``doc_id``, ``node`` (the key of the shingle set), ``sketch`` and ``paths`` of every row.
+    """``doc_id``, ``node`` (the key of the shingle set), its ``size``, ``sketch`` and ``paths`` of every row.
 
     Texts without a word have a null node.
     """
@@ -152,11 +154,12 @@ def hashed_documents(docs: DataFrame, runs: int) -> DataFrame:
                 ways = chosen_paths(small, runs)
                 for i, row in enumerate(filled.tolist()):
                     node[row], sketch[row], paths[row] = int(keys[row]), small[i, :SKETCH].tobytes(), ways[i].ravel()
-            yield pa.record_batch([part["doc_id"], pa.array(node, pa.int64()), pa.array(sketch, pa.binary()),
-                                   pa.array(paths, pa.list_(pa.int64()))], names=["doc_id", "node", "sketch", "paths"])
+            yield pa.record_batch([part["doc_id"], pa.array(node, pa.int64()), pa.array(np.diff(bounds), pa.int64()),
+                                   pa.array(sketch, pa.binary()), pa.array(paths, pa.list_(pa.int64()))],
+                                  names=["doc_id", "node", "size", "sketch", "paths"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return with_text(docs, "doc_id").mapInArrow(run, f"doc_id {kind}, node long, sketch binary, paths array<bigint>")
+    return with_text(docs, "doc_id").mapInArrow(run, f"doc_id {kind}, node long, size long, sketch binary, paths array<bigint>")
 
 
 def buckets(sets: DataFrame, rows: int, depth: int = DEPTH) -> DataFrame:
@@ -294,7 +297,7 @@ def similar_sets(sets: list[np.ndarray], similarity: float, columns: int = 4096)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
-                    bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                    bucket_rows: int = BUCKET_ROWS, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """``doc_id``, ``class_id`` and ``n_links`` of every row of ``docs``.
 
     ``n_links`` counts the other rows whose shingle sets have at least the
@@ -304,17 +307,20 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     classes of their own.  Repeated rows count as copies.  A null ``doc_id``
     names a class only if it has no other.  Other columns are not read.
 
-    Sets are compared by 64-bit keys and 44-bit shingle hashes.  A task holds
-    about ``bucket_rows`` sets at a time; larger groups are compared in blocks.
+    Sets are compared by 64-bit keys and 44-bit shingle hashes.  Large groups
+    are compared in blocks of about ``bucket_rows`` sets, or of fewer that hold
+    ``block_shingles`` together, so long texts take no more memory than short ones.
     """
     hashed = written(hashed_documents(docs, runs_needed(DEPTH, similarity, recall)), "hashed")
     sets = written(hashed.where("node is not null").groupBy("node").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"),
-        F.first("paths").alias("paths")), "sets")
+        F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
+        F.first("sketch").alias("sketch"), F.first("paths").alias("paths")), "sets")
     components = written(linked_components(candidate_links(sets, bucket_rows)), "components")
 
     # Texts of candidate sets are read again: one document stands for its copies.
-    wanted = with_count(components, "label", "members").join(sets.select("node", "doc_id", "copies"), "node")
+    sized = components.join(sets.select("node", "doc_id", "copies", "size"), "node")
+    parts = F.ceil(F.greatest(F.count("*") / bucket_rows, F.sum("size") / block_shingles))
+    wanted = sized.join(sized.groupBy("label").agg(parts.alias("parts")), "label").drop("size")
     texts = with_text(docs, "doc_id").withColumnRenamed("doc_id", "_id")
     chosen = texts.join(wanted, F.col("_id").eqNullSafe(F.col("doc_id"))).drop("_id", "doc_id")
 
@@ -325,14 +331,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
             own = np.flatnonzero(set_keys(hashes, bounds) == part["node"].to_numpy())
             rows = part.take(pa.array(own))
             data = [hashes[bounds[i]:bounds[i + 1]].tobytes() for i in own.tolist()]
-            yield pa.record_batch([*(rows[c] for c in ("node", "label", "members", "copies")), pa.array(data, pa.binary())],
-                                  names=["node", "label", "members", "copies", "shingles"])
+            yield pa.record_batch([*(rows[c] for c in ("node", "label", "parts", "copies")), pa.array(data, pa.binary())],
+                                  names=["node", "label", "parts", "copies", "shingles"])
 
-    parts = F.ceil(F.col("members") / bucket_rows)
-    block = F.pmod(F.xxhash64("node"), parts)
-    spread = (chosen.mapInArrow(reshingle, "node long, label long, members long, copies long, shingles binary")
+    block = F.pmod(F.xxhash64("node"), F.col("parts"))
+    spread = (chosen.mapInArrow(reshingle, "node long, label long, parts long, copies long, shingles binary")
               .withColumn("block", block)
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
               .groupBy("label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node")
               .agg(F.first("block").alias("block"), F.first("copies").alias("copies"), F.first("shingles").alias("shingles"))
               .groupBy("label", "low", "high")

@@ -67,6 +67,11 @@ def test_groups_larger_than_a_bucket_are_compared_whole(spark):
     assert found(spark, rows, bucket_rows=16) == brute(rows)
 
 
+def test_long_texts_are_compared_in_blocks_of_fewer_sets(spark):
+    rows = made_up_documents(40)
+    assert found(spark, rows, block_shingles=1000) == brute(rows)
+
+
 def test_pairs_at_the_threshold_meet_in_buckets_split_to_the_last(spark):
     rng = random.Random(7)
     rows = []
