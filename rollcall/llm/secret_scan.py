@@ -3,10 +3,11 @@
 Known forms are matched by pattern.  Other long strings of letters and digits
 pass a battery of randomness tests over the alphabet of their encoding:
 chi-squared uniformity, runs about the middle of the alphabet, and serial
-correlation.  A string is reported when no test speaks against randomness and
-when it has more neighbouring characters that are rare in names and words than
-those have, at a false-discovery rate controlled per encoding and length over
-the whole corpus.  All of it is built-in Spark expressions.
+correlation.  Their common p-value is set against that of the string being an
+ordinary name or word, which have few neighbouring characters that are rare in
+prose.  The ratio of both is what a string is reported by, at a false-discovery
+rate controlled per encoding and length over the whole corpus; strings that a
+test clearly rejects are never reported.  All of it is built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -126,8 +127,11 @@ def encoding(value: Column) -> Column:
 
 
 def battery(value: Column, known_as: Column) -> Column:
-    """Struct of ``random`` and ``ordinary``: how well either reading of a string holds, as p-values.
+    """Struct of ``random``, the p-value of all tests together, and ``evidence`` that a string is no ordinary one.
 
+    The evidence is the p-value of the ordinary reading divided by that of the
+    random one, 1 at most.  It is never below the former, so it is a valid
+    p-value itself: every deviation from randomness weakens the claim.
     ``known_as`` is the string's encoding.
     """
     def tests(a: Column) -> Column:
@@ -160,7 +164,8 @@ def battery(value: Column, known_as: Column) -> Column:
     pairs_in_all, share = F.length(value).cast("double") - 1, known_as["rare"]
     rare = pairs_in_all - F.regexp_count(value, F.lit(COMMON_PAIR))
     excess = (rare - 0.5 - share * pairs_in_all) / F.sqrt(share * (1 - share) * pairs_in_all)
-    return F.struct(_let(known_as["alphabet"], tests).alias("random"), tail(excess).alias("ordinary"))
+    return _let(_let(known_as["alphabet"], tests), lambda p: F.struct(
+        p.alias("random"), F.least(F.lit(1.0), tail(excess) / p).alias("evidence")))
 
 
 def length_band(value: Column) -> Column:
@@ -181,12 +186,12 @@ def candidates(text: Column) -> Column:
 
 
 def discovery_limits(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> list[float]:
-    """For each group of candidates, the largest ``ordinary`` p-value that still counts as a discovery.
+    """For each group of candidates, the largest ``evidence`` that still counts as a discovery.
 
     Benjamini-Hochberg over all candidates of the corpus, on a histogram of
-    at most ``BINS`` steps per group; a step counts with its largest p-value.
+    at most ``BINS`` steps per group; a step counts with its largest value.
     """
-    step = F.least(F.floor(-20 * F.log10("c.p.ordinary")), F.lit(BINS)).cast("int")
+    step = F.least(F.floor(-20 * F.log10("c.p.evidence")), F.lit(BINS)).cast("int")
     counts = (docs.select(F.explode(candidates(F.col("text"))).alias("c"))
               .groupBy(F.col("c.group").alias("group"), step.alias("step")).count().collect())
     limits = []
@@ -216,7 +221,7 @@ def find_secrets(docs: DataFrame, share: float = FALSE_DISCOVERIES, name: str =
 
     def with_random(known: Column) -> Column:
         fresh = F.filter(candidates(text), lambda c: (
-            (c["p"]["random"] >= RANDOMNESS_LEVEL) & (c["p"]["ordinary"] <= F.get(limits, c["group"]))
+            (c["p"]["random"] >= RANDOMNESS_LEVEL) & (c["p"]["evidence"] <= F.get(limits, c["group"]))
             & ~F.exists(known, lambda k: (k["start"] < c["span"]["end"]) & (c["span"]["start"] < k["end"]))))
         return F.sort_array(F.concat(known, F.coalesce(F.transform(fresh, lambda c: c["span"]), none())))
 
