@@ -6,7 +6,9 @@ as a dense array addressed by the pair itself, all others as sorted
 coordinates.  Pairs that are frequent enough get ids of their own by rank, and
 the same counting over pairs that overlap in all but one word gives the next
 longer phrases.  Sequences live in chunks; a chunk holds only the ids that
-occur in it, so nothing the size of the vocabulary reaches every task.
+occur in it.  The first ids, which nearly every chunk uses, are known to all
+tasks; the many rare ones are joined to the chunks that hold them, so nothing
+the size of the vocabulary reaches every task.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from rollcall.llm.ordering import numbered
@@ -31,6 +34,9 @@ NO_LANGUAGE = "und"
 CHUNK_WORDS = 1 << 23
 #: Frequent keys are first looked up by hash in a table of at most this many rows.
 BUCKETS = 1 << 20
+#: So many of the most frequent keys are known to every task, words only up to a length in bytes.
+COMMON = 1 << 17
+COMMON_BYTES = 64
 TILE_BITS = 10
 #: Tiles with so many pairs are counted as dense arrays.
 CROWDED = 1 << (2 * TILE_BITS - 5)
@@ -153,11 +159,29 @@ def pair_counts(chunks: DataFrame) -> DataFrame:
     return chunks.select("chunk", "codes", "ids").mapInArrow(run, "chunk long, left long, right long, n long")
 
 
-def with_dictionary(chunks: DataFrame, entries: DataFrame) -> DataFrame:
+def common_and_rare(frequent: DataFrame, keys: list[str], common: int) -> tuple[Broadcast, DataFrame | None]:
+    """The first ``common`` rows of ``frequent`` for every task, and the other rows if there are any."""
+    short = F.col("id") < common
+    if "phrase" in keys:
+        short &= F.octet_length("phrase") <= COMMON_BYTES
+    known = frequent.where(short).select("id", *keys).toArrow().combine_chunks()
+    rare = frequent.where(~short)
+    return frequent.sparkSession.sparkContext.broadcast(known), None if rare.isEmpty() else rare
+
+
+def with_entries(chunks: DataFrame, entries: DataFrame) -> DataFrame:
     """``chunks`` with the rows of ``entries`` (``chunk``, ``id`` and others) that belong to each, as a list."""
     others = [c for c in entries.columns if c != "chunk"]
-    lists = entries.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct(*others))).alias("entries"))
-    return chunks.join(lists, "chunk")
+    return chunks.join(entries.groupBy("chunk").agg(F.collect_list(F.struct(*others)).alias("entries")), "chunk", "left")
+
+
+def by_id(batch: pa.RecordBatch, row: int, **found: np.ndarray) -> list[np.ndarray]:
+    """The columns ``found``, with the entries joined to a chunk, by ascending id."""
+    if "entries" in batch.schema.names and batch["entries"][row].is_valid:
+        entries = batch["entries"][row].values
+        found = {c: np.concatenate([v, entries.field(c).to_numpy()]) for c, v in found.items()}
+    order = np.argsort(found["id"])
+    return [v[order] for v in found.values()]
 
 
 def spaced(codes: np.ndarray) -> np.ndarray:
@@ -167,53 +191,69 @@ def spaced(codes: np.ndarray) -> np.ndarray:
     return codes[keep].astype(np.int32)
 
 
-def frequent_words(chunks: DataFrame, coded: DataFrame) -> DataFrame:
+def frequent_words(chunks: DataFrame, frequent: DataFrame, common: int) -> DataFrame:
     """Sequences of the frequent words alone, each chunk with its own list of ``ids``."""
+    known, rare = common_and_rare(frequent, ["lang", "phrase"], common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                entries = batch["entries"][row].values
-                code = entries.field("code").to_numpy()
+                own = known.value.filter(pc.equal(known.value["lang"], batch["lang"][row]))
+                place = pc.index_in(batch["words"][row].values, value_set=own["phrase"].combine_chunks())
+                ids, code = by_id(batch, row, id=own["id"].to_numpy()[place.drop_null().to_numpy()],
+                                  code=np.flatnonzero(place.is_valid()) + 1)
                 # Codes by rank: ids ascend in the list, the most frequent word first.
-                rank = np.full(max(int(code.max(initial=0)) + 1, 1), -1, np.int64)
+                rank = np.full(int(code.max(initial=0)) + 2, -1, np.int64)
                 rank[code] = np.arange(len(code))
                 codes = unpacked(batch["codes"][row])
-                yield chunk_row(batch["chunk"][row], np.where(codes < len(rank), rank[np.minimum(codes, len(rank) - 1)], -1),
-                                entries.field("id"))
+                yield from chunk_row(batch["chunk"][row], rank[np.minimum(codes, len(rank) - 1)], ids)
 
-    return with_dictionary(chunks.select("chunk", "codes"), coded).mapInArrow(run, CHUNK_SCHEMA)
+    texts = chunks.select("chunk", "lang", "codes", "words")
+    if rare:
+        spelled = chunks.select("chunk", "lang", F.posexplode("words").alias("code", "phrase"))
+        texts = with_entries(texts, matched(spelled, rare, ["lang", "phrase"])
+                             .select("chunk", "id", (F.col("code") + 1).cast("long").alias("code")))
+    return texts.mapInArrow(run, CHUNK_SCHEMA)
 
 
 CHUNK_SCHEMA = "chunk long, codes binary, ids array<long>"
 
 
-def chunk_row(chunk: pa.Scalar, codes: np.ndarray, ids: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([chunk.as_py()], pa.int64()), pa.array([packed(spaced(codes))], pa.binary()),
-                            pa.array([ids.to_numpy()], pa.list_(pa.int64()))], names=["chunk", "codes", "ids"])
+def chunk_row(chunk: pa.Scalar, codes: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for a chunk that still holds an id, none for any other."""
+    if len(ids):
+        yield pa.record_batch([pa.array([chunk.as_py()], pa.int64()), pa.array([packed(spaced(codes))], pa.binary()),
+                               pa.array([ids], pa.list_(pa.int64()))], names=["chunk", "codes", "ids"])
 
 
-def frequent_pairs(chunks: DataFrame, coded: DataFrame) -> DataFrame:
+def frequent_pairs(chunks: DataFrame, pairs: DataFrame, frequent: DataFrame, common: int) -> DataFrame:
     """Sequences in which every frequent pair of adjacent items is one item with an id of its own."""
+    known, rare = common_and_rare(frequent, ["left", "right"], common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = {c: known.value[c].to_numpy() for c in ("id", "left", "right")}
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, entries = batch["ids"][row].values.to_numpy(), batch["entries"][row].values
-                order = np.argsort(ids)
-                left, right = (order[np.searchsorted(ids, entries.field(c).to_numpy(), sorter=order)] for c in ("left", "right"))
-                known = keyed(left, right)
-                by_key = np.argsort(known)
+                held = batch["ids"][row].values.to_numpy()
+                here = np.isin(table["left"], held) & np.isin(table["right"], held)
+                ids, left, right = by_id(batch, row, **{c: v[here] for c, v in table.items()})
+                if not len(ids):
+                    continue
+                names = keyed(np.searchsorted(held, left), np.searchsorted(held, right))
+                order = np.argsort(names)
                 codes = unpacked(batch["codes"][row])
-                at, a, b = adjacent(codes)
-                keys = keyed(a, b)
-                place = np.minimum(np.searchsorted(known, keys, sorter=by_key), len(known) - 1)
-                found = known[by_key[place]] == keys
+                at, *pair = adjacent(codes)
+                keys = keyed(*pair)
+                place = order[np.minimum(np.searchsorted(names, keys, sorter=order), len(names) - 1)]
+                found = names[place] == keys
+                used, rank = np.unique(place[found], return_inverse=True)
                 new = np.full(len(codes), -1, np.int64)
-                new[at[found]] = by_key[place[found]]
-                yield chunk_row(batch["chunk"][row], new, entries.field("id"))
+                new[at[found]] = rank
+                yield from chunk_row(batch["chunk"][row], new, ids[used])
 
-    return with_dictionary(chunks, coded).mapInArrow(run, CHUNK_SCHEMA)
+    if rare:
+        chunks = with_entries(chunks, matched(pairs, rare, ["left", "right"]).select("chunk", "id", "left", "right"))
+    return chunks.mapInArrow(run, CHUNK_SCHEMA)
 
 
 def matched(rows: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
@@ -228,8 +268,8 @@ def matched(rows: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
     return likely.join(frequent.select(*keys, "id"), keys)
 
 
-def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, chunk_words: int = CHUNK_WORDS
-                     ) -> tuple[DataFrame, list[DataFrame]]:
+def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, chunk_words: int = CHUNK_WORDS,
+                     common: int = COMMON) -> tuple[DataFrame, list[DataFrame]]:
     """All words per language (``lang``, ``n``), and one stored table for every phrase length from 1.
 
     The tables hold ``lang``, ``phrase``, ``n``, ``id`` (from 0 by falling ``n``)
@@ -242,9 +282,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, chunk_
     words = written(words, "vocabulary")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     found = [ranked(words.where(F.col("n") >= least), ["lang", "phrase"])]
-    spelled = chunks.select("chunk", "lang", F.posexplode("words").alias("code", "phrase"))
-    sequences = written(frequent_words(chunks, matched(spelled, found[0], ["lang", "phrase"])
-                                       .select("chunk", "id", (F.col("code") + 1).alias("code"))), "sequences")
+    sequences = written(frequent_words(chunks, found[0], common), "sequences")
     for length in range(2, longest + 1):
         pairs = pair_counts(sequences)
         frequent = written(pairs.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "pairs")
@@ -255,8 +293,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, chunk_
                  .select("lang", F.concat_ws(" ", "start", "last").alias("phrase"), "n", "left", "right"))
         found.append(ranked(named, ["left", "right"]))
         if length < longest:
-            coded = matched(pairs, found[-1], ["left", "right"]).select("chunk", "id", "left", "right")
-            sequences = written(frequent_pairs(sequences, coded), "sequences")
+            sequences = written(frequent_pairs(sequences, pairs, found[-1], common), "sequences")
     return totals, found
 
 
@@ -267,7 +304,7 @@ def ranked(phrases: DataFrame, tie_breakers: list[str]) -> DataFrame:
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, best: int = 2000,
-                 chunk_words: int = CHUNK_WORDS) -> DataFrame:
+                 chunk_words: int = CHUNK_WORDS, common: int = COMMON) -> DataFrame:
     """The ``best`` phrases of every language by how much their words attract each other.
 
     Letters A to Z are lowered; punctuation and line ends part a text, blanks
@@ -282,7 +319,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, best: int
     time.  Ties in score go to the more frequent phrase, then by the alphabet.
     An empty table gives no rows; other columns are not read.
     """
-    totals, found = frequent_phrases(docs, least, longest, chunk_words)
+    totals, found = frequent_phrases(docs, least, longest, chunk_words, common)
     known = found[0].select("lang", "phrase", "n")
     for table in found[1:]:
         known = known.union(table.select("lang", "phrase", "n"))

@@ -55,8 +55,8 @@ def test_equal_to_a_plain_count(spark):
         rows.append((rng.choice(["en", "en", "en", "de", None]), " ".join(parts)))
     rows += [("en", None), ("en", ""), ("fr", "only one text"), ("en", "new york times " * 500)]
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "lang string, text string, n int, phrase string").repartition(3)
-    for least, best, chunk in ((9, 2000, 500), (30, 7, 1 << 21)):
-        got = phrases.collocations(docs, least, 5, best, chunk).collect()
+    for least, best, chunk, common in ((9, 2000, 500, 4), (9, 2000, 500, 0), (30, 7, 1 << 21, 1 << 17)):
+        got = phrases.collocations(docs, least, 5, best, chunk, common).collect()
         assert sorted(map(tuple, got)) == sorted(plain(rows, least, 5, best))
 
 
