@@ -24,8 +24,10 @@ from rollcall.llm.storage import written
 from rollcall.llm.textbatch import text_slices, with_text
 
 SEQUENCE_TOKENS = 2048
-#: Pieces of one length are ranked in so many parts, so that a frequent length is not one task.
+#: Pieces of one length are ranked in at least so many parts, so that a frequent length is not one task,
 RANK_PARTS = 64
+#: and in more once the parts of the most frequent length would hold more rows than this.
+PART_ROWS = 100_000
 #: White space that the fast encoder might not survive: its pattern matcher keeps a step for every character.
 LONG_BLANK = regex.compile(r"\s{50000,}")
 PRE_TOKEN = regex.compile(BYTE_LEVEL_PATTERN)
@@ -138,7 +140,7 @@ def plan_slots(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[t
     return slots
 
 
-def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, part_rows: int = PART_ROWS) -> DataFrame:
     """Give every piece its ``sequence_id`` and ``offset``.
 
     ``pieces`` holds ``length`` (1 to ``size``) beside any other columns, which
@@ -148,13 +150,14 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     row; equal rows may swap places.  An empty table gives an empty one.
     """
     columns = pieces.columns
+    histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    n_parts = max(RANK_PARTS, -(-max(histogram.values(), default=0) // part_rows))
     key = F.xxhash64(*columns)
-    parts = pieces.select("*", key.alias("_key"), F.pmod(key, F.lit(RANK_PARTS)).alias("_part"))
+    parts = pieces.select("*", key.alias("_key"), F.pmod(key, F.lit(n_parts)).alias("_part"))
     counts = parts.groupBy("length", "_part").count()
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("length", "_part",
                             F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     slots = np.array(sorted(plan_slots(histogram, size)), np.int64).reshape(-1, 5)
     # One sorted key for both parts of a slot's place: length first, then rank.
     shift = max(histogram.values(), default=0) + 1
