@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.timeutil import wall_clock, wall_clock_to_instant
 from rollcall.operators import attendance as att
 from rollcall.operators import changes as ch
+from rollcall.operators import in_force as inf
 from rollcall.operators import strikes as sk
 from rollcall.operators.accounts import link_telegram_accounts
 from rollcall.operators.in_force import close_days_in_force
@@ -27,7 +28,11 @@ COLUMNS = [c for c in att.LOG_COLUMNS if c != "id"]
 @pytest.fixture(scope="module")
 def tables(spark, small_dir):
     names = ["scans", "teachers", "campuses", "attendance_logs", "staff_changes", "campus_updates"]
-    return dict(zip(names, (t.cache() for t in read_tables(spark, small_dir, *names)), strict=True))
+    cached = dict(zip(names, (t.cache() for t in read_tables(spark, small_dir, *names)), strict=True))
+    yield cached
+    # Other modules share the session and read the same files: their plans must not find these copies.
+    for table in cached.values():
+        table.unpersist()
 
 
 def in_order(df, columns=COLUMNS):
@@ -87,6 +92,25 @@ def test_a_later_cutoff_leaves_earlier_days_alone(spark, tables):
         assert row.status == ("Late" if changed else before[key].status)
 
 
+def test_a_scan_is_compared_with_few_of_many_versions(spark, tables, monkeypatch):
+    first, campus = dt.datetime(2026, 4, 15), tables["campuses"].first().id
+    updates = spark.createDataFrame([(i, first + dt.timedelta(minutes=i), campus, None, i, None, None, None, None, None)
+                                     for i in range(1, 1201)], CAMPUS_UPDATES)
+    teachers = spark.createDataFrame([(1, campus, True, None)], "id long, campus_id long, is_active boolean, created_at timestamp")
+    # Every half minute on site, from before the first update to after the last.
+    scans = spark.createDataFrame([(i, 1, first + dt.timedelta(hours=7, seconds=30 * i), "in", None, None, None) for i in range(2500)],
+                                  "scan_id long, teacher_id long, ts timestamp_ntz, kind string, lat double, lng double, qr_code string")
+    sent = []
+    monkeypatch.setattr(inf, "broadcast_if_small", lambda df: sent.append(df) or F.broadcast(df))
+    staff = inf.teacher_versions(teachers, spark.createDataFrame([], STAFF_CHANGES))
+    got = {r.scan_id: r.c_cutoff for r in inf.verdicts_in_force(scans, staff, inf.campus_versions(tables["campuses"], updates)).collect()}
+    before = tables["campuses"].first().late_cutoff_sec
+    assert got == {i: min(i // 2, 1200) or before for i in range(2500)}
+    for df in sent:
+        keys = [c for c in df.columns if c in ("t_id", "v_id", "c_id", "c_version", "_of", "_parent")]
+        assert df.groupBy(*keys).count().agg(F.max("count")).first()[0] <= 32
+
+
 def test_nightly_runs_equal_full_closes(spark, tables, tmp_path):
     store, before, ids, last = str(tmp_path / "store"), {}, {}, None
     for night in (dt.date(2026, 5, 28), dt.date(2026, 5, 29), dt.date(2026, 5, 30), dt.date(2026, 6, 3)):
