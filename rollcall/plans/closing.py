@@ -99,25 +99,37 @@ def nightly_close(scans: DataFrame, teachers: DataFrame, campuses: DataFrame, lo
     end = min(end, (night - dt.timedelta(days=1)).isoformat())
     state = _stored(spark, state_path, STATE_SCHEMA)
     state = state and state.first()
-    known = scans.where(F.col("received_at") < now)
+    known = scans.where(F.col("received_at") < now).withColumn("date", F.to_date("ts"))
+    in_span = att.in_days("ts", start, end)
     fresh, closed_until = F.lit(True), None
     if state:
         fresh = F.col("received_at") >= F.lit(state.known_until)
         closed_until = state.last_day.isoformat()
-    new_scans = known.where(fresh).agg(F.count_distinct("scan_id")).first()[0]
-    known = known.where(att.in_days("ts", start, end)).withColumn("date", F.to_date("ts"))
 
     stored = _stored(spark, days_path, CLOSED_LOGS)
     workdays = att.expected_workdays(teachers, start, end)
     key = ["teacher_id", "date"]
     if stored is not None and state:
         unclosed = F.col("date") > F.lit(closed_until).cast("date")
+        # One read of the newest scans serves both their count and the days they touch.
+        arrived = reliable_checkpoint(known.where(fresh | (in_span & unclosed))
+                                      .select("scan_id", "ts", *key, fresh.alias("_new")))
+        new_scans = arrived.where("_new").agg(F.count_distinct("scan_id")).first()[0]
         still_open = stored.where("check_in_at is not null and check_out_at is null").select(*key)
-        touched = reliable_checkpoint(known.where(fresh | unclosed).select(*key).union(still_open).distinct())
-        known = known.join(touched, key, "left_semi")
-        workdays = workdays.join(touched.withColumn("_touched", F.lit(True)), key, "left").where(
-            unclosed | F.col("_touched")).drop("_touched")
-    present = att.present_days(att.scan_verdicts(known, teachers, campuses), wall_clock(moment))
+        touched = reliable_checkpoint(arrived.where(in_span).select(*key).union(still_open).distinct())
+        # At most the days of the span: scans and stored days of other dates are left out before the joins.
+        dates = [row.date for row in touched.select("date").distinct().collect()]
+        on_touched_date = F.col("date").isin(dates)
+        known = known.where(in_span & on_touched_date).join(touched, key, "left_semi")
+        stored = stored.where(unclosed | on_touched_date)
+        workdays = (workdays.where(unclosed | on_touched_date)
+                    .join(touched.withColumn("_touched", F.lit(True)), key, "left")
+                    .where(unclosed | F.col("_touched")).drop("_touched"))
+    else:
+        new_scans = known.where(fresh).agg(F.count_distinct("scan_id")).first()[0]
+        known = known.where(in_span)
+    # Read twice below: the scans are judged once.
+    present = reliable_checkpoint(att.present_days(att.scan_verdicts(known, teachers, campuses), wall_clock(moment)))
     days = present.unionByName(att.absent_days(workdays.join(present.select(*key), key, "left_anti")))
 
     if stored is None:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from compare import table
 from rollcall.functions.timeutil import wall_clock, wall_clock_to_instant
 from rollcall.operators import attendance as att
 from rollcall.operators import changes as ch
@@ -18,7 +20,7 @@ from rollcall.operators.accounts import link_telegram_accounts
 from rollcall.operators.in_force import close_days_in_force
 from rollcall.operators.occupancy import campus_occupancy
 from rollcall.plans.closing import nightly_close
-from rollcall.sources.schemas import CAMPUS_UPDATES, CLOSED_LOGS, STAFF_CHANGES
+from rollcall.sources.schemas import ATTENDANCE_LOGS, CAMPUS_UPDATES, CLOSED_LOGS, STAFF_CHANGES
 from rollcall.sources.tables import read_tables
 
 START, END, AS_OF = "2026-03-02", "2026-05-31", "2026-06-01 00:00:00"
@@ -31,8 +33,8 @@ def tables(spark, small_dir):
     cached = dict(zip(names, (t.cache() for t in read_tables(spark, small_dir, *names)), strict=True))
     yield cached
     # Other modules share the session and read the same files: their plans must not find these copies.
-    for table in cached.values():
-        table.unpersist()
+    for copy in cached.values():
+        copy.unpersist()
 
 
 def in_order(df, columns=COLUMNS):
@@ -130,6 +132,49 @@ def test_nightly_runs_equal_full_closes(spark, tables, tmp_path):
     assert nightly_close(*arguments)[1:] == (0, 0, 0)
 
 
+def test_a_night_judges_its_scans_once(spark, tables, tmp_path, monkeypatch):
+    judged, present_days = spark.sparkContext.accumulator(0), att.present_days
+
+    def counted(*arguments):
+        days = present_days(*arguments)
+
+        def count(rows):
+            for batch in rows:
+                judged.add(batch.num_rows)
+                yield batch
+        return days.mapInArrow(count, days.schema)
+
+    monkeypatch.setattr(att, "present_days", counted)
+    arguments = (tables["scans"], tables["teachers"], tables["campuses"], tables["attendance_logs"], str(tmp_path / "store"))
+    nightly_close(*arguments, dt.date(2026, 5, 28))
+    present = spark.read.schema(CLOSED_LOGS).parquet(str(tmp_path / "store/days")).where("check_in_at is not null").count()
+    assert judged.value == present > 0
+
+
+def test_nightly_runs_take_late_repeated_and_incomplete_scans(spark, tmp_path):
+    monday, tuesday, wednesday = (dt.date(2026, 5, d) for d in (25, 26, 27))
+    campuses = table(spark, "campuses", {"id": 1, "late_cutoff_sec": 28800, "school_lat": Decimal("11.5"), "is_active": True,
+                                         "school_lng": Decimal("104.9"), "gps_radius_meters": 100, "shift_end_sec": 61200})
+    teachers = table(spark, "teachers", *({"id": i, "campus_id": 1, "is_active": True} for i in (1, 2)))
+
+    def scan(scan_id, teacher_id, day, received, kind="in"):
+        at = day and dt.datetime(day.year, day.month, day.day, 7 if kind == "in" else 16)
+        received = received and dt.datetime(received.year, received.month, received.day, 10)
+        return {"scan_id": scan_id, "teacher_id": teacher_id, "ts": at, "received_at": received, "kind": kind, "lat": 11.5, "lng": 104.9}
+
+    scans = table(spark, "scans", *[scan(1, 1, monday, monday)] * 2, scan(2, None, monday, monday), scan(3, 1, None, monday),
+                  scan(4, 1, monday, None), scan(5, 2, monday, tuesday), scan(5, 2, monday, tuesday), scan(6, 1, monday, tuesday, "out"),
+                  scan(7, 1, tuesday, monday))
+    logs, store = spark.createDataFrame([], ATTENDANCE_LOGS), str(tmp_path / "store")
+    runs = [nightly_close(scans, teachers, campuses, logs, store, night, str(monday)) for night in (tuesday, wednesday, wednesday)]
+    # Tuesday's scan came a day early and counts as known; it is closed with its own day.
+    assert runs == [(tuesday, 4, 2, 0), (wednesday, 2, 2, 2), (wednesday, 0, 0, 0)]
+    days = spark.read.schema(CLOSED_LOGS).parquet(f"{store}/days").orderBy("id").collect()
+    assert [(r.id, r.teacher_id, r.date, r.status, r.auto_checked_out) for r in days] == [
+        (1, 1, monday, "On-Time", False), (2, 2, monday, "On-Time", True),
+        (3, 1, tuesday, "On-Time", True), (4, 2, tuesday, "Absent", False)]
+
+
 def test_occupancy_equals_counting_every_stay(spark):
     rng, day = random.Random(2), dt.datetime(2026, 3, 2)
     stays = []
