@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.geo import both_finite, distance_meters
 from rollcall.functions.text import strip_all_whitespace
-from rollcall.functions.timeutil import ntz_micros
+from rollcall.functions.timeutil import ntz_from_micros, ntz_micros
 from rollcall.operators.common import linked_components, running_sum, with_previous
 
 REPEAT_TAP_S = 300
@@ -51,14 +51,15 @@ def scan_bursts(scans: DataFrame, gap_s: int = BURST_GAP_S) -> DataFrame:
     burst number is the running count of starts.  Bursts of two or more
     scans are reported.
     """
-    d = distinct_scans(scans, "teacher_id", "kind", "ts").withColumn("_us", ntz_micros("ts"))
+    # One time column is enough: the bounds of a burst are made from it at the end.
+    d = distinct_scans(scans, "teacher_id", "kind", "ts").select("scan_id", "teacher_id", "kind", ntz_micros("ts").alias("_us"))
     d = with_previous(d, ["teacher_id"], "_us", "scan_id", ["_us"])
     start = (F.col("prev__us").isNull()
              | (F.col("_us") - F.col("prev__us") > F.lit(gap_s * 1000000)))
     d = d.withColumn("_start", start.cast("int"))
     d = running_sum(d, ["teacher_id"], "_us", "scan_id", "_start", "_burst")
     out = d.groupBy("teacher_id", "_burst").agg(
-        F.min("ts").alias("burst_start"), F.max("ts").alias("burst_end"),
+        ntz_from_micros(F.min("_us")).alias("burst_start"), ntz_from_micros(F.max("_us")).alias("burst_end"),
         F.count(F.lit(1)).alias("scans"), F.size(F.collect_set("kind")).cast("bigint").alias("kinds"))
     return out.filter(F.col("scans") >= 2).select("teacher_id", "burst_start", "burst_end",
                                                   "scans", "kinds")

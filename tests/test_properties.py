@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import re
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from compare import canon
+from compare import canon, table
 from rollcall.functions.geo import MAX_DISTANCE_M, distance_meters
-from rollcall.operators import common
+from rollcall.operators import common, fraud
 from rollcall.plans import attendance
 from rollcall.sources.tables import read_table
 
@@ -73,7 +75,6 @@ def test_id_assignment_does_not_depend_on_partitioning(spark, small_dir):
 
 def test_sequences_do_not_depend_on_partitioning_or_bucket_width(spark, small_dir):
     scans = read_table(spark, small_dir, "scans")
-    from rollcall.operators import fraud
     want = canon([tuple(r) for r in fraud.scan_bursts(scans).collect()])
     assert canon([tuple(r) for r in fraud.scan_bursts(scans.repartition(13)).collect()]) == want
     d = (fraud.distinct_scans(scans, "teacher_id", "ts")
@@ -105,3 +106,22 @@ def test_top_k_does_not_depend_on_salting(spark, small_dir):
     assert canon([tuple(r) for r in unsalted.select(*cols).collect()]) == \
         canon([tuple(r) for r in salted.select(*cols).collect()])
     assert len(one) > 0
+
+
+def test_bursts_move_one_time_column(spark, small_dir, capsys):
+    fraud.scan_bursts(read_table(spark, small_dir, "scans")).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert any("_us#" in columns for columns in moved)
+    assert not any("_us#" in columns and re.search(r"\bts#", columns) for columns in moved)
+
+
+def test_bursts_of_repeated_scans_and_missing_times(spark):
+    def scan(scan_id, teacher_id, *at, kind="in"):
+        return {"scan_id": scan_id, "teacher_id": teacher_id, "kind": kind, "ts": datetime(2026, 3, 2, *at) if at else None}
+
+    # Exactly five minutes apart and over the hour is one burst; a microsecond more is silence.
+    scans = table(spark, "scans", *[scan(1, 1, 7, 58)] * 2, scan(2, 1, 8, 3, kind="out"), scan(3, 1, 8, 8, 0, 1),
+                  scan(4, 2), scan(5, 2), scan(6, None, 7, 0), scan(7, None, 7, 1))
+    got = {tuple(r) for r in fraud.scan_bursts(scans).collect()}
+    assert got == {(1, datetime(2026, 3, 2, 7, 58), datetime(2026, 3, 2, 8, 3), 2, 2), (2, None, None, 2, 1),
+                   (None, datetime(2026, 3, 2, 7, 0), datetime(2026, 3, 2, 7, 1), 2, 1)}
